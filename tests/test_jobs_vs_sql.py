@@ -16,6 +16,8 @@ JOBS = {
     "tier_feed": ["change_feed_range", "update_audit_pairs", "table_as_of_version", "table_as_of_time",
                   "change_history_summary", "feed_to_scd2", "expire_feed_history"],
     "extracts": ["snapshot_diff_feed", "customer_snapshot_scd2"],
+    "messages": ["parse_profile_messages", "quarantine_bad_messages", "profile_drift_ingest",
+                 "profile_serving_defaults", "parse_cdc_messages", "cdc_messages_soft_delete"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

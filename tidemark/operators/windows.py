@@ -1,12 +1,12 @@
 """Per-key survivors and validity intervals.
 
-``latest_per_key`` / ``first_per_key`` pick one row per key with a grouped
-``max``/``min`` over a struct of (ordering columns, whole row). Unlike a
-``row_number`` window this aggregates partially before the shuffle, so a key
-holding a third of all rows is reduced inside each map task instead of being
-sorted in one reducer. Struct comparison puts NULL lowest and compares text by
-code point, and the trailing whole-row struct makes the survivor repeatable
-when every ordering column ties.
+``latest_per_key`` / ``first_per_key`` keep the row numbered 1 in a window
+per key ordered by the given columns (NULL lowest), then by every remaining
+column, so the survivor is repeatable when all ordering columns tie. Spark
+plans ``row_number() == 1`` with a partial ``WindowGroupLimit`` before the
+shuffle: each map task keeps only its best row per key, so a key holding a
+third of all rows is reduced inside the map tasks, like a partial aggregate,
+instead of being shipped whole to one reducer.
 """
 
 from __future__ import annotations
@@ -19,25 +19,24 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import col_of
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], agg) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], greatest: bool) -> DataFrame:
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[col_of(o).alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in rest]).alias("_row"),
-    )
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick._row.{c}").alias(c) for c in rest]).select(*df.columns)
+    named = {o for o in order if isinstance(o, str)}
+    rest = [F.col(c) for c in df.columns if c not in keys and c not in named]
+    ranked = [col_of(o) for o in order] + rest
+    sort = [c.desc_nulls_last() if greatest else c.asc_nulls_first() for c in ranked]
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The greatest row per key by ``order`` (NULL lowest), then by the whole row."""
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, greatest=True)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The least row per key by ``order`` (NULL lowest), then by the whole row."""
-    return _pick(df, keys, order, F.min)
+    return _pick(df, keys, order, greatest=False)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
