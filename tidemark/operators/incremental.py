@@ -112,3 +112,37 @@ def incremental_lookback(target: DataFrame | None, source: DataFrame, key: str,
 
 def days_before(d: date, n: int) -> date:
     return d - timedelta(days=n)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    table_path: str,
+    schema: str,
+    changes: DataFrame,
+    key: str,
+    part_col: str,
+    staging_path: str,
+) -> None:
+    """Upsert ``changes`` by ``key`` into a table partitioned by ``part_col``, rewriting only
+    the partitions that change.
+
+    Affected partitions are those receiving a changed row and those holding
+    an older version of a changed key. Their new contents are staged first
+    (the staged copy no longer depends on the table), then written over just
+    those partitions with dynamic partition overwrite.
+    """
+    target = spark.read.schema(schema).parquet(table_path)
+    keys = changes.select(key)
+    replaced = target.join(keys, key, "left_semi")
+    affected = changes.select(part_col).union(replaced.select(part_col)).distinct()
+    kept = target.join(affected, part_col, "left_semi").join(keys, key, "left_anti")
+    rewritten = kept.unionByName(changes.select(*target.columns))
+    rewritten.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.schema(schema).parquet(staging_path).select(*target.columns)
+    (
+        staged.repartition(F.col(part_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .parquet(table_path)
+    )

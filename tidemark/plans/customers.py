@@ -29,11 +29,11 @@ from tidemark.operators.incremental import EPOCH, LoadControl, extract_window
 from tidemark.operators.windows import latest_per_key
 from tidemark.session import new_workspace
 from tidemark.sources.io import write_overwrite
-from tidemark.sources.tables import RAW_SCHEMAS, read_table
+from tidemark.sources.tables import RAW_SCHEMAS, read_table, schema_columns
 
 KEYS = ["customer_id"]
 ATTRS = ["customer_name", "address", "credit_limit"]
-CDC_COLS = [c.strip().split(" ")[0] for c in RAW_SCHEMAS["customer_cdc"].split(",")]
+CDC_COLS = schema_columns(RAW_SCHEMAS["customer_cdc"])
 STATE_SCHEMA = (
     "customer_id string, customer_name string, address string, credit_limit double, updated_at timestamp, "
     "_seq bigint, _deleted boolean"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.cleanse import clean_dimension, clean_fact
 from tidemark.sources.io import write_overwrite, write_partitioned
-from tidemark.sources.tables import RAW_SCHEMAS, read_table
+from tidemark.sources.tables import RAW_SCHEMAS, read_stored, read_table
 
 REVENUE_TYPES = {"revenue_amount": "decimal(18,2)", "weight_kg": "double"}
 DELIVERY_TYPES = {"delivery_fee": "decimal(18,2)"}
@@ -125,12 +125,7 @@ def write_silver(silver: Silver, silver_dir: str) -> None:
 
 def read_silver(spark: SparkSession, silver_dir: str) -> Silver:
     """Read written silver tables back with their declared schemas and column order."""
-    frames = {}
-    for name, schema in SILVER_SCHEMAS.items():
-        df = spark.read.schema(schema).parquet(f"{silver_dir}/{name}")
-        cols = [f.strip().split(" ")[0] for f in schema.split(",")]
-        frames[name] = df.select(*cols)
-    return Silver(**frames)
+    return Silver(**{name: read_stored(spark, f"{silver_dir}/{name}", ddl) for name, ddl in SILVER_SCHEMAS.items()})
 
 
 def run_bronze_to_silver(spark: SparkSession, raw_dir: str, silver_dir: str) -> Silver:

@@ -58,3 +58,24 @@ def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, raw_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, raw_dir, name) for name in names]
+
+
+def schema_columns(ddl: str) -> list[str]:
+    """Column names of a DDL schema string, in order (commas inside types are skipped)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = ddl[start:i].strip()
+            if part:
+                names.append(part.split()[0].strip("`").rstrip(":"))
+            start = i + 1
+    return names
+
+
+def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a stored table with a declared schema, columns in schema order."""
+    return spark.read.schema(ddl).parquet(path).select(*schema_columns(ddl))
