@@ -49,3 +49,5 @@ FROM ({_as_of("_commit_version <= 24")})
 UNION ALL
 SELECT * FROM tier_feed WHERE _commit_version > 24
 """
+
+STREAM_FEED_AUDIT_SQL = "SELECT * FROM tier_feed WHERE _commit_version >= 0"
