@@ -8,7 +8,7 @@ from tests.oracle import assert_same_bag
 
 JOBS = {
     "customers": ["scd1_current_state", "scd2_history", "apply_cdc_strict", "cdc_sync_batches", "soft_delete_sync",
-                  "hard_delete_sync", "active_customers_view", "scd2_late_rejects"],
+                  "hard_delete_sync", "active_customers_view", "scd2_late_rejects", "customer_change_activity"],
     "orders": ["latest_order_status", "general_merge_orders", "upsert_latest_orders", "insert_new_orders_only",
                "cancel_stale_pending_orders", "purge_cancelled_orders", "convert_order_currency",
                "currency_name_lookup", "flag_blocked_customers", "audit_order_rules", "filter_valid_orders",

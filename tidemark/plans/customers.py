@@ -163,3 +163,19 @@ def hard_delete_sync(spark: SparkSession, raw_dir: str, cutoff: datetime = SPLIT
     """Removes customers that received a delete event after ``cutoff``."""
     batch = _events(spark, raw_dir).where(F.col("ingested_at") > F.lit(cutoff))
     return hard_delete(_state_at(spark, raw_dir, cutoff), batch, KEYS)
+
+
+def customer_change_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer: inserts, updates and deletes in the change log and the time of the last change.
+
+    Exact replays (same SCN) count once; operation codes are compared without
+    regard to case, and rows with other codes are left out.
+    """
+    events = valid_events(_events(spark, raw_dir)).dropDuplicates(["cdc_scn"])
+    code = F.upper(F.trim("cdc_op"))
+    return events.groupBy("customer_id").agg(
+        F.count_if(code == "I").cast("bigint").alias("inserts"),
+        F.count_if(code == "U").cast("bigint").alias("updates"),
+        F.count_if(code == "D").cast("bigint").alias("deletes"),
+        F.max("cdc_timestamp").alias("last_change_at"),
+    )

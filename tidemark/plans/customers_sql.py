@@ -81,3 +81,12 @@ SELECT w2.* FROM w2 JOIN nb ON w2.customer_id = nb.customer_id
 WHERE w2.cdc_timestamp < nb.newest
   AND NOT EXISTS (SELECT 1 FROM bounds x WHERE x.customer_id = w2.customer_id AND x.b = w2.cdc_timestamp)
 """
+
+CUSTOMER_CHANGE_ACTIVITY_SQL = VALID + """
+SELECT customer_id,
+       sum(CASE WHEN upper(trim(cdc_op)) = 'I' THEN 1 ELSE 0 END)::BIGINT AS inserts,
+       sum(CASE WHEN upper(trim(cdc_op)) = 'U' THEN 1 ELSE 0 END)::BIGINT AS updates,
+       sum(CASE WHEN upper(trim(cdc_op)) = 'D' THEN 1 ELSE 0 END)::BIGINT AS deletes,
+       max(cdc_timestamp) AS last_change_at
+FROM v GROUP BY customer_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import reports
 from tidemark.operators.enrich import hours_between, rate_delivery_fee, rate_revenue
 from tidemark.operators.joins import salted_join
+from tidemark.functions.columns import utc_date
 from tidemark.plans.gold import SLA_DEFAULTS, dim_service, fact_delivery_remuneration, fact_revenue
 from tidemark.plans.silver import (
     clean_customers,
@@ -158,3 +159,31 @@ def skewed_customer_join(spark: SparkSession, raw_dir: str, salts: int = 8) -> D
     cust = _customers(spark, raw_dir).select("customer_id", "customer_type")
     joined = salted_join(rev, cust, "customer_id", salts=salts, spread_by=["shipment_id"])
     return joined.select("shipment_id", "customer_id", "customer_type", "revenue_amount")
+
+
+def late_delivery_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of deliveries that breach their service level, per destination region and delivery month.
+
+    Rows are first reduced to one per (destination office, month) with the
+    late flag computed against the service dimension, then regions are
+    attached and the counts summed again.
+    """
+    rev = _revenue(spark, raw_dir).select("shipment_id", "service_id", "dest_pos_id", "created_at")
+    dlv = _delivery(spark, raw_dir).select("shipment_id", "delivered_at")
+    levels = _dim_service(spark, raw_dir).select("service_id", "max_delivery_hours")
+    joined = rev.join(dlv, "shipment_id", "inner").join(levels, "service_id", "left")
+    limit = F.coalesce(F.col("max_delivery_hours"), F.lit(SLA_DEFAULTS["max_delivery_hours"]))
+    flagged = joined.select(
+        "dest_pos_id",
+        F.date_format(utc_date("delivered_at"), "yyyy-MM").alias("month"),
+        (hours_between("created_at", "delivered_at") > limit).alias("_late"),
+    )
+    per_office = flagged.groupBy("dest_pos_id", "month").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if("_late").alias("late_deliveries")
+    )
+    regions = _offices(spark, raw_dir).select(F.col("pos_id").alias("dest_pos_id"), "region")
+    per_region = per_office.join(regions, "dest_pos_id", "left").groupBy("region", "month").agg(
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
+        F.sum("late_deliveries").cast("bigint").alias("late_deliveries"),
+    )
+    return per_region.withColumn("late_share", F.col("late_deliveries") / F.col("deliveries"))

@@ -168,3 +168,16 @@ SKEWED_CUSTOMER_JOIN_SQL = _with("""
 SELECT r.shipment_id, r.customer_id, c.customer_type, r.revenue_amount
 FROM silver_revenue r JOIN silver_customers c ON r.customer_id = c.customer_id
 """)
+
+LATE_DELIVERY_BY_REGION_SQL = _with("""
+SELECT o.region, x.month, count(*)::BIGINT AS deliveries,
+       sum(CASE WHEN x.hours > x.max_h THEN 1 ELSE 0 END)::BIGINT AS late_deliveries,
+       sum(CASE WHEN x.hours > x.max_h THEN 1 ELSE 0 END) / count(*) AS late_share
+FROM (SELECT r.dest_pos_id, strftime(CAST(timezone('UTC', d.delivered_at) AS DATE), '%Y-%m') AS month,
+             (epoch_us(d.delivered_at) - epoch_us(r.created_at)) / 3600000000.0 AS hours,
+             coalesce(s.max_delivery_hours, 48) AS max_h
+      FROM silver_revenue r JOIN silver_delivery d ON r.shipment_id = d.shipment_id
+      LEFT JOIN dim_service s ON r.service_id = s.service_id) x
+LEFT JOIN silver_pos_locations o ON x.dest_pos_id = o.pos_id
+GROUP BY o.region, x.month
+""")
