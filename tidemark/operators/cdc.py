@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import norm_op
 from tidemark.operators.merge import Clause, merge
-from tidemark.operators.windows import latest_per_key
+from tidemark.operators.windows import latest_per_key, next_in_key
 
 VALID_OPS = ("I", "U", "D")
 
@@ -77,8 +77,7 @@ def scd2_from_events(
 
 
 def _chain(counted: DataFrame, keys, attrs, ts, seq, op) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(seq))
-    chained = counted.withColumn("valid_to", F.lead(F.col(ts)).over(w))
+    chained = next_in_key(counted, keys, [ts, seq], ts, "valid_to")
     return chained.where(norm_op(op) != "D").select(
         *keys,
         *attrs,

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_lit
-from tidemark.operators.windows import latest_per_key
+from tidemark.operators.windows import latest_per_key, next_in_key
 
 CHANGE_COLS = ["_change_type", "_commit_version", "_commit_timestamp"]
 
@@ -113,8 +113,7 @@ def update_audit(feed: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> D
 def changes_to_scd2(feed: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
     """Validity intervals from a change feed: drop pre-images, take the next commit time, then drop deletes."""
     rows = feed.where(F.col("_change_type") != "update_preimage")
-    w = Window.partitionBy(*keys).orderBy("_commit_version")
-    chained = rows.withColumn("valid_to", F.lead("_commit_timestamp").over(w))
+    chained = next_in_key(rows, keys, ["_commit_version"], "_commit_timestamp", "valid_to")
     return chained.where(F.col("_change_type") != "delete").select(
         *keys, *attrs, F.col("_commit_timestamp").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

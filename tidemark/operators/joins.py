@@ -79,8 +79,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    total = big.count()
-    threshold = max(1, int(total * hot_fraction))
+    threshold = big.select(F.count(F.lit(1)) * F.lit(hot_fraction)).scalar()
     hot = (
         big.where(F.col(on).isNotNull()).groupBy(on).count().where(F.col("count") > threshold)
         .select(F.col(on), F.lit(True).alias("_hot"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,8 +41,9 @@ def merge(
     """General conditional merge: delete, partial update and insert in one full outer join.
 
     Several source rows matching one target row make the job fail at run time
-    (through ``raise_error``) instead of silently picking one; the check rides
-    on the join's shuffle and needs no second scan of the source.
+    (through ``raise_error``) instead of silently picking one. Repeated source
+    keys are found with a partially aggregated count, so a hot key never
+    lands whole in one task.
     """
     cols = target.columns
     key_match = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in on]
@@ -52,9 +53,10 @@ def merge(
     if extra_match is not None:
         cond = cond & extra_match
     t = target.withColumn("_t_present", F.lit(True)).alias("t")
-    counted = source.withColumn("_s_present", F.lit(True)).withColumn(
-        "_s_matches", F.count(F.lit(1)).over(Window.partitionBy(*[F.col(k) for k in on]))
+    repeated = (
+        source.groupBy(*on).agg(F.count(F.lit(1)).alias("_s_matches")).where(F.col("_s_matches") > 1)
     )
+    counted = source.withColumn("_s_present", F.lit(True)).join(repeated, list(on), "left")
     s = counted.alias("s")
     joined = t.join(s, cond, "full_outer")
     t_in = F.col("t._t_present").isNotNull()
@@ -71,7 +73,7 @@ def merge(
 
     m_action = first_true(matched)
     n_action = first_true(not_matched)
-    ambiguous = is_matched & (F.col("s._s_matches") > 1)
+    ambiguous = is_matched & F.col("s._s_matches").isNotNull()
     checked = joined.where(
         F.when(ambiguous, F.raise_error(F.lit("merge: several source rows match one target row")))
         .otherwise(F.lit(True))

@@ -53,9 +53,54 @@ def validity_intervals(
     valid_to: str = "valid_to",
 ) -> DataFrame:
     """``valid_to`` is the next event's time for the key; NULL (current) when there is none."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), *[F.col(s) for s in seq])
     return (
-        df.withColumn(valid_to, F.lead(F.col(ts)).over(w))
+        next_in_key(df, keys, [ts, *seq], ts, valid_to)
         .withColumn(valid_from, F.col(ts))
         .withColumn("is_current", F.col(valid_to).isNull())
     )
+
+
+def next_in_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same key in ``order``; NULL for a key's last row.
+
+    Equivalent to ``lead(value)`` over a window per key, but a key holding a
+    large share of all rows is not sent to one task: rows are range-partitioned
+    on (keys, order) with sampled bounds, so a hot key is split into ordered
+    slices; each slice computes its own ``lead``, and the last row of a slice
+    takes the first row of the next non-empty slice when it has the same key.
+    The boundary table has one row per partition, so broadcasting it is safe.
+
+    The slices are checkpointed: the range bounds come from a sample whose
+    rows depend on the order rows arrive in, so the two uses of the slices
+    (the per-slice window and the boundary table) must read one stored copy.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(c) for c in [*keys, *order]]
+    sliced = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy("_slice", *keys).orderBy(*[F.col(c) for c in order])
+    within = sliced.withColumn(name, F.lead(F.col(value)).over(w)).withColumn(
+        "_last", F.lead(F.lit(1)).over(w).isNull()
+    )
+    firsts = sliced.groupBy("_slice").agg(
+        F.min(F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate([*keys, *order])],
+                       F.col(value).alias("_v"))).alias("_first")
+    )
+    following = firsts.select(
+        "_slice", F.lead("_first").over(Window.orderBy("_slice")).alias("_next")
+    )
+    fixed = within.join(F.broadcast(following), "_slice", "left")
+    same_key = F.lit(True)
+    for i, k in enumerate(keys):
+        same_key = same_key & F.col(f"_next._k{i}").eqNullSafe(F.col(k))
+    carried = F.when(F.col("_next").isNotNull() & same_key, F.col("_next._v"))
+    return fixed.withColumn(name, F.when(F.col("_last"), carried).otherwise(F.col(name))).drop(
+        "_slice", "_last", "_next"
+    )
