@@ -82,3 +82,11 @@ def empty_like(spark: SparkSession, schema: str) -> DataFrame:
 
 def no_rows(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
+
+
+def drain_to_memory(stream: DataFrame, name: str, checkpoint: str):
+    """Run the available input of a stream into an in-memory table ``name``, then stop.
+
+    For small results only: the memory sink keeps every row on the driver.
+    """
+    return run_available(stream.writeStream.format("memory").queryName(name).outputMode("append"), checkpoint)
