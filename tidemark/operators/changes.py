@@ -50,6 +50,23 @@ def diff_snapshots(before: DataFrame, after: DataFrame, keys: Sequence[str], com
     return changed.select(F.inline(images))
 
 
+def store_feed(feed: DataFrame, path: str) -> None:
+    """Write a change feed partitioned by ``_commit_version`` so version ranges prune partitions."""
+    (
+        feed.repartition(F.col("_commit_version"))
+        .write.mode("overwrite")
+        .partitionBy("_commit_version")
+        .parquet(path)
+    )
+
+
+def read_stored_feed(spark, path: str, schema: str) -> DataFrame:
+    """Read a feed written by :func:`store_feed`, columns in ``schema`` order."""
+    from tidemark.sources.tables import read_stored
+
+    return read_stored(spark, path, schema)
+
+
 def read_changes(feed: DataFrame, start: int, end: int | None = None) -> DataFrame:
     """Changes with ``start <= _commit_version <= end`` (no end: all from ``start``)."""
     cond = F.col("_commit_version") >= F.lit(start)

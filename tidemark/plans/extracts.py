@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import norm_code, norm_text
+from tidemark.operators.changes import read_stored_feed, store_feed
 from tidemark.operators.snapshots import extracts_to_feed, extracts_to_scd2
+from tidemark.session import new_workspace
 from tidemark.operators.windows import dedupe_by_key
 from tidemark.sources.tables import read_table
 
@@ -29,9 +31,18 @@ def _extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_extracts(read_table(spark, raw_dir, "customer_extracts"))
 
 
+FEED_SCHEMA = (
+    "customer_id string, customer_name string, customer_type string, _change_type string, "
+    "_commit_version bigint, _commit_timestamp timestamp"
+)
+
+
 def snapshot_diff_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Change feed built from successive full customer extracts, one version per extract."""
-    return extracts_to_feed(_extracts(spark, raw_dir), KEYS, CHECKED, "extract_date")
+    """Change feed built from successive full customer extracts, one version per extract,
+    stored partitioned by version."""
+    path = f"{new_workspace(spark, 'snapshot_diff_feed')}/customer_feed"
+    store_feed(extracts_to_feed(_extracts(spark, raw_dir), KEYS, CHECKED, "extract_date"), path)
+    return read_stored_feed(spark, path, FEED_SCHEMA)
 
 
 def customer_snapshot_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.columns import utc
 from tidemark.operators import changes
-from tidemark.sources.tables import read_table
+from tidemark.session import new_workspace
+from tidemark.sources.tables import RAW_SCHEMAS, read_table
 
 KEYS = ["customer_id"]
 ROW_COLS = ["customer_id", "customer_name", "tier", "city", "credit_limit", "created_at"]
@@ -20,8 +21,14 @@ def _feed(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def change_feed_range(spark: SparkSession, raw_dir: str, start: int = 10, end: int | None = 20) -> DataFrame:
-    """Tier changes with commit versions in ``[start, end]``."""
-    return changes.read_changes(_feed(spark, raw_dir), start, end)
+    """Tier changes with commit versions in ``[start, end]``.
+
+    The feed is stored partitioned by version first, so the range read only
+    opens the partitions of the requested versions.
+    """
+    path = f"{new_workspace(spark, 'change_feed_range')}/tier_feed"
+    changes.store_feed(_feed(spark, raw_dir), path)
+    return changes.read_changes(changes.read_stored_feed(spark, path, RAW_SCHEMAS["tier_feed"]), start, end)
 
 
 def update_audit_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
