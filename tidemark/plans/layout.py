@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import pruned_star_join
 from tidemark.operators.layout import cluster_zorder, partition_profile, table_profile
 from tidemark.plans.gold import fact_revenue, holiday_calendar
 from tidemark.plans.medallion import FACT_REVENUE_SCHEMA
@@ -33,8 +34,9 @@ def holiday_revenue(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     selective, so dynamic partition pruning limits the fact scan to holiday
     partitions chosen at run time.
     """
-    holidays = calendar.where(F.col("is_holiday").eqNullSafe(True)).select(F.col("date_id").alias("created_date"))
-    return fact.join(holidays, "created_date", "inner").groupBy("created_date").agg(
+    days = calendar.select("date_id", "is_holiday")
+    joined = pruned_star_join(fact, days, "created_date", "date_id", F.col("is_holiday").eqNullSafe(True))
+    return joined.groupBy("created_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("shipments"),
         F.sum("revenue_amount").cast("decimal(28,2)").alias("revenue"),
     )
