@@ -151,3 +151,75 @@ def cdc_messages_soft_delete(spark: SparkSession, raw_dir: str, cutoff: datetime
     batch = events.where(F.col("cdc_timestamp") >= F.lit(cutoff))
     return soft_delete(target, batch, ["customer_id"], CDC_ATTRS, order, op="op", delete_code="d",
                        upsert_codes=("i", "u"))
+
+
+OFFSET_CONTROL_SCHEMA = "topic string, last_offset decimal(38,0), updated_at timestamp"
+
+
+class ProfileLoad:
+    """Batch, run-by-run form of the drift-tolerant profile ingest.
+
+    Each run reads only messages whose offset (as a number) is above the last
+    processed one, quarantines invalid payloads once per offset, upserts each
+    customer's newest valid message into the silver table (adding any new
+    payload fields as columns, NULL for older rows) and records the highest
+    offset it processed only after both tables are written. ``keep_existing``
+    keeps stored values where a newer message omits a field.
+    """
+
+    def __init__(self, spark: SparkSession, workspace: str, fields: dict[str, str] | None = None,
+                 keep_existing: bool = False):
+        self.spark, self.ws = spark, workspace
+        self.fields = dict(fields or PROFILE_FIELDS)
+        self.keep_existing = keep_existing
+        self.runs = 0
+
+    def _control(self) -> DataFrame | None:
+        from tidemark.sources.io import path_exists
+
+        path = f"{self.ws}/_offsets"
+        return self.spark.read.schema(OFFSET_CONTROL_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
+
+    def last_offset(self):
+        control = self._control()
+        return None if control is None else control.agg(F.max("last_offset")).first()[0]
+
+    def _latest(self, name: str) -> DataFrame | None:
+        from tidemark.sources.io import path_exists
+
+        path = f"{self.ws}/{name}/run={self.runs}"
+        return self.spark.read.option("mergeSchema", True).parquet(path) if path_exists(self.spark, path) else None
+
+    def run(self, landed: DataFrame, fields: dict[str, str] | None = None) -> None:
+        from tidemark.operators.drift import evolve_upsert
+        from tidemark.operators.merge import insert_if_absent
+        from tidemark.sources.io import write_append, write_overwrite
+
+        if fields:
+            self.fields = dict(fields)
+        last = self.last_offset()
+        batch = landed if last is None else landed.where(offset_number("kafka_offset") > F.lit(last))
+        valid, invalid = split_valid(batch, "raw_payload", self.fields, required=["customer_id"],
+                                     keep=["kafka_offset", "ingest_timestamp"])
+        first_copy = first_per_key(valid, ["kafka_offset"], ["ingest_timestamp"])
+        newest = latest_per_key(first_copy.withColumn("_offset", offset_number("kafka_offset")),
+                                ["customer_id"], ["_offset"]).drop("_offset")
+        silver = evolve_upsert(self._latest("silver"), newest, ["customer_id"], self.keep_existing)
+        bad = quarantine_rows(invalid)
+        old_bad = self._latest("quarantine")
+        quarantine = bad if old_bad is None else insert_if_absent(old_bad, bad, ["kafka_offset"])
+        high = batch.agg(F.max(offset_number("kafka_offset"))).first()[0]
+        write_overwrite(silver, f"{self.ws}/silver/run={self.runs + 1}")
+        write_overwrite(quarantine, f"{self.ws}/quarantine/run={self.runs + 1}")
+        self.runs += 1
+        if high is not None:
+            stamp = self.spark.range(1).select(
+                F.lit(PROFILE_TOPIC).alias("topic"), F.lit(high).cast("decimal(38,0)").alias("last_offset"),
+                F.current_timestamp().alias("updated_at"))
+            write_append(stamp, f"{self.ws}/_offsets")
+
+    def silver(self) -> DataFrame:
+        return self._latest("silver")
+
+    def quarantine(self) -> DataFrame:
+        return self._latest("quarantine")
