@@ -89,3 +89,32 @@ def test_command_line_refresh_writes_every_layer(spark, raw_small, tmp_path):
         assert os.path.isdir(os.path.join(out, sub)), sub
     tests = spark.read.parquet(os.path.join(out, "data_tests"))
     assert tests.count() == 17
+
+
+def test_window_bounds_and_topic_filters_reach_the_parquet_scan(spark, raw_small):
+    from tidemark.functions.columns import utc
+    from tidemark.operators.incremental import extract_window
+    from tidemark.plans.messages import topic_messages
+
+    window = extract_window(read_table(spark, raw_small, "customer_orders"), "ingested_at",
+                            utc(2026, 3, 1), utc(2026, 3, 8))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = window._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PushedFilters: [IsNotNull(ingested_at), GreaterThan(ingested_at," in plan
+    assert "LessThanOrEqual(ingested_at," in plan
+    landed = topic_messages(spark, raw_small, "customer_profile")
+    assert "EqualTo(topic,customer_profile)" in landed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_read_only_the_columns_they_need(spark, raw_small):
+    from tidemark.plans import reporting
+
+    plan = reporting.pos_delivery_efficiency(spark, raw_small)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    offices = [s for s in scans if "post_offices" in s]
+    assert offices and all("region" in s for s in offices)
+    audit = reporting.rate_shipments(spark, raw_small)._jdf.queryExecution().executedPlan().toString()
+    assert "deliveries.parquet" not in audit

@@ -12,7 +12,7 @@ JOBS = {
     "orders": ["latest_order_status", "general_merge_orders", "upsert_latest_orders", "insert_new_orders_only",
                "cancel_stale_pending_orders", "purge_cancelled_orders", "convert_order_currency",
                "currency_name_lookup", "flag_blocked_customers", "audit_order_rules", "filter_valid_orders",
-               "extract_load_window"],
+               "extract_load_window", "order_status_durations"],
     "tier_feed": ["change_feed_range", "update_audit_pairs", "table_as_of_version", "table_as_of_time",
                   "change_history_summary", "feed_to_scd2", "expire_feed_history"],
     "extracts": ["snapshot_diff_feed", "customer_snapshot_scd2"],

@@ -10,7 +10,7 @@ JOBS = [
     "dim_service_sla", "fact_revenue_full", "fact_delivery_full", "profitability_matrix",
     "profit_leakage_routes", "segment_profitability", "pos_delivery_efficiency", "top_customers_by_profit",
     "revenue_by_service", "monthly_revenue_by_service", "rate_shipments", "sla_breach_penalties",
-    "skewed_customer_join", "late_delivery_by_region",
+    "skewed_customer_join", "late_delivery_by_region", "sla_compliance_by_service",
 ]
 ORDERED = {"top_customers_by_profit", "revenue_by_service", "monthly_revenue_by_service"}
 

@@ -166,3 +166,25 @@ def extract_load_window(
     write_overwrite(window, dest)
     control.advance(["customer_orders_window"], cutoff, datetime.now(tz=cutoff.tzinfo))
     return spark.read.schema(_orders(spark, raw_dir).schema).parquet(dest)
+
+
+def order_status_durations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long each order stayed in each status.
+
+    Status records are reduced to one per (order, ingest time), the newest
+    status winning a tie; each record's status lasts until the order's next
+    record (``left_at``), and the current status stays open (NULL).
+    """
+    from tidemark.functions.columns import col_of
+    from tidemark.operators.enrich import hours_between
+    from tidemark.operators.windows import next_in_key
+
+    records = latest_per_key(
+        _orders(spark, raw_dir).select("order_id", "ingested_at", "order_status"), ["order_id", "ingested_at"],
+        ["order_status"],
+    )
+    chained = next_in_key(records, ["order_id"], ["ingested_at"], "ingested_at", "left_at")
+    return chained.select(
+        "order_id", "order_status", col_of("ingested_at").alias("entered_at"), "left_at",
+        hours_between("ingested_at", "left_at").alias("hours"),
+    )

@@ -105,3 +105,11 @@ EXTRACT_LOAD_WINDOW_SQL = """
 SELECT * FROM customer_orders
 WHERE ingested_at > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND ingested_at <= TIMESTAMPTZ '2026-03-08 00:00:00+00'
 """
+
+ORDER_STATUS_DURATIONS_SQL = """
+SELECT order_id, order_status, ingested_at AS entered_at, left_at,
+       (epoch_us(left_at) - epoch_us(ingested_at)) / 3600000000.0 AS hours
+FROM (SELECT *, lead(ingested_at) OVER (PARTITION BY order_id ORDER BY ingested_at) AS left_at
+      FROM (SELECT order_id, ingested_at, max(order_status) AS order_status
+            FROM customer_orders GROUP BY order_id, ingested_at))
+"""

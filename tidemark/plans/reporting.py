@@ -187,3 +187,29 @@ def late_delivery_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.sum("late_deliveries").cast("bigint").alias("late_deliveries"),
     )
     return per_region.withColumn("late_share", F.col("late_deliveries") / F.col("deliveries"))
+
+
+def sla_compliance_by_service(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per service: delivered shipments, service-level breaches, breach rate and penalties owed.
+
+    Built on the same rows as the breach report; services without a level in
+    the lookup use the default 48 hours and no penalty. Penalties are summed
+    as exact decimals and reported as a double.
+    """
+    rev = _revenue(spark, raw_dir).select("shipment_id", "service_id", "revenue_amount", "created_at")
+    dlv = _delivery(spark, raw_dir).select("shipment_id", "delivered_at")
+    levels = _dim_service(spark, raw_dir).select("service_id", "service_name", "max_delivery_hours", "penalty_rate")
+    joined = rev.join(dlv, "shipment_id", "inner")
+    limit = F.coalesce(F.col("max_delivery_hours"), F.lit(SLA_DEFAULTS["max_delivery_hours"]))
+    rate = F.coalesce(F.col("penalty_rate"), F.lit(SLA_DEFAULTS["penalty_rate"]))
+    late = hours_between("created_at", "delivered_at") > limit
+    rated = joined.join(levels, "service_id", "left").select(
+        "service_id", "service_name", late.alias("_late"),
+        F.when(late, F.col("revenue_amount") * rate.cast("decimal(12,6)")).alias("_penalty"),
+    )
+    return rated.groupBy("service_id", "service_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("deliveries"),
+        F.count_if("_late").cast("bigint").alias("breaches"),
+        (F.count_if("_late") / F.count(F.lit(1))).alias("breach_rate"),
+        F.sum("_penalty").cast("double").alias("penalty_total"),
+    )

@@ -181,3 +181,16 @@ FROM (SELECT r.dest_pos_id, strftime(CAST(timezone('UTC', d.delivered_at) AS DAT
 LEFT JOIN silver_pos_locations o ON x.dest_pos_id = o.pos_id
 GROUP BY o.region, x.month
 """)
+
+SLA_COMPLIANCE_BY_SERVICE_SQL = _with("""
+SELECT service_id, service_name, count(*)::BIGINT AS deliveries,
+       sum(CASE WHEN late THEN 1 ELSE 0 END)::BIGINT AS breaches,
+       sum(CASE WHEN late THEN 1 ELSE 0 END) / count(*) AS breach_rate,
+       CAST(sum(CASE WHEN late THEN penalty END) AS DOUBLE) AS penalty_total
+FROM (SELECT r.service_id, s.service_name,
+             (epoch_us(d.delivered_at) - epoch_us(r.created_at)) / 3600000000.0 > coalesce(s.max_delivery_hours, 48) AS late,
+             r.revenue_amount * CAST(coalesce(s.penalty_rate, 0.0) AS DECIMAL(12,6)) AS penalty
+      FROM silver_revenue r JOIN silver_delivery d ON r.shipment_id = d.shipment_id
+      LEFT JOIN dim_service s ON r.service_id = s.service_id)
+GROUP BY service_id, service_name
+""")
