@@ -53,7 +53,7 @@ def diff_snapshots(before: DataFrame, after: DataFrame, keys: Sequence[str], com
 def store_feed(feed: DataFrame, path: str) -> None:
     """Write a change feed partitioned by ``_commit_version`` so version ranges prune partitions."""
     (
-        feed.repartition(F.col("_commit_version"))
+        feed.hint("rebalance", "_commit_version")
         .write.mode("overwrite")
         .partitionBy("_commit_version")
         .parquet(path)

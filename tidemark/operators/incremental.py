@@ -140,7 +140,7 @@ def upsert_partitions(
     rewritten.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path).select(*target.columns)
     (
-        staged.repartition(F.col(part_col))
+        staged.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
+WEIGHT_SUM = "decimal(24,6)"
 
 
 def profit_rows(revenue: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -150,6 +151,8 @@ def revenue_by_service(fact: DataFrame, services: DataFrame, by_month: bool = Fa
 
     The fact is reduced to one row per service id (and month) before the
     inner join to the service dimension, so the join touches a handful of rows.
+    Weights are summed as exact decimals, so the average does not depend on
+    the order in which partial sums arrive.
     """
     keys = ["service_id"]
     fact_cols = fact
@@ -159,7 +162,7 @@ def revenue_by_service(fact: DataFrame, services: DataFrame, by_month: bool = Fa
     partial = fact_cols.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("revenue_amount").alias("rev"),
-        F.sum("weight_kg").alias("wsum"),
+        F.sum(F.col("weight_kg").cast(WEIGHT_SUM)).alias("wsum"),
         F.count("weight_kg").alias("wcnt"),
     )
     dims = services.select("service_id", "service_name", "service_category")
@@ -170,7 +173,7 @@ def revenue_by_service(fact: DataFrame, services: DataFrame, by_month: bool = Fa
         .agg(
             F.sum("n").cast("bigint").alias("total_shipments"),
             F.sum("rev").cast(MONEY).alias("total_revenue_vnd"),
-            F.when(F.sum("wcnt") > 0, F.sum("wsum") / F.sum("wcnt")).alias("avg_weight_kg"),
+            F.when(F.sum("wcnt") > 0, F.sum("wsum").cast("double") / F.sum("wcnt")).alias("avg_weight_kg"),
         )
     )
     order = ([F.col("month").asc()] if by_month else []) + [F.col("total_revenue_vnd").desc()]

@@ -128,7 +128,8 @@ LIMIT 10
 
 REVENUE_BY_SERVICE_SQL = _with("""
 SELECT d.service_name, d.service_category, count(*) AS total_shipments,
-       CAST(sum(f.revenue_amount) AS DECIMAL(28,2)) AS total_revenue_vnd, avg(f.weight_kg) AS avg_weight_kg
+       CAST(sum(f.revenue_amount) AS DECIMAL(28,2)) AS total_revenue_vnd,
+       CAST(sum(CAST(f.weight_kg AS DECIMAL(24,6))) AS DOUBLE) / count(f.weight_kg) AS avg_weight_kg
 FROM fact_revenue f JOIN dim_service d ON f.service_id = d.service_id
 GROUP BY d.service_name, d.service_category
 ORDER BY total_revenue_vnd DESC
@@ -137,7 +138,7 @@ ORDER BY total_revenue_vnd DESC
 MONTHLY_REVENUE_BY_SERVICE_SQL = _with("""
 SELECT strftime(f.created_date, '%Y-%m') AS month, d.service_name, d.service_category,
        count(*) AS total_shipments, CAST(sum(f.revenue_amount) AS DECIMAL(28,2)) AS total_revenue_vnd,
-       avg(f.weight_kg) AS avg_weight_kg
+       CAST(sum(CAST(f.weight_kg AS DECIMAL(24,6))) AS DOUBLE) / count(f.weight_kg) AS avg_weight_kg
 FROM fact_revenue f JOIN dim_service d ON f.service_id = d.service_id
 GROUP BY 1, 2, 3
 ORDER BY month, total_revenue_vnd DESC

@@ -45,11 +45,13 @@ def write_overwrite(df: DataFrame, dest: str) -> None:
 def write_partitioned(df: DataFrame, dest: str, cols: Sequence[str], mode: str = "overwrite") -> None:
     """Overwrite, partitioned by ``cols``.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition value instead of one file per (task, value) pair.
+    Rows are clustered by the partition columns with a ``rebalance`` hint:
+    adaptive execution then merges small partition values into one task and
+    splits an oversized value over several tasks, so each task writes few,
+    reasonably sized files and no single task writes a whole huge partition.
     """
     (
-        df.repartition(*[F.col(c) for c in cols])
+        df.hint("rebalance", *cols)
         .write.mode(mode)
         .partitionBy(*cols)
         .option("compression", "zstd")
