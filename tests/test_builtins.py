@@ -1,4 +1,4 @@
-"""One reference query per family of built-in functions the jobs rely on, over the sample tables."""
+"""One DuckDB query per family of built-in functions the jobs rely on, over the sample tables."""
 
 from pyspark.sql import functions as F
 
