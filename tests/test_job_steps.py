@@ -118,3 +118,14 @@ def test_reports_read_only_the_columns_they_need(spark, raw_small):
     assert offices and all("region" in s for s in offices)
     audit = reporting.rate_shipments(spark, raw_small)._jdf.queryExecution().executedPlan().toString()
     assert "deliveries.parquet" not in audit
+
+
+def test_valid_orders_come_with_counters_of_the_same_pass(spark, raw_small):
+    from tidemark.plans import orders
+
+    clean, obs = orders.valid_orders_and_counters(spark, raw_small)
+    rows = clean.count()
+    counters = obs.get
+    audit = orders.audit_order_rules(spark, raw_small).first().asDict()
+    assert counters["clean_rows"] == rows == audit["clean_rows"]
+    assert {k: counters[k] for k in audit} == audit

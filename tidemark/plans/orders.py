@@ -134,13 +134,18 @@ def audit_order_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audit_rules(_orders(spark, raw_dir), order_rules())
 
 
+def valid_orders_and_counters(spark: SparkSession, raw_dir: str):
+    """(clean order records, observation): the observation's ``get`` returns the rule counters
+    (total_rows, bad_email, bad_fee, bad_pos, clean_rows) of the pass that produced the rows."""
+    return filter_valid(_orders(spark, raw_dir), order_rules(), name="order_audit")
+
+
 def filter_valid_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order records that pass every rule; the rule counters come from the same pass.
 
-    The counters are published on the returned plan as the observation
-    ``order_audit`` (``DataFrame.observe``) once an action runs.
+    Use :func:`valid_orders_and_counters` to read the counters after an action.
     """
-    clean, _ = filter_valid(_orders(spark, raw_dir), order_rules(), name="order_audit")
+    clean, _ = valid_orders_and_counters(spark, raw_dir)
     return clean
 
 
