@@ -20,7 +20,7 @@ JOBS = {
                   "orphan_key_check", "revenue_weight_check", "fee_above_revenue_check", "fact_revenue_lookback",
                   "fact_delivery_lookback"],
     "messages": ["parse_profile_messages", "quarantine_bad_messages", "profile_drift_ingest",
-                 "profile_serving_defaults", "parse_cdc_messages", "cdc_messages_soft_delete"],
+                 "profile_serving_defaults", "parse_cdc_messages", "cdc_messages_soft_delete", "cdc_messages_hard_delete"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

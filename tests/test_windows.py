@@ -51,3 +51,27 @@ def test_survivors_match_a_plain_window(spark):
 def test_survivor_plan_limits_rows_before_the_shuffle(spark):
     plan = latest_per_key(_skewed(spark, 100), ["k"], ["ts"])._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan and "WindowGroupLimit" in plan
+
+
+def test_history_with_a_hot_customer_equals_the_plain_window(spark):
+    from tidemark.operators.cdc import scd2_from_events
+
+    # Made-up change log in which one customer holds a third of all events.
+    events = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("C%d", F.col("id") % 500)).alias("customer_id"),
+        F.format_string("name-%d", F.col("id")).alias("customer_name"),
+        F.lit(None).cast("string").alias("address"),
+        F.col("id").cast("double").alias("credit_limit"),
+        F.timestamp_seconds(F.lit(1767225600) + (F.col("id") * 7919) % 86400 * 30).alias("cdc_timestamp"),
+        F.when(F.col("id") % 17 == 0, "D").otherwise("U").alias("cdc_op"),
+        F.col("id").alias("cdc_scn"),
+    )
+    got = scd2_from_events(events, ["customer_id"], ["customer_name", "address", "credit_limit"])
+    dedup = events.withColumn("r", F.row_number().over(
+        Window.partitionBy("customer_id", "cdc_timestamp").orderBy(F.col("cdc_scn").desc()))).where("r = 1")
+    chained = dedup.withColumn("valid_to", F.lead("cdc_timestamp").over(
+        Window.partitionBy("customer_id").orderBy("cdc_timestamp", "cdc_scn")))
+    want = chained.where("cdc_op <> 'D'").select(
+        "customer_id", "customer_name", "address", "credit_limit", F.col("cdc_timestamp").alias("valid_from"),
+        "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

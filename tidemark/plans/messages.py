@@ -223,3 +223,16 @@ class ProfileLoad:
 
     def quarantine(self) -> DataFrame:
         return self._latest("quarantine")
+
+
+def cdc_messages_hard_delete(spark: SparkSession, raw_dir: str, cutoff: datetime = utc(2026, 4, 1)) -> DataFrame:
+    """Hard-delete variant of the message-driven sync: keys with a delete message at or after
+    ``cutoff`` are removed from the target; other rows are unchanged."""
+    from tidemark.operators.cdc import hard_delete
+
+    events = parse_cdc_messages(spark, raw_dir).withColumn("_offset", offset_number("kafka_offset"))
+    before = events.where(F.col("cdc_timestamp") < F.lit(cutoff))
+    last = latest_per_key(before, ["customer_id"], ["cdc_timestamp", "_offset"])
+    target = last.where(F.coalesce(F.col("op"), F.lit("")) != "d").select("customer_id", *CDC_ATTRS)
+    batch = events.where(F.col("cdc_timestamp") >= F.lit(cutoff))
+    return hard_delete(target, batch, ["customer_id"], op="op", delete_code="d")

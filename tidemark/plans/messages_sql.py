@@ -77,3 +77,12 @@ SELECT t.customer_id,
        CASE WHEN upper(trim(la.op)) = 'D' THEN la.cdc_timestamp END AS deleted_at
 FROM tl t LEFT JOIN la ON t.customer_id = la.customer_id LEFT JOIN lu ON t.customer_id = lu.customer_id
 """
+
+CDC_MESSAGES_HARD_DELETE_SQL = CDC + """,
+x AS (SELECT *, CAST(kafka_offset AS DECIMAL(38,0)) AS o FROM ev WHERE customer_id IS NOT NULL AND cdc_timestamp IS NOT NULL),
+tl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY cdc_timestamp DESC, o DESC) AS rn
+                      FROM x WHERE cdc_timestamp < TIMESTAMPTZ '2026-04-01 00:00:00+00') WHERE rn = 1 AND coalesce(op, '') <> 'd')
+SELECT customer_id, customer_name, address, credit_limit FROM tl
+WHERE customer_id NOT IN (SELECT customer_id FROM x WHERE cdc_timestamp >= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+                          AND upper(trim(op)) = 'D')
+"""
