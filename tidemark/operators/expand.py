@@ -53,7 +53,10 @@ def stable_row_number(df: DataFrame, key: Sequence[str], name: str = "row_number
     """
     from pyspark.sql import Window
 
+    from tidemark.session import ensure_checkpoint_dir
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(k) for k in key]
     sliced = df.repartitionByRange(n, *cols).withColumn("_slice", F.spark_partition_id()).checkpoint()
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))

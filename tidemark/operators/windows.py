@@ -100,6 +100,9 @@ def next_in_key(
         plain = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[F.col(c) for c in order])
         return df.withColumn(name, F.lead(F.col(value)).over(plain))
     sort_cols = [F.col(c) for c in [*keys, *order]]
+    from tidemark.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     sliced = df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_slice", *keys).orderBy(*[F.col(c) for c in order])
     within = sliced.withColumn(name, F.lead(F.col(value)).over(w)).withColumn(

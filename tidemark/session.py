@@ -52,13 +52,28 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own (there is
+    only one machine); on a cluster the setting is required.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="tidemark-local-")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/tidemark/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder (see :func:`shared_folder`)."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
