@@ -36,7 +36,7 @@ def test_cdc_stream_in_micro_batches_equals_batch_state(spark, raw_small, landin
     land_in_parts(raw_small, "customer_cdc", landing, "ingested_at", 4)
     job = CdcStream(spark, str(tmp_path / "ws"))
     job.run(landing, max_files=1)
-    assert job.state.latest_before(1 << 62) == 3
+    assert job.state.batch_ids() == [0, 1, 2, 3]
     assert_same_bag(job.current(), customers_sql.SCD1_CURRENT_STATE_SQL, raw_small)
 
 
@@ -51,7 +51,7 @@ def test_cdc_stream_restart_resumes_and_retry_changes_nothing(spark, raw_small,
         os.rename(h, p)
     job.run(landing, max_files=1)
     before = job.current().collect()
-    last = job.state.latest_before(1 << 62)
+    last = job.state.batch_ids()[-1]
     replayed = spark.read.schema("customer_id string, customer_name string, address string, credit_limit double, "
                                  "cdc_timestamp timestamp, cdc_op string, cdc_scn bigint, ingested_at timestamp"
                                  ).parquet(paths[-1])
@@ -83,3 +83,19 @@ def test_profile_stream_matches_batch_ingest_and_quarantine(spark, raw_odd, land
     job.run(landing, max_files=1)
     assert_same_bag(job.current_silver(), messages_sql.PROFILE_DRIFT_INGEST_SQL, raw_odd)
     assert_same_bag(job.current_quarantine(), messages_sql.QUARANTINE_BAD_MESSAGES_SQL, raw_odd)
+
+
+def test_cdc_stream_compaction_keeps_the_table(spark, raw_small, landing, tmp_path):
+    paths = land_in_parts(raw_small, "customer_cdc", landing, "ingested_at", 4)
+    hidden = [p + ".later" for p in paths[2:]]
+    for p, h in zip(paths[2:], hidden):
+        os.rename(p, h)
+    job = CdcStream(spark, str(tmp_path / "ws"))
+    job.run(landing, max_files=1)
+    job.compact()
+    for p, h in zip(paths[2:], hidden):
+        os.rename(h, p)
+    job.run(landing, max_files=1)
+    assert_same_bag(job.current(), customers_sql.SCD1_CURRENT_STATE_SQL, raw_small)
+    job.compact()
+    assert_same_bag(job.current(), customers_sql.SCD1_CURRENT_STATE_SQL, raw_small)

@@ -5,27 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.cdc import apply_scd1, current_rows
+from tidemark.operators.windows import latest_per_key
 from tidemark.plans.customers import ATTRS, KEYS, STATE_SCHEMA
 from tidemark.session import new_workspace
-from tidemark.streaming.common import BatchVersions, run_available, stream_table
+from tidemark.streaming.common import BatchDeltas, run_available, stream_table
 
 
 class CdcStream:
     """Keeps the current customer table up to date from the change log as it lands.
 
-    State (live rows and tombstones) is versioned per micro-batch; a batch
-    merges its events into the previous version, so late events never override
+    Each micro-batch writes its net effect per key (live rows and tombstones,
+    with the event time and sequence) as its own delta; the current table is
+    the newest row per key over all deltas, so late events never override
     newer ones, replays change nothing, and a retried batch rewrites only its
-    own version.
+    own delta. :meth:`compact` folds the deltas into a base.
     """
 
     def __init__(self, spark: SparkSession, workspace: str):
         self.spark, self.ws = spark, workspace
-        self.state = BatchVersions(spark, f"{workspace}/state", STATE_SCHEMA)
+        self.state = BatchDeltas(
+            spark, f"{workspace}/state", STATE_SCHEMA, lambda df: latest_per_key(df, KEYS, ["updated_at", "_seq"])
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.state.read(self.state.latest_before(batch_id))
-        self.state.write(apply_scd1(previous, batch, KEYS, ATTRS), batch_id)
+        self.state.write_delta(apply_scd1(None, batch, KEYS, ATTRS), batch_id)
+
+    def compact(self) -> None:
+        self.state.compact()
 
     def run(self, raw_dir: str, max_files: int | None = None) -> None:
         events = stream_table(self.spark, raw_dir, "customer_cdc", max_files)

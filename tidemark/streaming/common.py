@@ -23,50 +23,57 @@ def stream_table(spark: SparkSession, raw_dir: str, name: str, max_files: int |
     return reader.parquet(raw_dir)
 
 
-class BatchVersions:
-    """A table stored as one folder per micro-batch: ``<base>/batch=<id>``.
-
-    The current version is the newest batch folder that finished writing.
+class BatchDeltas:
+    """A table kept as one delta folder per micro-batch plus an optional compacted base.
+
+    Layout: ``<base>/delta/batch_id=<id>`` and ``<base>/base/upto=<id>``.
+    ``merge`` reduces any union of deltas (and the base) to the current rows;
+    it must be associative, as "newest row per key wins" is, so each
+    micro-batch writes only its own reduced rows, a retried batch replaces its
+    own folder, and the work per batch grows with the batch, not with the
+    table. :meth:`compact` folds finished deltas into a new base.
     """
 
-    def __init__(self, spark: SparkSession, base: str, schema: str):
-        self.spark, self.base, self.schema = spark, base.rstrip("/"), schema
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.base}/batch={batch_id}"
-
-    def _done(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.path(batch_id)}/_SUCCESS")
-
-    def latest_before(self, batch_id: int) -> int | None:
-        """Newest finished batch folder with an id lower than ``batch_id``."""
-        if not path_exists(self.spark, self.base):
-            return None
-        ids = self._ids()
-        earlier = [i for i in ids if i < batch_id and self._done(i)]
-        return max(earlier) if earlier else None
+    def __init__(self, spark: SparkSession, base: str, schema: str, merge):
+        self.spark, self.base, self.schema, self.merge = spark, base.rstrip("/"), schema, merge
 
-    def _ids(self) -> list[int]:
+    def _ids(self, sub: str, prefix: str) -> list[int]:
+        folder = f"{self.base}/{sub}"
+        if not path_exists(self.spark, folder):
+            return []
         jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.base)
+        root = jvm.org.apache.hadoop.fs.Path(folder)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         ids = []
         for status in fs.listStatus(root):
-            m = re.fullmatch(r"batch=(\d+)", status.getPath().getName())
-            if m:
+            m = re.fullmatch(prefix + r"=(\d+)", status.getPath().getName())
+            if m and path_exists(self.spark, f"{folder}/{status.getPath().getName()}/_SUCCESS"):
                 ids.append(int(m.group(1)))
-        return ids
+        return sorted(ids)
 
-    def read(self, batch_id: int | None) -> DataFrame | None:
-        if batch_id is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
+    def batch_ids(self) -> list[int]:
+        """Ids of the micro-batches whose deltas finished writing."""
+        return self._ids("delta", "batch_id")
 
-    def current(self) -> DataFrame | None:
-        return self.read(self.latest_before(1 << 62))
+    def write_delta(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.base}/delta/batch_id={batch_id}")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id))
+    def current(self) -> DataFrame | None:
+        """The merged table: the newest base plus every later finished delta."""
+        bases = self._ids("base", "upto")
+        upto = bases[-1] if bases else None
+        paths = [f"{self.base}/base/upto={upto}"] if upto is not None else []
+        paths += [f"{self.base}/delta/batch_id={i}" for i in self.batch_ids() if upto is None or i > upto]
+        if not paths:
+            return None
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def compact(self) -> None:
+        """Write the merged table as a base covering every finished delta."""
+        ids = self.batch_ids()
+        merged = self.current()
+        if ids and merged is not None:
+            merged.write.mode("overwrite").parquet(f"{self.base}/base/upto={ids[-1]}")
 
 
 def run_available(query_builder, checkpoint: str):
