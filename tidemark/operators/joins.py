@@ -1,9 +1,11 @@
 """Join operators: lookups with fallbacks, size-checked broadcasts, salting, semi/anti filters.
 
-Broadcasting is only ever done behind a size check: ``bounded_broadcast``
-counts at most ``max_rows + 1`` rows and falls back to a shuffled join beyond
-that. Everywhere else the plans leave the choice to adaptive execution, which
-turns a sort-merge join into a broadcast join once it has seen the real size.
+Broadcasting is only done behind a size check or for tables with a proven
+bound: ``bounded_broadcast`` counts at most ``max_rows + 1`` rows and falls
+back to a shuffled join beyond that, and the hot-key list of ``salted_join``
+holds at most ``1 / hot_fraction`` keys. Everywhere else the plans leave the
+choice to adaptive execution, which turns a sort-merge join into a broadcast
+join once it has seen the real size.
 """
 
 from __future__ import annotations

@@ -13,13 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import date_key, md5_key, utc, utc_date
+from tidemark.functions.columns import date_key, md5_key, norm_op, utc, utc_date
 from tidemark.operators.cdc import VALID_OPS
 from tidemark.operators.incremental import EPOCH, LoadControl, extract_window
 from tidemark.operators.merge import upsert
 from tidemark.operators.quality import check_replay
 from tidemark.operators.windows import latest_per_key
-from tidemark.functions.columns import norm_op
 from tidemark.session import new_workspace
 from tidemark.sources.io import write_append, write_overwrite
 from tidemark.sources.run_reports import flatten_run_results
