@@ -129,3 +129,13 @@ def test_valid_orders_come_with_counters_of_the_same_pass(spark, raw_small):
     audit = orders.audit_order_rules(spark, raw_small).first().asDict()
     assert counters["clean_rows"] == rows == audit["clean_rows"]
     assert {k: counters[k] for k in audit} == audit
+
+
+def test_command_line_lists_and_runs_a_job(spark, raw_small, tmp_path, capsys):
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "profitability_matrix" in listed and "scd2_history" in listed
+    out = str(tmp_path / "services")
+    assert main(["run", "silver_services", "--raw", raw_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 6
+    assert main(["run", "no_such_job", "--raw", raw_small, "--out", out]) == 2
