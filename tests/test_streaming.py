@@ -99,3 +99,12 @@ def test_cdc_stream_compaction_keeps_the_table(spark, raw_small, landing, tmp_pa
     assert_same_bag(job.current(), customers_sql.SCD1_CURRENT_STATE_SQL, raw_small)
     job.compact()
     assert_same_bag(job.current(), customers_sql.SCD1_CURRENT_STATE_SQL, raw_small)
+
+
+def test_streams_compact_on_a_schedule(spark, raw_odd, landing, tmp_path):
+    land_in_parts(raw_odd, "raw_messages", landing, "ingest_timestamp", 4)
+    job = ProfileIngest(spark, str(tmp_path / "ws"), compact_every=2)
+    job.run(landing, max_files=1)
+    assert job.silver._ids("base", "upto") == [1, 3]
+    assert_same_bag(job.current_silver(), messages_sql.PROFILE_DRIFT_INGEST_SQL, raw_odd)
+    assert_same_bag(job.current_quarantine(), messages_sql.QUARANTINE_BAD_MESSAGES_SQL, raw_odd)

@@ -18,17 +18,20 @@ class CdcStream:
     with the event time and sequence) as its own delta; the current table is
     the newest row per key over all deltas, so late events never override
     newer ones, replays change nothing, and a retried batch rewrites only its
-    own delta. :meth:`compact` folds the deltas into a base.
+    own delta. Every ``compact_every`` batches the deltas are folded into a
+    base, so reads stay bounded; :meth:`compact` does it on demand.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.spark, self.ws = spark, workspace
+    def __init__(self, spark: SparkSession, workspace: str, compact_every: int | None = 100):
+        self.spark, self.ws, self.compact_every = spark, workspace, compact_every
         self.state = BatchDeltas(
             spark, f"{workspace}/state", STATE_SCHEMA, lambda df: latest_per_key(df, KEYS, ["updated_at", "_seq"])
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.write_delta(apply_scd1(None, batch, KEYS, ATTRS), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.state.compact()
 
     def compact(self) -> None:
         self.state.compact()

@@ -36,11 +36,12 @@ class ProfileIngest:
     number) with the ingest time of its earliest copy; quarantine keeps each
     bad offset once with its earliest copy. Each micro-batch writes only its
     own reduced rows as deltas; both rules are associative, so the current
-    tables are the same reductions over all deltas.
+    tables are the same reductions over all deltas. Every ``compact_every``
+    batches the deltas are folded into a base.
     """
 
-    def __init__(self, spark: SparkSession, workspace: str):
-        self.spark, self.ws = spark, workspace
+    def __init__(self, spark: SparkSession, workspace: str, compact_every: int | None = 100):
+        self.spark, self.ws, self.compact_every = spark, workspace, compact_every
         self.silver = BatchDeltas(spark, f"{workspace}/silver", SILVER_SCHEMA, _newest_profile)
         self.quarantine = BatchDeltas(spark, f"{workspace}/quarantine", QUARANTINE_SCHEMA, _first_bad_copy)
 
@@ -51,6 +52,8 @@ class ProfileIngest:
         self.silver.write_delta(_newest_profile(rows), batch_id)
         bad = invalid.select("kafka_offset", "raw_payload", "ingest_timestamp")
         self.quarantine.write_delta(_first_bad_copy(bad), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def compact(self) -> None:
         self.silver.compact()
