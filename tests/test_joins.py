@@ -57,3 +57,17 @@ def test_filter_by_scalar_uses_a_subquery(spark):
     out = filter_by_scalar(df, "id", bound, ">=")
     assert [r.id for r in out.collect()] == [7, 8, 9]
     assert "Subquery" in _plan(out)
+
+
+def test_small_sources_inner_join_and_insert_rows(spark):
+    from tidemark.operators.joins import inner_join
+    from tidemark.operators.merge import insert_rows
+    from tidemark.sources.io import literal_table, range_table
+
+    dim = literal_table(spark, [("SRV_EMS", "Express"), ("SRV_STD", "Standard")], "service_id string, name string")
+    ids = range_table(spark, 0, 10, 2, parts=3)
+    assert ids.rdd.getNumPartitions() == 3 and [r.id for r in ids.collect()] == [0, 2, 4, 6, 8]
+    fact = literal_table(spark, [("SRV_EMS", 1), ("SRV_X", 2)], "service_id string, n int")
+    assert [(r.service_id, r.name) for r in inner_join(fact, dim, ["service_id"]).collect()] == [("SRV_EMS", "Express")]
+    more = insert_rows(dim, literal_table(spark, [("Cargo", "SRV_CAR")], "name string, service_id string"))
+    assert sorted(r.service_id for r in more.collect()) == ["SRV_CAR", "SRV_EMS", "SRV_STD"]

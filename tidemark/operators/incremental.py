@@ -110,10 +110,6 @@ def incremental_lookback(target: DataFrame | None, source: DataFrame, key: str,
     return upsert(target, recent, [key])
 
 
-def days_before(d: date, n: int) -> date:
-    return d - timedelta(days=n)
-
-
 def upsert_partitions(
     spark: SparkSession,
     table_path: str,

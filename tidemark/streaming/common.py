@@ -83,14 +83,6 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def no_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
-
-
 def drain_to_memory(stream: DataFrame, name: str, checkpoint: str):
     """Run the available input of a stream into an in-memory table ``name``, then stop.
 
