@@ -94,49 +94,80 @@ def _spread(key: np.ndarray, row: np.ndarray, start: np.ndarray, doubled: np.nda
     return np.where(doubled, own, key)
 
 
+def _side_hash(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Ten bits over the half side that begins at each place."""
+    side = np.zeros((len(at), 16), np.uint8)
+    side[:, :SIDE // 2] = np.lib.stride_tricks.sliding_window_view(text, SIDE // 2)[at]
+    a, b = side.view(np.uint64).T
+    return (_mix(_mix(a) ^ b) >> np.uint64(54)).astype(np.int64)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, row, piece, shared``. Of an anchor found in several documents of a chunk, one row stands for the rest."""
+    """``anchor, row, piece``; ``piece`` packs the start, ten bits each over the bytes left and right of the anchor,
+    and whether the anchor is known to be shared.
+
+    Equal strings agree on the anchor and at least one of its sides. Of pieces that
+    agree on both in several documents of a chunk, one stands for the rest.
+    """
     for batch in batches:
         for i, j in _chunks(batch, "bytes"):
             texts = _raw(batch.column("bytes")[i:j])
             lengths = np.array([len(t) for t in texts], np.int64)
-            start, n, at, key = pieces(np.frombuffer(b"".join(texts), np.uint8), lengths)
+            text = np.frombuffer(b"".join(texts), np.uint8)
+            start, _, at, key = pieces(text, lengths)
+            padded = np.concatenate([np.zeros(SIDE, np.uint8), text, np.zeros(SIDE, np.uint8)])
+            left, right = _side_hash(padded, start + at + SIDE // 2), _side_hash(padded, start + at + SIDE + GRAM)
             ends = np.cumsum(lengths)
             owner = np.searchsorted(ends, start, "right")
             row = batch.column("row")[i:j].to_numpy()[owner]
             inside = start - (ends - lengths)[owner]
-            order = np.argsort(key, kind="stable")
-            k, r = key[order], row[order]
-            begin = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])) if len(k) else np.zeros(0, np.int64)
-            size = np.diff(np.append(begin, len(k)))
-            several = np.minimum.reduceat(r, begin) != np.maximum.reduceat(r, begin) if len(k) else np.zeros(0, bool)
-            shared, doubled = np.empty(len(k), bool), np.empty(len(k), bool)
-            shared[order] = np.repeat(several, size)
-            doubled[order] = np.repeat(several, size) & (np.arange(len(k)) != np.repeat(begin, size))
+            shared, doubled = _alike(_mix(key.view(np.uint64) ^ (left << 10 | right).astype(np.uint64)), row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_spread(key, row, inside, doubled)), pa.array(row), pa.array(inside << 16 | n << 8 | at), pa.array(shared)],
-                ["anchor", "row", "piece", "shared"])
+                [pa.array(_spread(key, row, inside, doubled)), pa.array(row), pa.array(inside << 21 | left << 11 | right << 1 | shared)],
+                ["anchor", "row", "piece"])
+
+
+def _alike(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries share their key with another owner, and which of these come after the smallest owner's first."""
+    order = np.lexsort((owner, key))
+    k, o = key[order], owner[order]
+    begin = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])[: len(k)])
+    size = np.diff(np.append(begin, len(k)))
+    several = np.repeat(o[begin] != o[begin + size - 1], size)
+    shared, after = np.empty(len(k), bool), np.empty(len(k), bool)
+    shared[order], after[order] = several, several & (o != np.repeat(o[begin], size))
+    return shared, after
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``anchor, row, doc, piece, symbols`` for the listed pieces; symbols are 80 bytes around the anchor."""
+    """``anchor, row, doc, piece, symbols`` for the pieces that start at the listed places; symbols are 80 bytes around the anchor.
+
+    Pieces of which a smaller document in the chunk has an exact copy are settled:
+    they need no comparison and travel without symbols.
+    """
     for batch in batches:
         for i, j in _chunks(batch, "bytes"):
-            texts, listed = _raw(batch.column("bytes")[i:j]), batch.column("pieces")[i:j]
-            flat = np.frombuffer(bytes(SIDE) + b"".join(t + bytes(SIDE) for t in texts), np.uint8)
-            offsets = np.cumsum([SIDE, *(len(t) + SIDE for t in texts)])[:-1]
-            owner = np.repeat(np.arange(j - i), np.diff(listed.offsets.to_numpy()))
-            piece = listed.flatten().to_numpy()
-            at = offsets[owner] + (piece >> 16) + (piece & 255)
-            symbols = np.lib.stride_tricks.sliding_window_view(flat, MATCH + SIDE)[at - SIDE]
-            grams = np.zeros((len(at), 24), np.uint8)
-            grams[:, :GRAM] = symbols[:, SIDE:MATCH]
-            a, b, c = grams.view(np.uint64).T
-            key = _mix(_mix(_mix(a) ^ b) ^ c).view(np.int64)
+            texts, listed = _raw(batch.column("bytes")[i:j]), batch.column("starts")[i:j]
+            lengths = np.array([len(t) for t in texts], np.int64)
+            begins = np.cumsum(lengths) - lengths
+            text = np.frombuffer(b"".join(texts), np.uint8)
+            start, n, at, key = pieces(text, lengths)
+            wanted = np.isin(start, listed.flatten().to_numpy() + np.repeat(begins, np.diff(listed.offsets.to_numpy())))
+            start, n, at, key = start[wanted], n[wanted], at[wanted], key[wanted]
+            owner = np.searchsorted(begins + lengths, start, "right")
             row, doc = (batch.column(x)[i:j].to_numpy()[owner] for x in ("row", "doc"))
+            padded = np.concatenate([np.zeros(SIDE, np.uint8), text, np.zeros(MATCH, np.uint8)])
+            symbols = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, MATCH + SIDE)[start + at])
+            whole = n.astype(np.uint64) << np.uint64(8) | at.astype(np.uint64)
+            for word in symbols.view(np.uint64).T:
+                whole = _mix(whole ^ word)
+            inside = start - begins[owner]
+            _, settled = _alike(whole, doc)
+            sent = np.flatnonzero(~settled)
+            offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, MATCH + SIDE))]).astype(np.int32)
+            column = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols[sent]))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(row), pa.array(doc), pa.array(piece),
-                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(MATCH + SIDE), len(at), [None, pa.py_buffer(np.ascontiguousarray(symbols))]).cast(pa.binary())],
+                [pa.array(_spread(key, row, inside, settled)), pa.array(row), pa.array(doc), pa.array(inside << 16 | n << 8 | at), column],
                 ["anchor", "row", "doc", "piece", "symbols"])
 
 
@@ -179,8 +210,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def work(rows: pa.Table) -> pa.RecordBatch:
         anchor, row, doc, piece = (rows.column(c).to_numpy() for c in ("anchor", "row", "doc", "piece"))
-        symbols = np.frombuffer(b"".join(rows.column("symbols").to_pylist()), np.uint8).reshape(-1, MATCH + SIDE)
-        found = repeated(anchor, doc, piece, symbols)
+        sent = rows.column("symbols").to_pylist()
+        open_ = np.array([len(s) > 0 for s in sent], bool)
+        found = (np.int64(1) << (piece >> 8 & 255)) - 1
+        if open_.any():
+            symbols = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, MATCH + SIDE)
+            found[open_] = repeated(anchor[open_], doc[open_], piece[open_], symbols)
         has = found != 0
         return pa.RecordBatch.from_arrays([pa.array(row[has]), pa.array(piece[has]), pa.array(found[has])], ["row", "piece", "repeats"])
 
@@ -231,10 +266,12 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
         F.coalesce("text", F.lit("")).cast("binary").alias("bytes"), F.struct(*rest).alias("rest"))
-    anchors = rows.select("row", "bytes").mapInArrow(_anchors, "anchor long, row long, piece long, shared boolean")
-    same = Window.partitionBy("anchor")
-    shared = anchors.withColumns({"low": F.min("row").over(same), "high": F.max("row").over(same), "any": F.max("shared").over(same)})
-    listed = stored(shared.where("any or low != high").groupBy("row").agg(F.collect_set("piece").alias("pieces")))
+    anchors = rows.select("row", "bytes").mapInArrow(_anchors, "anchor long, row long, piece long").repartition("anchor")
+    sides = [Window.partitionBy("anchor", F.shiftright("piece", n).bitwiseAND(1023)) for n in (11, 1)]
+    several = [F.min("row").over(side) != F.max("row").over(side) for side in sides]
+    anchors = anchors.withColumns({"left": several[0], "right": several[1]})
+    shared = anchors.where(F.col("left") | F.col("right") | (F.col("piece") % 2 == 1))
+    listed = stored(shared.groupBy("row").agg(F.collect_set(F.shiftright("piece", 21)).alias("starts")))
     placed = rows.repartition("row")
     pieces_of = placed.join(listed, "row").mapInArrow(_cut, "anchor long, row long, doc long, piece long, symbols binary")
     found = pieces_of.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "row long, piece long, repeats long")
