@@ -250,8 +250,8 @@ def _remove(texts: list[bytes], found: pa.Array) -> tuple[list[bytes], pa.Array]
     return kept, pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
 
-def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
-    """The documents without their text, and ``kept, spans, n_removed``; one row per input row.
+def judge(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """``rest, kept, spans, n_removed``, one row per input row; ``rest`` holds all columns but the text.
 
     ``kept`` is the UTF-8 text without every byte that lies in a 50-byte string
     which also starts in a document with a smaller id; ``spans`` are the removed
@@ -259,9 +259,9 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
 
     Strings are judged on the input. NULL counts as the empty text, a row
     without an id comes after all others, and rows that share an id do not
-    remove anything from each other. Other columns with an added name are replaced.
+    remove anything from each other.
     """
-    rest = [c for c in docs.columns if c not in ("text", "n_removed", "spans", "kept")]
+    rest = [c for c in docs.columns if c != "text"]
     # Both uses below take the same columns, so that texts are shuffled once.
     rows = docs.select(
         F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
@@ -291,15 +291,19 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
         StructField("spans", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
     ]))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return out.select("rest.*", "kept", "spans", removed.alias("n_removed"))
+    return out.select("rest", "kept", "spans", removed.alias("n_removed"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, kept, spans, n_removed`` (see :func:`judge`)."""
+    return judge(docs.select("doc_id", "text")).select("rest.doc_id", "kept", "spans", "n_removed")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of ``text``, and ``n_chars`` adjusted if there is one.
 
-    A document of which nothing is left goes; one that was empty before stays.
+    A document of which nothing is left goes; one that was empty before stays. NULL texts become empty.
     """
-    found = remove_repeats(docs, as_text=True).where("n_removed = 0 or kept != ''").withColumnRenamed("kept", "text")
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+    found = judge(docs, as_text=True).where("n_removed = 0 or kept != ''")
+    new = {"text": F.col("kept"), "n_chars": F.char_length("kept")}
+    return found.select(*(new.get(c, F.col("rest")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))

@@ -67,6 +67,11 @@ def covering_masks(radius: int = RADIUS) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits; counted unsigned, as numpy drops the sign of negative numbers."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(found: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect whatever is connected within ``radius`` bits: one fewer than the members of each part."""
     left, a, b = found, [], []
@@ -74,7 +79,7 @@ def spanning_links(found: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarr
         front, left = left[:1], left[1:]
         while len(front) and len(left):
             x, front = front[0], front[1:]
-            near = np.bitwise_count(left ^ x) <= radius
+            near = distance(left, x) <= radius
             if near.any():
                 a.append(np.full(near.sum(), x))
                 b.append(left[near])
@@ -116,7 +121,7 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         bounds = np.concatenate([[0], cuts, [len(found)]]).astype(np.int64)
         sizes = np.diff(bounds)
         two = bounds[:-1][sizes == 2]
-        near = two[np.bitwise_count(found[two] ^ found[two + 1]) <= radius] if len(two) else two
+        near = two[distance(found[two], found[two + 1]) <= radius] if len(two) else two
         parts = [(found[near], found[near + 1])]
         parts += [spanning_links(found[s:s + n], radius) for s, n in zip(bounds[:-1][sizes > 2], sizes[sizes > 2])]
         a, b = (np.concatenate([p[i] for p in parts]) for i in (0, 1))

@@ -19,7 +19,7 @@ SAMPLE_PER_CLASS = 1000
 WINDOW_WORDS = 48
 STEP_WORDS = 36
 #: Steps of a training round at least, also on few labels.
-LEAST_STEPS = 12
+LEAST_STEPS = 30
 STATE = 8
 WORD_SIZE = 4
 GRAM_SIZE = 12
@@ -201,12 +201,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds ``toxicity`` (0 to 1) from all overlapping windows of the whole text. Texts without words score lowest.
+def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """Adds the column ``name`` (0 to 1) from all overlapping windows of the whole text. Texts without words score lowest.
 
     A column of that name is replaced; all others, repeated rows included, stay as they are.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(name)
     kept = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +214,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for i in range(0, b.num_rows, 500):
                 part = b.slice(i, 500)
                 found = pa.array(model.scores(part.column("text").to_pylist()), pa.float64())
-                yield pa.RecordBatch.from_arrays([*part.columns, found], [*kept, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*kept, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below one half, unchanged, by a model learnt from those of them that have labels."""
-    return score(docs, train(docs, labels)).where("toxicity < 0.5").select(docs.columns)
+    return score(docs, train(docs, labels), "_toxicity_score").where("_toxicity_score < 0.5").select(docs.columns)

@@ -25,16 +25,24 @@ def gram_hashes(tokens: Column) -> Column:
             .otherwise(F.array().cast("array<int>")))
 
 
-def kept_positions(hashes: Column) -> Column:
-    """Positions of the smallest hash of each window, rightmost on ties, each once and in order."""
-    width = F.least(F.size(hashes), F.lit(WINDOW))
+def kept_positions(hashes: str) -> Column:
+    """Positions of the smallest hash of each window, rightmost on ties, each once and in order.
 
-    def smallest(start: Column) -> Column:
-        window = F.slice(hashes, start + 1, width)
-        return (start + width - F.array_position(F.reverse(window), F.array_min(window))).cast("int")
+    Fewer hashes than a window holds are one window.
+    """
+    h, n = F.col(hashes), F.size(hashes)
+    starts = F.sequence(F.lit(0), n - WINDOW)
+    least = F.transform(starts, lambda i: F.least(*(h[i + k] for k in range(WINDOW))))
+
+    def rightmost(low: Column, start: Column) -> Column:
+        place = start
+        for k in range(1, WINDOW):
+            place = F.when(h[start + k] == low, start + k).otherwise(place)
+        return place
 
-    starts = F.sequence(F.lit(0), F.size(hashes) - width)
-    return F.when(F.size(hashes) > 0, F.array_distinct(F.transform(starts, smallest))).otherwise(F.array().cast("array<int>"))
+    short = F.array((n - F.array_position(F.reverse(h), F.array_min(h))).cast("int"))
+    return (F.when(n >= WINDOW, F.array_distinct(F.transform(least, rightmost)))
+            .when(n > 0, short).otherwise(F.array().cast("array<int>")))
 
 
 def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -42,7 +50,7 @@ def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     tokens, grams = f"_{name}_words", f"_{name}_grams"
     df = df.withColumn(tokens, words(F.col(text)))
     df = df.withColumn(grams, gram_hashes(F.col(tokens))).drop(tokens)
-    df = df.withColumn(f"{name}_positions", kept_positions(F.col(grams)))
+    df = df.withColumn(f"{name}_positions", kept_positions(grams))
     return df.withColumn(f"{name}_hashes", F.transform(f"{name}_positions", lambda p: F.col(grams)[p])).drop(grams)
 
 
