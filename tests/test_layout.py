@@ -10,15 +10,16 @@ from tidemark.operators.layout import cluster_zorder, compact, file_ranges, part
 from tidemark.plans import layout, layout_sql
 from tests.oracle import assert_same_bag
 
-SCHEMA = "id long, customer_id string, order_val double, part string"
+SCHEMA = "shipment_id string, customer int, weight_kg double, month string"
 
 
-def _orders(spark, n=5000):
+def _shipments(spark, n=5000):
+    """Shipments of customers drawn by a hash, three months of bookings."""
     return spark.range(n).select(
-        "id",
-        F.format_string("C%03d", F.col("id") % 500).alias("customer_id"),
-        (F.col("id") * 1.5).alias("order_val"),
-        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("part"),
+        F.format_string("SHP_%08d", "id").alias("shipment_id"),
+        F.pmod(F.hash("id"), F.lit(900)).alias("customer"),
+        (F.pmod(F.hash("id", F.lit(1)), F.lit(300)) / 10).alias("weight_kg"),
+        F.element_at(F.array(F.lit("2025-01"), F.lit("2025-02"), F.lit("2025-03")), (F.pmod("id", F.lit(3)) + 1).cast("int")).alias("month"),
     )
 
 
@@ -28,10 +29,10 @@ def _files(path):
 
 def test_compaction_keeps_rows_and_partitioning_with_fewer_files(spark, tmp_path):
     src, dest = str(tmp_path / "small"), str(tmp_path / "compact")
-    _orders(spark).repartition(40).write.partitionBy("part").parquet(src)
-    compact(spark, src, dest, SCHEMA, ["part"], target_bytes=128 * 1024 * 1024)
+    _shipments(spark).repartition(40).write.partitionBy("month").parquet(src)
+    compact(spark, src, dest, SCHEMA, ["month"], target_bytes=128 * 1024 * 1024)
     before, after = _files(src), _files(dest)
-    assert len(after) == 2 < len(before)
+    assert len(after) == 3 < len(before)
     a = spark.read.schema(SCHEMA).parquet(src)
     b = spark.read.schema(SCHEMA).parquet(dest)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -39,15 +40,15 @@ def test_compaction_keeps_rows_and_partitioning_with_fewer_files(spark, tmp_path
 
 def test_compaction_splits_a_partition_by_target_size(spark, tmp_path):
     src, dest = str(tmp_path / "small"), str(tmp_path / "compact")
-    _orders(spark, 20000).repartition(10).write.parquet(src)
+    _shipments(spark, 20000).repartition(10).write.parquet(src)
     total = sum(os.path.getsize(p) for p in _files(src))
-    compact(spark, src, dest, "id long, customer_id string, order_val double, part string", target_bytes=total // 3)
+    compact(spark, src, dest, SCHEMA, target_bytes=total // 3)
     assert 3 <= len(_files(dest)) <= 4
 
 
 def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     src = str(tmp_path / "t")
-    _orders(spark, 10).write.parquet(src)
+    _shipments(spark, 10).write.parquet(src)
     try:
         compact(spark, src, src, SCHEMA)
     except ValueError:
@@ -56,15 +57,15 @@ def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
 
 
 def test_zorder_narrows_file_ranges_of_both_columns(spark, tmp_path):
-    df = _orders(spark, 20000).withColumn("d", F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") * 7 % 365).cast("int")))
+    df = _shipments(spark, 20000).withColumn("d", F.date_add(F.lit("2025-01-01").cast("date"), F.pmod(F.hash("shipment_id"), F.lit(365))))
     plain, clustered = str(tmp_path / "plain"), str(tmp_path / "z")
     df.repartition(8).write.parquet(plain)
-    cluster_zorder(df, ["customer_id", "d"], 8).write.parquet(clustered)
+    cluster_zorder(df, ["customer", "d"], 8).write.parquet(clustered)
 
     def spread(path):
-        r = file_ranges(spark.read.parquet(path), ["customer_id", "d"])
+        r = file_ranges(spark.read.parquet(path), ["customer", "d"])
         days = r.select(F.avg(F.datediff("d_max", "d_min"))).first()[0]
-        custs = r.select(F.avg(F.expr("cast(substr(customer_id_max, 2) as int) - cast(substr(customer_id_min, 2) as int)"))).first()[0]
+        custs = r.select(F.avg(F.expr("customer_max - customer_min"))).first()[0]
         return days, custs
 
     pd, pc = spread(plain)
@@ -92,9 +93,9 @@ def test_partition_profile_counts_every_row(spark, raw_small):
 
 def test_table_profile_sees_partition_columns(spark, tmp_path):
     path = str(tmp_path / "t")
-    _orders(spark, 100).write.partitionBy("part").parquet(path)
+    _shipments(spark, 100).write.partitionBy("month").parquet(path)
     row = table_profile(spark, path).first()
-    assert row["format"] == "parquet" and row["partition_columns"] == ["part"]
+    assert row["format"] == "parquet" and row["partition_columns"] == ["month"]
     assert row["num_files"] == len(_files(path))
     assert row["total_bytes"] == sum(os.path.getsize(p) for p in _files(path))
 

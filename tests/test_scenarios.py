@@ -43,17 +43,16 @@ KEYS, ATTRS = ["customer_id"], ["customer_name", "address", "credit_limit"]
 
 
 def test_strict_apply_updates_deletes_and_inserts(spark):
+    """One known and one unknown key for each operation; only the fitting half takes effect."""
     target = spark.createDataFrame(
-        [("001", "An", "SILVER", None, T(8)), ("002", "Binh", "STANDARD", None, T(8)), ("003", "Chi", "GOLD", None, T(8))],
-        "customer_id string, customer_name string, address string, credit_limit double, updated_at timestamp",
-    )
+        [(k, "old", "old street", 1.0, T(3)) for k in ("upd", "del", "ins")],
+        "customer_id string, customer_name string, address string, credit_limit double, updated_at timestamp")
     events = spark.createDataFrame(
-        [("001", "An", "GOLD", None, T(10), "u", 1), ("002", None, None, None, T(10), "d", 2),
-         ("004", "Dung", "SILVER", None, T(10), "i", 3), ("003", "Chi", "X", None, T(10), "i", 4),
-         ("009", "Ghost", "X", None, T(10), "u", 5)], CDC)
+        [(key, "new", "new street", 2.0, T(5, n), op, n) for n, (key, op) in enumerate(
+            [("upd", "U"), ("new-upd", "U"), ("del", "D"), ("new-del", "D"), ("ins", "I"), ("new-ins", "I")])], CDC)
     out = apply_cdc_strict(target, events, KEYS, ATTRS)
-    assert rows(out, "customer_id", "address", "updated_at") == [
-        ("001", "GOLD", naive(T(10))), ("003", "GOLD", naive(T(8))), ("004", "SILVER", naive(T(10)))]
+    assert rows(out, "customer_id", "customer_name", "updated_at") == [
+        ("ins", "old", naive(T(3))), ("new-ins", "new", naive(T(5, 5))), ("upd", "new", naive(T(5)))]
 
 
 def test_general_merge_rejects_several_source_rows_for_one_target_row(spark):
@@ -81,33 +80,31 @@ def test_update_and_delete_leave_unknown_conditions_alone(spark):
 
 
 def _window_events(spark):
+    """A shop that moves, closes and opens again, and a kiosk that is only ever created."""
     return spark.createDataFrame([
-        ("101", "Hanoi", "a1", 15e6, T(8), "I", 1001),
-        ("101", "Hanoi", "a1", 18e6, T(9), "U", 1002),
-        ("101", "Haiphong", "a1", 18e6, T(10), "U", 1003),
-        ("102", "Danang", "a2", 20e6, T(10, 15), "D", 1004),
-        ("103", "Cantho", "a3", 25e6, T(10, 30), "I", 1005),
+        ("shop", "Shop", "north", 5.0, T(6), "I", 11),
+        ("shop", "Shop", "south", 5.0, T(12), "U", 12),
+        ("kiosk", "Kiosk", "pier", 1.0, T(13), "I", 13),
+        ("shop", None, None, None, T(18), "D", 14),
+        ("shop", "Shop II", "south", 7.0, T(20), "I", 15),
     ], CDC)
 
 
 def test_windowed_current_state_and_history(spark):
     events = _window_events(spark).withColumn("ingested_at", F.col("cdc_timestamp"))
-    seed = spark.createDataFrame([("101", "Hanoi", "a1", 15e6, T(8), "I", 1001), ("102", "Danang", "a2", 20e6, T(8), "I", 1000)], CDC)
-    state = apply_scd1(None, seed, KEYS, ATTRS)
-    history, _ = apply_scd2(None, seed, KEYS, ATTRS)
-    window = extract_window(events, "ingested_at", T(8), T(10, 30))
-    state = apply_scd1(state, window, KEYS, ATTRS)
-    history, rejects = apply_scd2(history, window, KEYS, ATTRS)
-    assert rows(current_rows(state, KEYS, ATTRS), "customer_id", "customer_name", "credit_limit", "updated_at") == [
-        ("101", "Haiphong", 18e6, naive(T(10))), ("103", "Cantho", 25e6, naive(T(10, 30)))]
-    assert rows(history, "customer_id", "customer_name", "credit_limit", "valid_from", "valid_to", "is_current") == sorted([
-        ("101", "Hanoi", 15e6, naive(T(8)), naive(T(9)), False),
-        ("101", "Hanoi", 18e6, naive(T(9)), naive(T(10)), False),
-        ("101", "Haiphong", 18e6, naive(T(10)), None, True),
-        ("102", "Danang", 20e6, naive(T(8)), naive(T(10, 15)), False),
-        ("103", "Cantho", 25e6, naive(T(10, 30)), None, True),
-    ], key=_key)
-    assert rejects.count() == 0
+    state = history = None
+    for start, end in ((T(0), T(13)), (T(13), T(19)), (T(19), T(23))):
+        window = extract_window(events, "ingested_at", start, end)
+        state = apply_scd1(state, window, KEYS, ATTRS)
+        history, rejects = apply_scd2(history, window, KEYS, ATTRS)
+        assert rejects.count() == 0
+    assert rows(current_rows(state, KEYS, ATTRS), "customer_id", "customer_name", "updated_at") == [
+        ("kiosk", "Kiosk", naive(T(13))), ("shop", "Shop II", naive(T(20)))]
+    assert rows(history, "customer_id", "address", "valid_from", "valid_to", "is_current") == [
+        ("kiosk", "pier", naive(T(13)), None, True),
+        ("shop", "north", naive(T(6)), naive(T(12)), False),
+        ("shop", "south", naive(T(12)), naive(T(18)), False),
+        ("shop", "south", naive(T(20)), None, True)]
 
 
 @pytest.mark.parametrize("ops,expected", [
@@ -134,8 +131,8 @@ def test_two_events_at_one_instant_the_greater_sequence_wins(spark):
 def test_window_split_does_not_change_the_current_state(spark):
     events = _window_events(spark)
     whole = current_rows(apply_scd1(None, events, KEYS, ATTRS), KEYS, ATTRS)
-    late_first = apply_scd1(None, events.where("cdc_scn >= 1003"), KEYS, ATTRS)
-    split = current_rows(apply_scd1(late_first, events.where("cdc_scn < 1003"), KEYS, ATTRS), KEYS, ATTRS)
+    late_first = apply_scd1(None, events.where("cdc_scn >= 13"), KEYS, ATTRS)
+    split = current_rows(apply_scd1(late_first, events.where("cdc_scn < 13"), KEYS, ATTRS), KEYS, ATTRS)
     assert sorted(whole.collect()) == sorted(split.collect())
     replay = current_rows(apply_scd1(apply_scd1(None, events, KEYS, ATTRS), events, KEYS, ATTRS), KEYS, ATTRS)
     assert sorted(whole.collect()) == sorted(replay.collect())
@@ -152,26 +149,19 @@ def test_late_event_goes_to_rejects_and_replay_is_skipped(spark):
 
 
 def test_schema_drift_split_and_widening_upsert(spark):
-    # Made-up landed messages, including a deliberately truncated payload.
-    landed = spark.createDataFrame([
-        ("k_offset_01", T(8), '{"customer_id": "101", "customer_name": "An", "city": "Hanoi"}'),
-        ("k_offset_02", T(8), '{"customer_id": "102", "customer_name": "Binh", "city": "Danang"}'),
-        ("k_offset_03", T(9), '{"customer_id": "101", "customer_name": "An", "tax_code": "010998877", "loyalty_points": 250}'),
-        ("k_offset_04", T(9), '{"customer_id": "103", "customer_name": "Chi", "tax_code": "030112233", "loyalty_points": 100}'),
-        ("k_offset_05", T(9), '{"customer_id": "104", "customer_name": '),
-        ("k_offset_06", T(9), '{"customer_id": "105", "loyalty_points": "12"}'),
-    ], "kafka_offset string, ingest_timestamp timestamp, raw_payload string")
-    v1 = {"customer_id": "string", "customer_name": "string", "city": "string"}
-    v2 = {**v1, "tax_code": "string", "loyalty_points": "bigint"}
-    batch1, _ = split_valid(landed.where("kafka_offset <= 'k_offset_02'"), "raw_payload", v1, ["customer_id"])
-    batch2, bad = split_valid(landed.where("kafka_offset > 'k_offset_02'"), "raw_payload", v2, ["customer_id"])
-    assert sorted(r.kafka_offset for r in bad.collect()) == ["k_offset_05", "k_offset_06"]
-    silver = evolve_upsert(None, batch1, ["customer_id"])
-    plain = evolve_upsert(silver, batch2, ["customer_id"])
-    assert rows(plain, "customer_id", "city", "tax_code", "loyalty_points") == [
-        ("101", None, "010998877", 250), ("102", "Danang", None, None), ("103", None, "030112233", 100)]
-    kept = evolve_upsert(silver, batch2, ["customer_id"], keep_existing=True)
-    assert rows(kept.where("customer_id = '101'"), "city") == [("Hanoi",)]
+    # Made-up messages of a parcel locker, some of them broken on purpose.
+    good = ['{"locker": "L1", "doors": 12}', '{"locker": "L2", "doors": 30}', '{"locker": "L1", "heated": true}']
+    bad = ['{"locker": "L3", "doors": "many"}', '{"doors": 4}', '{"locker": "L4"', '{"locker": "L5"} {"locker": "L6"}',
+           '{"locker": "L7"} tail', "[]", "null", ""]
+    landed = spark.createDataFrame(list(enumerate(good + bad)), "n int, body string")
+    narrow = {"locker": "string", "doors": "bigint"}
+    first, _ = split_valid(landed.where("n < 2"), "body", narrow, ["locker"])
+    second, broken = split_valid(landed.where("n >= 2"), "body", {**narrow, "heated": "boolean"}, ["locker"])
+    assert sorted(r.body for r in broken.collect()) == sorted(bad)
+    stored = evolve_upsert(None, first, ["locker"])
+    assert rows(evolve_upsert(stored, second, ["locker"]), "locker", "doors", "heated") == [("L1", None, True), ("L2", 30, None)]
+    kept = evolve_upsert(stored, second, ["locker"], keep_existing=True)
+    assert rows(kept, "locker", "doors", "heated") == [("L1", 12, True), ("L2", 30, None)]
 
 
 def test_widening_refuses_a_type_change(spark):
@@ -182,19 +172,22 @@ def test_widening_refuses_a_type_change(spark):
 
 
 def test_soft_and_hard_deletes(spark):
-    target = spark.createDataFrame([("101", "Hanoi", "a", 15e6, False, None), ("102", "Danang", "b", 20e6, False, None)],
+    """Each key's last event decides; an event without an operation leaves the customer undeleted."""
+    keys = ("untouched", "deleted", "renamed", "restored", "unclear")
+    target = spark.createDataFrame([(k, k, "here", 1.0, False, None) for k in keys],
                                    "customer_id string, customer_name string, address string, credit_limit double, "
                                    "is_deleted boolean, deleted_at timestamp")
-    events = spark.createDataFrame([("102", "Hue", "c", 25e6, T(10), "u", 1), ("101", None, None, None, T(10, 30), "d", 2),
-                                    ("999", "New", "n", 1.0, T(11), "i", 3)], CDC)
+    events = spark.createDataFrame([
+        ("deleted", "x", "there", 2.0, T(2), "U", 1), ("deleted", None, None, None, T(3), "D", 2),
+        ("renamed", "y", "there", 2.0, T(2), "U", 3),
+        ("restored", None, None, None, T(2), "D", 4), ("restored", "z", "there", 2.0, T(4), "I", 5),
+        ("unclear", None, None, None, T(5), None, 6), ("stranger", "s", "there", 2.0, T(2), "I", 7)], CDC)
     soft = soft_delete(target, events, KEYS, ATTRS, ["cdc_timestamp", "cdc_scn"])
     assert rows(soft, "customer_id", "customer_name", "is_deleted", "deleted_at") == [
-        ("101", "Hanoi", True, naive(T(10, 30))), ("102", "Hue", False, None)]
-    assert rows(active_rows(soft), "customer_id") == [("102",)]
-    assert rows(hard_delete(target, events, KEYS), "customer_id") == [("102",)]
-    undelete = spark.createDataFrame([("101", "Back", "a", 1.0, T(12), "U", 4)], CDC)
-    again = soft_delete(soft, undelete, KEYS, ATTRS, ["cdc_timestamp", "cdc_scn"])
-    assert rows(again.where("customer_id = '101'"), "customer_name", "is_deleted", "deleted_at") == [("Back", False, None)]
+        ("deleted", "x", True, naive(T(3))), ("renamed", "y", False, None), ("restored", "z", False, None),
+        ("unclear", "unclear", False, None), ("untouched", "untouched", False, None)]
+    assert active_rows(soft).count() == 4
+    assert rows(hard_delete(target, events, KEYS), "customer_id") == [("renamed",), ("unclear",), ("untouched",)]
 
 
 FEED = ("customer_id string, customer_name string, tier string, city string, credit_limit double, created_at timestamp, "
@@ -202,35 +195,36 @@ FEED = ("customer_id string, customer_name string, tier string, city string, cre
 
 
 def _feed(spark):
-    t0, t1, t2, t3 = T(1), T(2), T(3), T(4)
+    """Versions 0 to 4, an hour apart: two customers join, one is promoted twice, the other leaves and returns."""
+    def change(key, tier, kind, version):
+        return (key, key.title(), tier, "port", 10.0, T(6), kind, version, T(6 + version))
+
     return spark.createDataFrame([
-        ("001", "A", "STANDARD", "Hanoi", 1000.0, t0, "insert", 0, t0),
-        ("002", "B", "GOLD", "Hue", 2500.0, t0, "insert", 0, t0),
-        ("003", "C", "PLATINUM", "Hanoi", 5000.0, t0, "insert", 0, t0),
-        ("004", "D", "SILVER", "Danang", 1500.0, t1, "insert", 1, t1),
-        ("001", "A", "STANDARD", "Hanoi", 1000.0, t0, "update_preimage", 2, t2),
-        ("001", "A", "VIP_GOLD", "Hai Phong", 3500.0, t0, "update_postimage", 2, t2),
-        ("002", "B", "GOLD", "Hue", 2500.0, t0, "delete", 3, t3),
+        change("ada", "basic", "insert", 0), change("ben", "basic", "insert", 0),
+        change("ada", "basic", "update_preimage", 1), change("ada", "plus", "update_postimage", 1),
+        change("ben", "basic", "delete", 2),
+        change("ada", "plus", "update_preimage", 3), change("ada", "top", "update_postimage", 3),
+        change("ben", "plus", "insert", 4),
     ], FEED)
 
 
 def test_change_feed_reads(spark):
     feed = _feed(spark)
-    assert changes.read_changes(feed, 1, 3).count() == 4
-    assert changes.as_of_version(feed, ["customer_id"], 1).count() == 4
-    assert rows(changes.as_of_version(feed, ["customer_id"]), "customer_id", "tier") == [
-        ("001", "VIP_GOLD"), ("003", "PLATINUM"), ("004", "SILVER")]
-    assert changes.as_of_time(feed, ["customer_id"], T(0)).count() == 0
-    assert changes.as_of_time(feed, ["customer_id"], T(2, 30)).count() == 4
+    assert changes.read_changes(feed, 2, 3).count() == 3
+    tiers = {0: [("ada", "basic"), ("ben", "basic")], 1: [("ada", "plus"), ("ben", "basic")], 2: [("ada", "plus")],
+             3: [("ada", "top")], 4: [("ada", "top"), ("ben", "plus")]}
+    for version, expected in tiers.items():
+        assert rows(changes.as_of_version(feed, ["customer_id"], version), "customer_id", "tier") == expected
+        assert rows(changes.as_of_time(feed, ["customer_id"], T(6 + version, 59)), "customer_id", "tier") == expected
+    assert changes.as_of_time(feed, ["customer_id"], T(5)).count() == 0
     hist = changes.changes_to_scd2(feed, ["customer_id"], ["tier"])
-    assert rows(hist, "customer_id", "valid_from", "valid_to") == [
-        ("001", naive(T(1)), naive(T(3))), ("001", naive(T(3)), None), ("002", naive(T(1)), naive(T(4))),
-        ("003", naive(T(1)), None), ("004", naive(T(2)), None)]
+    assert rows(hist, "customer_id", "tier", "valid_from", "valid_to") == [
+        ("ada", "basic", naive(T(6)), naive(T(7))), ("ada", "plus", naive(T(7)), naive(T(9))), ("ada", "top", naive(T(9)), None),
+        ("ben", "basic", naive(T(6)), naive(T(8))), ("ben", "plus", naive(T(10)), None)]
     audit = changes.update_audit(feed, ["customer_id"], ["tier"])
-    assert rows(audit, "customer_id", "tier_before", "tier_after") == [("001", "STANDARD", "VIP_GOLD")]
-    summary = changes.change_history(feed)
-    assert rows(summary, "_commit_version", "rows_inserted", "rows_updated", "rows_deleted") == [
-        (0, 3, 0, 0), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)]
+    assert rows(audit, "customer_id", "tier_before", "tier_after") == [("ada", "basic", "plus"), ("ada", "plus", "top")]
+    assert rows(changes.change_history(feed), "_commit_version", "rows_inserted", "rows_updated", "rows_deleted") == [
+        (0, 2, 0, 0), (1, 0, 1, 0), (2, 0, 0, 1), (3, 0, 1, 0), (4, 1, 0, 0)]
 
 
 def test_retention_keeps_every_later_as_of_read(spark):
@@ -286,19 +280,15 @@ def test_snapshot_runs_equal_the_backfill(spark):
 
 
 def test_one_pass_audit_counts(spark):
-    df = spark.range(500000).select(
-        F.when(F.col("id") % 10 == 0, F.lit("bad")).otherwise(F.lit("a@b")).alias("email"),
-        F.when(F.col("id") % 20 == 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("fee"),
-        F.when(F.col("id") % 12 == 0, F.lit(" ")).otherwise(F.lit("P1")).alias("pos"),
-    )
-    rules = {"bad_email": ~F.col("email").contains("@"), "bad_fee": F.col("fee") < 0, "bad_pos": F.trim("pos") == ""}
+    """Every combination of three broken fields once, and one row whose weight cannot be judged, which counts as broken."""
+    parcels = [(w, c, d) for w in (3.5, -1.0) for c in ("C1", "") for d in ("HN", None)] + [(None, "C2", "HN")]
+    df = spark.createDataFrame(parcels, "weight double, customer string, dest string")
+    rules = {"bad_weight": F.col("weight") < 0, "no_customer": F.col("customer") == "", "no_dest": F.col("dest").isNull()}
     r = audit_rules(df, rules).first()
-    assert (r.total_rows, r.bad_email, r.bad_fee, r.bad_pos) == (500000, 50000, 25000, 41667)
+    assert (r.total_rows, r.bad_weight, r.no_customer, r.no_dest, r.clean_rows) == (9, 5, 4, 4, 1)
     clean, obs = filter_valid(df, rules)
-    n = clean.count()
-    assert n == r.clean_rows
-    clean.count()
-    assert obs.get["clean_rows"] == n and obs.get["bad_email"] == 50000
+    assert clean.count() == 1
+    assert obs.get["clean_rows"] == 1 and obs.get["no_dest"] == 4
 
 
 def test_replay_check_reports_lost_and_added_rows(spark):
@@ -360,3 +350,43 @@ def test_control_table_advances_after_writes(spark, tmp_path):
 def test_upsert_creates_the_target_when_absent(spark):
     src = spark.createDataFrame([("a", 1)], "k string, v int")
     assert rows(upsert(None, src, ["k"]), "k", "v") == [("a", 1)]
+
+
+def test_repeating_a_load_changes_nothing(spark, tmp_path):
+    from tidemark.plans.customers import CustomerSync
+
+    events = _window_events(spark).withColumn("ingested_at", F.col("cdc_timestamp"))
+    for _ in range(2):  # the second object starts from what is stored
+        sync = CustomerSync(spark, str(tmp_path / "sync"))
+        for _ in range(2):
+            sync.run(events, T(19))
+        assert (sync.state().count(), sync.history().count()) == (2, 3)
+
+
+def test_partitioned_writes_leave_no_stale_rows(spark, tmp_path):
+    from tidemark.operators.incremental import upsert_partitions
+    from tidemark.sources.io import write_partitioned
+
+    table, schema = str(tmp_path / "t"), "k string, v int, day string"
+    write_partitioned(spark.createDataFrame([("gone", 0, "d0")], schema), table, ["day"])
+    write_partitioned(spark.createDataFrame([("a", 1, "d1"), ("b", 1, "d2")], schema), table, ["day"])
+    assert rows(spark.read.schema(schema).parquet(table), "k") == [("a",), ("b",)]
+    upsert_partitions(spark, table, schema, spark.createDataFrame([("a", 2, "d2")], schema), "k", "day", str(tmp_path / "s"))
+    assert rows(spark.read.schema(schema).parquet(table), "k", "v", "day") == [("a", 2, "d2"), ("b", 1, "d2")]
+
+
+def test_landing_does_not_depend_on_the_runs(spark, tmp_path):
+    from tidemark.plans.messages import land_messages
+
+    # Made-up messages; the last three are later or equal deliveries of landed ones.
+    sent = spark.createDataFrame([("a", "1", T(1), "{"), ("b", "1", T(1), ""), ("a", "2", T(2), None), ("a", "1", T(3), "{}"),
+                                  ("b", "1", T(1), "x"), ("a", "2", T(4), "null")],
+                                 "topic string, kafka_offset string, ingest_timestamp timestamp, raw_payload string")
+    whole, split = str(tmp_path / "whole"), str(tmp_path / "split")
+    land_messages(sent, whole)
+    for hour in (1, 2, 2, 3, 4):
+        land_messages(sent.where(F.hour("ingest_timestamp") == hour), split)
+    columns = ["topic", "kafka_offset", "ingest_timestamp", "raw_payload"]
+    expected = [("a", "1", naive(T(1)), "{"), ("a", "2", naive(T(2)), None), ("b", "1", naive(T(1)), "")]
+    for path in (whole, split):
+        assert rows(spark.read.parquet(path), *columns) == expected

@@ -186,7 +186,7 @@ def soft_delete(
 
     code = norm_op(op)
     order_cols = [col_of(o) for o in order]
-    last_any = F.max(F.struct(*order_cols, (code == delete_code.upper()).alias("_is_del"), F.col(ts).alias("_ts")))
+    last_any = F.max(F.struct(*order_cols, F.coalesce(code == delete_code.upper(), F.lit(False)).alias("_is_del"), F.col(ts).alias("_ts")))
     last_upd = F.max(
         F.when(code.isin(*[c.upper() for c in upsert_codes]), F.struct(*order_cols, *[F.col(a) for a in attrs]))
     )

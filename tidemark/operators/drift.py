@@ -25,8 +25,14 @@ ACCEPTED_KINDS = {
 
 
 def payload(col: str | Column) -> Column:
-    """The payload as a VARIANT; NULL when it is not one well-formed JSON document."""
-    return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
+    """The payload as a VARIANT; NULL when it is not one well-formed JSON document.
+
+    The parser stops at the end of the first document. Wrapped in an object with
+    a field behind it, a payload with anything after its document fails to parse.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit(',"end":1}')))
+    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.d", "variant"))
 
 
 def parse_once(df: DataFrame, col: str, name: str = "_v") -> DataFrame:

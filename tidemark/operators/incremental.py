@@ -135,6 +135,7 @@ def upsert_partitions(
     rewritten = kept.unionByName(changes.select(*target.columns))
     rewritten.write.mode("overwrite").parquet(staging_path)
     staged = spark.read.schema(schema).parquet(staging_path).select(*target.columns)
+    emptied = replaced.join(staged, part_col, "left_anti").select(F.col(part_col).cast("string")).distinct().collect()
     (
         staged.hint("rebalance", part_col)
         .write.mode("overwrite")
@@ -142,3 +143,7 @@ def upsert_partitions(
         .partitionBy(part_col)
         .parquet(table_path)
     )
+    # Dynamic overwrite leaves partitions alone that get no rows: those whose last row moved away are emptied here.
+    for row in emptied:
+        folder = f"{table_path}/{part_col}={row[0]}"
+        staged.drop(part_col).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)

@@ -38,10 +38,11 @@ def file_sizes(df: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
 def table_profile(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Format, partition columns, number of files and total bytes of a stored table.
 
-    Partition columns are read from ``name=value`` folders of the file paths.
+    Partition columns are read from the ``name=value`` folders below the table.
     """
     files = file_sizes(spark.read.format(fmt).load(path))
-    names = F.regexp_extract_all(F.col("file_path"), F.lit(r"/([^/=]+)=[^/]*"), 1)
+    below = F.substring_index("file_path", f"/{path.rstrip('/').rpartition('/')[2]}/", -1)
+    names = F.regexp_extract_all(F.concat(F.lit("/"), below), F.lit(r"/([^/=]+)=[^/]*(?=/)"), 1)
     return files.agg(
         F.count(F.lit(1)).alias("num_files"),
         F.sum("file_size").cast("bigint").alias("total_bytes"),

@@ -84,6 +84,8 @@ class CustomerSync:
 
     def run(self, events: DataFrame, cutoff: datetime, run_time: datetime | None = None) -> None:
         start = self.control.last_success("customer_current")
+        if cutoff <= start:  # loaded already; its folder is the one that would be read
+            return
         window = extract_window(events, "ingested_at", start, cutoff)
         tables = ["customer_current"]
         write_overwrite(apply_scd1(self.state(), window, KEYS, ATTRS), _version(f"{self.ws}/customer_current", cutoff))

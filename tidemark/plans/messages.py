@@ -153,7 +153,7 @@ def cdc_messages_soft_delete(spark: SparkSession, raw_dir: str, cutoff: datetime
                        upsert_codes=("i", "u"))
 
 
-OFFSET_CONTROL_SCHEMA = "topic string, last_offset decimal(38,0), updated_at timestamp"
+OFFSET_CONTROL_SCHEMA = "topic string, last_offset decimal(38,0), run bigint, updated_at timestamp"
 
 
 class ProfileLoad:
@@ -172,7 +172,6 @@ class ProfileLoad:
         self.spark, self.ws = spark, workspace
         self.fields = dict(fields or PROFILE_FIELDS)
         self.keep_existing = keep_existing
-        self.runs = 0
 
     def _control(self) -> DataFrame | None:
         from tidemark.sources.io import path_exists
@@ -184,10 +183,15 @@ class ProfileLoad:
         control = self._control()
         return None if control is None else control.agg(F.max("last_offset")).first()[0]
 
+    def last_run(self) -> int:
+        """Number of the last finished run, whose tables are the current ones; 0 before the first."""
+        control = self._control()
+        return 0 if control is None else control.agg(F.max("run")).first()[0] or 0
+
     def _latest(self, name: str) -> DataFrame | None:
         from tidemark.sources.io import path_exists
 
-        path = f"{self.ws}/{name}/run={self.runs}"
+        path = f"{self.ws}/{name}/run={self.last_run()}"
         return self.spark.read.option("mergeSchema", True).parquet(path) if path_exists(self.spark, path) else None
 
     def run(self, landed: DataFrame, fields: dict[str, str] | None = None) -> None:
@@ -197,7 +201,7 @@ class ProfileLoad:
 
         if fields:
             self.fields = dict(fields)
-        last = self.last_offset()
+        last, number = self.last_offset(), self.last_run() + 1
         batch = landed if last is None else landed.where(offset_number("kafka_offset") > F.lit(last))
         valid, invalid = split_valid(batch, "raw_payload", self.fields, required=["customer_id"],
                                      keep=["kafka_offset", "ingest_timestamp"])
@@ -209,14 +213,12 @@ class ProfileLoad:
         old_bad = self._latest("quarantine")
         quarantine = bad if old_bad is None else insert_if_absent(old_bad, bad, ["kafka_offset"])
         high = batch.agg(F.max(offset_number("kafka_offset"))).first()[0]
-        write_overwrite(silver, f"{self.ws}/silver/run={self.runs + 1}")
-        write_overwrite(quarantine, f"{self.ws}/quarantine/run={self.runs + 1}")
-        self.runs += 1
-        if high is not None:
-            stamp = self.spark.range(1).select(
-                F.lit(PROFILE_TOPIC).alias("topic"), F.lit(high).cast("decimal(38,0)").alias("last_offset"),
-                F.current_timestamp().alias("updated_at"))
-            write_append(stamp, f"{self.ws}/_offsets")
+        write_overwrite(silver, f"{self.ws}/silver/run={number}")
+        write_overwrite(quarantine, f"{self.ws}/quarantine/run={number}")
+        stamp = self.spark.range(1).select(
+            F.lit(PROFILE_TOPIC).alias("topic"), F.lit(high).cast("decimal(38,0)").alias("last_offset"),
+            F.lit(number).cast("bigint").alias("run"), F.current_timestamp().alias("updated_at"))
+        write_append(stamp, f"{self.ws}/_offsets")
 
     def silver(self) -> DataFrame:
         return self._latest("silver")
@@ -236,3 +238,33 @@ def cdc_messages_hard_delete(spark: SparkSession, raw_dir: str, cutoff: datetime
     target = last.where(F.coalesce(F.col("op"), F.lit("")) != "d").select("customer_id", *CDC_ATTRS)
     batch = events.where(F.col("cdc_timestamp") >= F.lit(cutoff))
     return hard_delete(target, batch, ["customer_id"], op="op", delete_code="d")
+
+
+def land_messages(batch: DataFrame, landing: str) -> None:
+    """Append the messages of ``batch`` that the landing table lacks, unparsed and unchanged.
+
+    Messages are told apart by topic and offset. Of several deliveries the
+    earliest lands, on ties the one with the lowest payload; a later one never
+    changes a landed row, so a run can be repeated or cut short.
+    """
+    from tidemark.sources.io import path_exists, write_append
+
+    key = ["topic", "kafka_offset"]
+    first = batch.groupBy(*key).agg(F.min(F.struct("ingest_timestamp", "raw_payload")).alias("m")).select(*key, "m.*")
+    if path_exists(batch.sparkSession, f"{landing}/_SUCCESS"):
+        landed = batch.sparkSession.read.schema(first.schema).parquet(landing).select(*key)
+        first = first.join(landed, key, "left_anti")
+    write_append(first, landing)
+
+
+def land_raw_messages(spark: SparkSession, raw_dir: str, cutoff: datetime = utc(2026, 3, 1)) -> DataFrame:
+    """The landing table of all topics after two runs, the first up to ``cutoff``."""
+    from tidemark.session import new_workspace
+    from tidemark.sources.tables import read_table
+
+    landing = new_workspace(spark, "land_raw_messages")
+    sent = read_table(spark, raw_dir, "raw_messages").select("topic", "kafka_offset", "ingest_timestamp", "raw_payload")
+    early = F.col("ingest_timestamp") < F.lit(cutoff)
+    for part in (sent.where(early), sent.where(~F.coalesce(early, F.lit(False)))):
+        land_messages(part, landing)
+    return spark.read.schema(sent.schema).parquet(landing)

@@ -92,9 +92,14 @@ class OrderStar:
         return stored_dim, read_stored(self.spark, fact_dest, FACT_SCHEMA)
 
     def run(self, customers: DataFrame, orders: DataFrame, cutoff: datetime, loaded_at: datetime | None = None) -> None:
-        """Load the window after the last watermark up to ``cutoff``, then advance both watermarks."""
+        """Load the window after the last watermark up to ``cutoff``, then advance both watermarks.
+
+        A window that is loaded already is left as it is.
+        """
         loaded_at = loaded_at or datetime.now(tz=cutoff.tzinfo)
         start = self.control.last_success("fact_orders")
+        if cutoff <= start:
+            return
         self.apply(
             customers, orders, start, cutoff,
             self.table("dim_customer", DIM_SCHEMA), self.table("fact_orders", FACT_SCHEMA),

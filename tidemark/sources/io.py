@@ -43,7 +43,7 @@ def write_overwrite(df: DataFrame, dest: str) -> None:
 
 
 def write_partitioned(df: DataFrame, dest: str, cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Overwrite, partitioned by ``cols``.
+    """Write partitioned by ``cols``. Overwriting replaces the whole table, partitions without new rows included.
 
     Rows are clustered by the partition columns with a ``rebalance`` hint:
     adaptive execution then merges small partition values into one task and
@@ -54,6 +54,7 @@ def write_partitioned(df: DataFrame, dest: str, cols: Sequence[str], mode: str =
         df.hint("rebalance", *cols)
         .write.mode(mode)
         .partitionBy(*cols)
+        .option("partitionOverwriteMode", "static")
         .option("compression", "zstd")
         .parquet(dest)
     )

@@ -13,13 +13,16 @@ from tidemark.sources.tables import RAW_SCHEMAS
 def stream_table(spark: SparkSession, raw_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of one raw table as they land in ``raw_dir``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` belong to the table;
-    ``max_files`` bounds the files per micro-batch.
+    The table is ``<name>.parquet``, a file or a folder of part files, or lands
+    as files ``<name>-<part>.parquet``. A table that does not exist raises an
+    error. ``max_files`` bounds the files per micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{raw_dir}/{name}{{.parquet,-*.parquet}}"
+    spark.read.schema(RAW_SCHEMAS[name]).parquet(path)  # raises if nothing is there
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(raw_dir)
+    return reader.parquet(path)
 
 
 class BatchDeltas:
