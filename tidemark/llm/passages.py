@@ -158,6 +158,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, doc = (batch.column(x)[i:j].to_numpy()[owner] for x in ("row", "doc"))
             padded = np.concatenate([np.zeros(SIDE, np.uint8), text, np.zeros(MATCH, np.uint8)])
             symbols = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, MATCH + SIDE)[start + at])
+            column = np.arange(MATCH + SIDE)
+            first = (SIDE - at)[:, None]
+            symbols *= (column >= first) & (column < first + n[:, None] + MATCH - 1)  # zeros beyond the piece take no room
             whole = n.astype(np.uint64) << np.uint64(8) | at.astype(np.uint64)
             for word in symbols.view(np.uint64).T:
                 whole = _mix(whole ^ word)
@@ -165,9 +168,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, settled = _alike(whole, doc)
             sent = np.flatnonzero(~settled)
             offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, MATCH + SIDE))]).astype(np.int32)
-            column = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols[sent]))])
+            sent_symbols = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols[sent]))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_spread(key, row, inside, settled)), pa.array(row), pa.array(doc), pa.array(inside << 16 | n << 8 | at), column],
+                [pa.array(_spread(key, row, inside, settled)), pa.array(row), pa.array(doc), pa.array(inside << 16 | n << 8 | at), sent_symbols],
                 ["anchor", "row", "doc", "piece", "symbols"])
 
 
