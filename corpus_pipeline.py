@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontamination, mixing, passages, simhash, toxicity
 from tidemark.llm.queries import table
+from tidemark.llm.text import freeing_shuffles
 from tidemark.session import new_workspace
 
 
@@ -52,6 +53,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs, workspace = table(spark, folder, "documents"), new_workspace(spark, "corpus")
     for name, stage in STAGES:
         path = f"{workspace}/{name}"
-        stage(spark, docs, folder).write.parquet(path)
+        with freeing_shuffles(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
@@ -14,6 +17,8 @@ WORD_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A run of characters other than ASCII white space.
 TOKEN = r"[^\x20\x09-\x0D]+"
+#: Spark's setting that deletes a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -37,7 +42,22 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.concat_ws(":", F.coalesce(F.col(doc_id).cast("string"), F.lit("null")), F.hex(F.xxhash64(F.col(text))))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query within as soon as it is done.
+
+    Without this they stay until the driver's garbage collector finds them unused.
+    """
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there from now on."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    with freeing_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()  # a new query, as the setting is read when one is made
