@@ -13,7 +13,10 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     gates, u = rng.normal(size=(4, 3, 6)), rng.normal(size=(2, 6))
     weight = rng.normal(size=(4, 3, 2)).astype(np.float32)
-    loss = lambda g, u: float((gru.scan(g.astype(np.float32), u.astype(np.float32))[0] * weight).sum())
+
+    def loss(g, u):
+        return float((gru.scan(g.astype(np.float32), u.astype(np.float32))[0] * weight).sum())
+
     d_gates, d_u = gru.scan_back(weight, gru.scan(gates.astype(np.float32), u.astype(np.float32))[1], u.astype(np.float32))
     for array, found in ((gates, d_gates), (u, d_u)):
         for i in list(np.ndindex(array.shape))[::5]:

@@ -23,7 +23,10 @@ def word_list(text):
 def rows():
     rng = random.Random(4)
     vocabulary = [f"w{i}é" if i % 7 == 0 else f"W{i}" for i in range(300)]
-    say = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+
+    def say(n):
+        return " ".join(rng.choice(vocabulary) for _ in range(n))
+
     shared = say(40)
     texts = [say(rng.randint(1, 60)) for _ in range(20)]
     texts += [f"{say(9)} {shared} {say(5)}" for _ in range(8)] + [shared] * 3 + [shared + " more"]

@@ -53,7 +53,10 @@ class LanguageModel:
 
     def __init__(self, languages: Sequence[str], seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
-        make = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
+
+        def make(*shape: int, scale: float) -> np.ndarray:
+            return rng.normal(0, scale, shape).astype(np.float32)
+
         self.languages = list(languages)
         self.known: dict[bytes, int] = {}
         self.sums = np.zeros((0, len(self.languages) + 1), np.float32)

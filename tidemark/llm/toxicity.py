@@ -57,7 +57,10 @@ class ToxicityModel:
     def __init__(self, vocabulary: dict[bytes, int], seed: int = 5) -> None:
         rng = np.random.default_rng(seed)
         size, wide = STATE, WORD_SIZE + GRAM_SIZE
-        make = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
+
+        def make(*shape: int, scale: float) -> np.ndarray:
+            return rng.normal(0, scale, shape).astype(np.float32)
+
         self.vocabulary = vocabulary
         self.p = {
             "words": make(len(vocabulary) + 1, WORD_SIZE, scale=0.1), "grams": make(GRAM_BUCKETS, GRAM_SIZE, scale=0.3),
