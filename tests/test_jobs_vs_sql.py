@@ -8,7 +8,7 @@ from tests.oracle import assert_same_bag
 
 JOBS = {
     "customers": ["scd1_current_state", "scd2_history", "apply_cdc_strict", "cdc_sync_batches", "soft_delete_sync",
-                  "hard_delete_sync", "active_customers_view", "scd2_late_rejects", "customer_change_activity"],
+                  "hard_delete_sync", "active_customers_view", "scd2_late_rejects", "scd2_windowed_history", "customer_change_activity"],
     "orders": ["latest_order_status", "general_merge_orders", "upsert_latest_orders", "insert_new_orders_only",
                "cancel_stale_pending_orders", "purge_cancelled_orders", "convert_order_currency",
                "currency_name_lookup", "flag_blocked_customers", "audit_order_rules", "filter_valid_orders",
@@ -18,7 +18,7 @@ JOBS = {
     "extracts": ["snapshot_diff_feed", "customer_snapshot_scd2"],
     "medallion": ["bronze_to_silver", "medallion_refresh", "gold_data_tests", "not_null_check", "unique_key_check",
                   "orphan_key_check", "revenue_weight_check", "fee_above_revenue_check", "fact_revenue_lookback",
-                  "fact_delivery_lookback"],
+                  "fact_delivery_lookback", "gold_cash_flow_report"],
     "messages": ["parse_profile_messages", "quarantine_bad_messages", "profile_drift_ingest",
                  "profile_serving_defaults", "parse_cdc_messages", "cdc_messages_soft_delete", "cdc_messages_hard_delete"],
 }

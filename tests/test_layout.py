@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import salted_join
-from tidemark.operators.layout import cluster_zorder, compact, file_ranges, partition_profile, table_profile
+from tidemark.operators.layout import cluster_zorder, compact, compaction_report, file_ranges, partition_profile, table_profile
 from tidemark.plans import layout, layout_sql
 from tests.oracle import assert_same_bag
 
@@ -46,6 +46,25 @@ def test_compaction_splits_a_partition_by_target_size(spark, tmp_path):
     assert 3 <= len(_files(dest)) <= 4
 
 
+def test_compaction_meets_its_target_with_many_files(spark, tmp_path):
+    src, dest = str(tmp_path / "small"), str(tmp_path / "compact")
+    _shipments(spark, 60000).repartition(4).write.partitionBy("month").parquet(src)
+    total = sum(os.path.getsize(p) for p in _files(src))
+    target = total // 60
+    compact(spark, src, dest, SCHEMA, ["month"], target)
+    sizes = [os.path.getsize(p) for p in _files(dest)]
+    assert 54 <= len(sizes) <= 66 and max(sizes) <= 2 * target
+    report = compaction_report(*(spark.read.schema(SCHEMA).parquet(p) for p in (src, dest)), "month").collect()
+    assert [(r.row_count, r.files_before) for r in report] == [(20000, 4)] * 3
+    assert sum(r.files_after for r in report) == len(sizes) and sum(r.bytes_after for r in report) == sum(sizes)
+
+
+def test_calendar_covers_the_bookings(spark, raw_small):
+    days = layout.dim_date_calendar(spark, raw_small)
+    first, last, n, holidays = days.agg(F.min("date_id"), F.max("date_id"), F.count("*"), F.count_if("is_holiday")).first()
+    assert n == (last - first).days + 1 and holidays == sum(first <= h <= last for h in layout.HOLIDAYS)
+
+
 def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     src = str(tmp_path / "t")
     _shipments(spark, 10).write.parquet(src)

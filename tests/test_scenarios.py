@@ -352,6 +352,25 @@ def test_upsert_creates_the_target_when_absent(spark):
     assert rows(upsert(None, src, ["k"]), "k", "v") == [("a", 1)]
 
 
+def test_upsert_refuses_several_source_rows_for_a_key(spark):
+    target = spark.createDataFrame([("a", 1), (None, 1)], "k string, v int")
+    source = spark.createDataFrame([("a", 2), (None, 2), (None, 3)], "k string, v int")
+    assert rows(upsert(target, source, ["k"]), "k", "v") == [("a", 2), (None, 1), (None, 2), (None, 3)]
+    with pytest.raises(Exception, match="several source rows"):
+        upsert(target, source.union(source.where("k = 'a'")), ["k"]).collect()
+
+
+def test_a_delete_closes_a_version_that_arrives_later(spark, tmp_path):
+    from tidemark.plans.customers import CustomerSync
+
+    events = spark.createDataFrame([("k", None, None, None, T(9), "D", 2, T(9)), ("k", "A", None, None, T(7), "I", 1, T(12))],
+                                   CDC + ", ingested_at timestamp")
+    sync = CustomerSync(spark, str(tmp_path / "sync"))
+    for cutoff in (T(10), T(13)):
+        sync.run(events, cutoff)
+    assert rows(sync.history(), "customer_name", "valid_from", "valid_to") == [("A", naive(T(7)), naive(T(9)))]
+
+
 def test_repeating_a_load_changes_nothing(spark, tmp_path):
     from tidemark.plans.customers import CustomerSync
 

@@ -1,12 +1,10 @@
-"""UDF forms agree with native expressions; expansion and draws are repeatable."""
-
-from datetime import date
+"""UDF forms agree with native expressions; expansion and numbering are repeatable."""
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.udfs import blocklist_udf, convert_currency_udf, label_udf
-from tidemark.operators.enrich import CURRENCY_NAMES, VND_RATES, convert_currency, flag_blocklist, lookup_label
-from tidemark.operators.expand import assign_ids, assign_uniform, assign_weighted, daily_volume, expand_counts
+from tidemark.functions.udfs import convert_currency_udf, label_udf
+from tidemark.operators.enrich import CURRENCY_NAMES, VND_RATES, convert_currency, lookup_label
+from tidemark.operators.expand import assign_ids, expand_counts
 from tidemark.plans.orders import _orders
 from tidemark.sources.tables import read_table
 from tidemark.streaming.common import drain_to_memory, stream_table
@@ -26,21 +24,6 @@ def test_label_udf_equals_native(spark, raw_odd):
     assert native.exceptAll(udf).count() == 0
 
 
-def test_blocklist_udf_equals_join_and_refuses_large_lists(spark, raw_odd):
-    orders = _orders(spark, raw_odd).select("order_id", "ingested_at", "customer_id")
-    blocked = read_table(spark, raw_odd, "customer_accounts").where(F.col("customer_id").endswith("7"))
-    native = flag_blocklist(orders, "customer_id", blocked)
-    member, bc = blocklist_udf(spark, blocked, "customer_id")
-    udf = orders.withColumn("is_blocked", member(F.col("customer_id")))
-    assert native.exceptAll(udf).count() == 0
-    bc.unpersist()
-    try:
-        blocklist_udf(spark, blocked, "customer_id", max_ids=1)
-    except ValueError:
-        return
-    raise AssertionError("expected the size check to refuse the list")
-
-
 def test_expand_counts_and_ids(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None), ("d", -2)], "k string, n int")
     out = expand_counts(df, "n")
@@ -49,25 +32,6 @@ def test_expand_counts_and_ids(spark):
     assert sorted(r.id for r in ids.collect()) == ["SHP_0000000000000001", "SHP_0000000000000002", "SHP_0000000000000003"]
 
 
-def test_draws_are_repeatable_and_follow_weights(spark):
-    df = spark.range(20000).withColumnRenamed("id", "k")
-    a = assign_weighted(df, ["k"], {"EMS": 0.5, "STD": 0.4, "EXP": 0.1}, 7, "service")
-    b = assign_weighted(df.repartition(7), ["k"], {"EMS": 0.5, "STD": 0.4, "EXP": 0.1}, 7, "service")
-    assert a.exceptAll(b).count() == 0
-    shares = {r.service: r["count"] / 20000 for r in a.groupBy("service").count().collect()}
-    assert abs(shares["EMS"] - 0.5) < 0.02 and abs(shares["EXP"] - 0.1) < 0.02
-    w = assign_uniform(df, ["k"], 3, 0.5, 20.5, "weight", 1)
-    lo, hi = w.agg(F.min("weight"), F.max("weight")).first()
-    assert 0.5 <= lo and hi <= 20.5
-
-
-def test_daily_volume_ranges(spark):
-    vol = daily_volume(spark, date(2024, 1, 1), 990, (12000, 13999), (4000, 5999))
-    assert vol.count() == 990 and vol.where("is_weekend").count() == 282
-    assert vol.where("is_weekend AND (volume < 4000 OR volume > 5999)").count() == 0
-    assert vol.where("NOT is_weekend AND (volume < 12000 OR volume > 13999)").count() == 0
-
-
 def test_drain_to_memory(spark, raw_small, tmp_path):
     drain_to_memory(stream_table(spark, raw_small, "tier_feed"), "tier_feed_drained", str(tmp_path / "ck"))
     assert spark.table("tier_feed_drained").count() == read_table(spark, raw_small, "tier_feed").count()

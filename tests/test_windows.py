@@ -18,20 +18,11 @@ def _skewed(spark, n=60000):
 def test_next_in_key_equals_lead(spark):
     df = _skewed(spark)
     want = df.withColumn("nxt", F.lead("ts").over(Window.partitionBy("k").orderBy("ts", "seq")))
-    for factor in (None, 4.0, 1000.0):
-        got = next_in_key(df, ["k"], ["ts", "seq"], "ts", "nxt", partitions=8, hot_factor=factor)
+    for partitions in (1, 8, 300):
+        got = next_in_key(df, ["k"], ["ts", "seq"], "ts", "nxt", partitions=partitions)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_next_in_key_slices_only_when_a_key_is_hot(spark):
-    from tidemark.operators.windows import largest_key_share
-
-    assert abs(largest_key_share(_skewed(spark), ["k"]) - 1 / 3) < 0.01
-    flat = spark.range(1000).select((F.col("id") % 100).alias("k"), F.col("id").alias("ts"))
-    plan = next_in_key(flat, ["k"], ["ts"], "ts", "nxt", partitions=8)._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression" not in plan
-
-
 def test_next_in_key_splits_a_hot_key_over_slices(spark):
     df = _skewed(spark)
     sliced = df.repartitionByRange(8, "k", "ts", "seq").withColumn("_slice", F.spark_partition_id())

@@ -1,6 +1,6 @@
 """Python UDF forms of the lookups, for comparison with the native expressions.
 
-The native forms (``convert_currency``, ``flag_blocklist``, ``lookup_label``
+The native forms (``convert_currency``, ``lookup_label``
 in :mod:`tidemark.operators.enrich`) stay inside code generation and should
 be preferred. These are vectorised pandas UDFs over a broadcast variable, so
 the lookup data is shipped once per executor rather than once per task, and
@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-DEFAULT_MAX_BROADCAST_IDS = 5_000_000
-
 
 def broadcast_lookup(spark: SparkSession, mapping: Mapping, default=None, return_type: str = "double"):
     """A pandas UDF mapping codes through a broadcast dictionary; NULL codes give NULL.
@@ -45,23 +43,3 @@ def label_udf(spark: SparkSession, col: str | Column, mapping: Mapping[str, str]
     """Code to name through a broadcast dictionary; misses and NULL give ``default``."""
     lookup, _ = broadcast_lookup(spark, mapping, default, "string")
     return F.coalesce(lookup(F.col(col) if isinstance(col, str) else col), F.lit(default))
-
-
-def blocklist_udf(spark: SparkSession, ids: DataFrame, id_col: str,
-                  max_ids: int = DEFAULT_MAX_BROADCAST_IDS):
-    """A pandas UDF testing membership in a block list shipped as a broadcast set.
-
-    The list is counted first and refused above ``max_ids``; use the native
-    ``flag_blocklist`` join beyond that. Returns (udf, broadcast).
-    """
-    distinct = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    if distinct.limit(max_ids + 1).count() > max_ids:
-        raise ValueError(f"block list has more than {max_ids} ids; use the join form")
-    bc = spark.sparkContext.broadcast(frozenset(r[0] for r in distinct.collect()))
-
-    @pandas_udf("boolean")
-    def is_blocked(values: pd.Series) -> pd.Series:
-        members = bc.value
-        return values.map(lambda v: v is not None and v in members).astype(bool)
-
-    return is_blocked, bc

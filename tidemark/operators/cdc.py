@@ -144,6 +144,12 @@ def apply_scd2(
     return closed.unionByName(new_versions.select(*history.columns)), rejects
 
 
+def open_deletes(history: DataFrame, events: DataFrame, keys: Sequence[str], ts: str = "cdc_timestamp", op: str = "cdc_op") -> DataFrame:
+    """Deletes after their key's newest stored boundary. They left no trace in ``history``, but close older versions that arrive later."""
+    tagged = classify_late(history, events.where(norm_op(op) == "D"), keys, ts)
+    return tagged.where(~F.col("_replay") & ~F.col("_late")).select(*events.columns)
+
+
 def apply_cdc_strict(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], attrs: Sequence[str],
     ts: str = "cdc_timestamp", op: str = "cdc_op",

@@ -1,40 +1,12 @@
-"""Table operators for expanding and annotating rows with repeatable draws.
-
-Draws come from a seeded hash of the row key rather than ``rand()``, so the
-same input gives the same output on every run, every partitioning and every
-retried task.
-"""
+"""Table operators that expand rows by a count and number them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import date_lit
-
-
-def unit_draw(key: Sequence[str | Column], seed: int) -> Column:
-    """A repeatable draw in [0, 1) from a seeded 64-bit hash of the key columns."""
-    cols = [F.col(k) if isinstance(k, str) else k for k in key]
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
-
-
-def daily_volume(spark: SparkSession, start: date, days: int, weekday: tuple[int, int], weekend: tuple[int, int],
-                 seed: int = 42) -> DataFrame:
-    """One row per day from ``start`` with ``is_weekend`` (Saturday, Sunday) and a count drawn
-    uniformly from the weekday or weekend range (inclusive)."""
-    cal = spark.range(days).select(F.date_add(date_lit(start), F.col("id").cast("int")).alias("day"))
-    dow = F.dayofweek("day")
-    weekend_flag = dow.isin(1, 7)
-    lo = F.when(weekend_flag, F.lit(weekend[0])).otherwise(F.lit(weekday[0]))
-    hi = F.when(weekend_flag, F.lit(weekend[1])).otherwise(F.lit(weekday[1]))
-    n = lo + F.floor(unit_draw(["day"], seed) * (hi - lo + 1)).cast("int")
-    return cal.select("day", weekend_flag.alias("is_weekend"), n.cast("int").alias("volume"))
-
 
 def expand_counts(df: DataFrame, count_col: str, pos: str = "pos") -> DataFrame:
     """Turn a row with count n into n rows numbered 0..n-1 in ``pos``; n <= 0 or NULL gives none."""
@@ -78,26 +50,3 @@ def assign_ids(df: DataFrame, key: Sequence[str], prefix: str, width: int = 16,
     """
     numbered = stable_row_number(df, key, "_n")
     return numbered.withColumn(name, F.concat(F.lit(prefix), F.lpad(F.col("_n").cast("string"), width, "0"))).drop("_n")
-
-
-def assign_weighted(df: DataFrame, key: Sequence[str], weights: Mapping[str, float], seed: int, name: str) -> DataFrame:
-    """Assign a category by weight with one repeatable draw per row (cumulative thresholds)."""
-    total = float(sum(weights.values()))
-    draw = unit_draw(key, seed)
-    acc = 0.0
-    items = list(weights.items())
-    cumulative = []
-    for value, w in items:
-        acc += w / total
-        cumulative.append((value, acc))
-    choice = F.lit(cumulative[-1][0])
-    for value, upper in reversed(cumulative[:-1]):
-        choice = F.when(draw < F.lit(upper), F.lit(value)).otherwise(choice)
-    return df.withColumn(name, choice)
-
-
-def assign_uniform(df: DataFrame, key: Sequence[str], seed: int, low: float, high: float, name: str,
-                   decimals: int | None = None) -> DataFrame:
-    """A repeatable uniform value in [low, high), optionally rounded."""
-    v = F.lit(low) + unit_draw(key, seed) * F.lit(high - low)
-    return df.withColumn(name, F.round(v, decimals) if decimals is not None else v)

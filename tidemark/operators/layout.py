@@ -1,8 +1,8 @@
 """File layout: repartitioning, compaction, Z-order clustering and table profiles.
 
 Compaction sizes output files from the stored bytes: each partition value
-gets ``ceil(bytes / target)`` files, and rows are spread over them by a hash,
-so a huge partition is written by many tasks instead of one. Z-ordering
+gets ``ceil(bytes / target)`` files, each written by a task of its own, and
+rows are spread over them by a hash. Z-ordering
 interleaves the bits of per-column range buckets; the buckets come from
 Spark's range partitioner (sampled bounds), which works for text as well as
 numbers and never collects the data.
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -35,12 +37,24 @@ def file_sizes(df: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
     ).distinct()
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, file_size`` of the files below ``path``, from the listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
+
+
+def files_for(spark: SparkSession, path: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
+    """Number of files of about ``target_bytes`` that hold as much as the table at ``path``."""
+    total = stored_files(spark, path).agg(F.sum("file_size")).first()[0] or 0
+    return max(1, math.ceil(total / target_bytes))
+
+
 def table_profile(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Format, partition columns, number of files and total bytes of a stored table.
 
     Partition columns are read from the ``name=value`` folders below the table.
     """
-    files = file_sizes(spark.read.format(fmt).load(path))
+    files = stored_files(spark, path)
     below = F.substring_index("file_path", f"/{path.rstrip('/').rpartition('/')[2]}/", -1)
     names = F.regexp_extract_all(F.concat(F.lit("/"), below), F.lit(r"/([^/=]+)=[^/]*(?=/)"), 1)
     return files.agg(
@@ -62,15 +76,15 @@ def compact(spark: SparkSession, src: str, dest: str, schema: str, partition_col
     parts = list(partition_cols)
     sizes = file_sizes(df, parts).groupBy(*parts).agg(F.sum("file_size").alias("_bytes"))
     files = sizes.select(*parts, F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).alias("_files"))
-    if parts:
-        rows, n_files = df.join(F.broadcast(files), parts, "inner"), F.col("_files")
-    else:
-        rows, n_files = df, files.select("_files").scalar()
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n_files)
-    spread = rows.withColumn("_bucket", bucket)
-    total = files.agg(F.sum("_files")).first()[0] or 1
-    out = spread.repartition(int(total), *[F.col(c) for c in parts], F.col("_bucket"))
-    out = out.drop("_bucket", "_files") if parts else out.drop("_bucket")
+    # One row per partition value: its files are numbered after those of the values before it.
+    files = files.withColumn("_last", F.sum("_files").over(Window.orderBy(*parts, "_files").rowsBetween(Window.unboundedPreceding, 0)))
+    total = files.agg(F.max("_last")).first()[0] or 1
+    files = files.withColumnsRenamed({c: f"_of_{c}" for c in parts})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in parts] or [F.lit(True)]
+    rows = df.join(F.broadcast(files), reduce(and_, same))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    spread = rows.select(*df.columns, (F.col("_last") - F.col("_files") + bucket).cast("int").alias("_file"))
+    out = spread.repartitionById(int(total), "_file").drop("_file")
     writer = out.write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
@@ -125,6 +139,22 @@ def file_ranges(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"), *aggs)
 
 
+def stored_partitions(df: DataFrame, col: str) -> DataFrame:
+    """Rows, data files and bytes per value of the partition column of a stored table."""
+    files = df.groupBy(col, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    return files.groupBy(col).agg(
+        F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("files"), F.sum("size").cast("bigint").alias("bytes"))
+
+
+def compaction_report(before: DataFrame, after: DataFrame, col: str) -> DataFrame:
+    """Files and bytes per partition value before and after a compaction."""
+    old, new = stored_partitions(before, col).alias("b"), stored_partitions(after, col).alias("a")
+    both = old.join(new, F.col(f"b.{col}").eqNullSafe(F.col(f"a.{col}")))
+    return both.select(f"b.{col}", "b.row_count", *[F.col(f"{t}.{m}").alias(f"{m}_{n}") for t, n in (("b", "before"), ("a", "after"))
+                                                    for m in ("files", "bytes")])
+
+
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per engine partition, with each partition's share of all rows."""
     counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -109,8 +111,14 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     """Replace matching target rows by the source row in every column and insert the rest.
 
     With no target (first load) the source becomes the table. Source keys must
-    be unique; reduce the batch with ``latest_per_key`` first.
+    be unique, or the job fails; reduce the batch with ``latest_per_key`` first.
+    Rows with a NULL key match nothing and are all inserted.
     """
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    repeated = known & (F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+    source = source.withColumn("_repeated", repeated).where(
+        F.when(F.col("_repeated"), F.raise_error(F.lit("upsert: several source rows have the same key"))).otherwise(F.lit(True))
+    ).drop("_repeated")
     if target is None:
         return source
     source = source.select(*target.columns)

@@ -44,30 +44,6 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(df, keys, [])
 
 
-def validity_intervals(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    seq: Sequence[str] = (),
-    valid_from: str = "valid_from",
-    valid_to: str = "valid_to",
-) -> DataFrame:
-    """``valid_to`` is the next event's time for the key; NULL (current) when there is none."""
-    return (
-        next_in_key(df, keys, [ts, *seq], ts, valid_to)
-        .withColumn(valid_from, F.col(ts))
-        .withColumn("is_current", F.col(valid_to).isNull())
-    )
-
-
-def largest_key_share(df: DataFrame, keys: Sequence[str]) -> float:
-    """Share of all rows held by the most frequent key, from one partially aggregated pass."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
-    if row is None or not row[1]:
-        return 0.0
-    return float(row[0]) / float(row[1])
-
-
 def next_in_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -75,7 +51,6 @@ def next_in_key(
     value: str,
     name: str,
     partitions: int | None = None,
-    hot_factor: float | None = 4.0,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the next row of the same key in ``order``; NULL for a key's last row.
 
@@ -89,16 +64,9 @@ def next_in_key(
     The slices are checkpointed: the range bounds come from a sample whose
     rows depend on the order rows arrive in, so the two uses of the slices
     (the per-slice window and the boundary table) must read one stored copy.
-
-    With ``hot_factor`` set, the largest key is measured first and the plain
-    window is used when no key holds more than ``hot_factor`` times a task's
-    fair share (``1 / partitions``) of the rows; ``None`` always slices.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if hot_factor is not None and largest_key_share(df, keys) <= hot_factor / n:
-        plain = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[F.col(c) for c in order])
-        return df.withColumn(name, F.lead(F.col(value)).over(plain))
     sort_cols = [F.col(c) for c in [*keys, *order]]
     from tidemark.session import ensure_checkpoint_dir
 

@@ -20,6 +20,7 @@ from tidemark.operators.cdc import (
     apply_scd2,
     current_rows,
     hard_delete,
+    open_deletes,
     scd2_from_events,
     soft_delete,
     valid_events,
@@ -90,13 +91,18 @@ class CustomerSync:
         tables = ["customer_current"]
         write_overwrite(apply_scd1(self.state(), window, KEYS, ATTRS), _version(f"{self.ws}/customer_current", cutoff))
         if self.with_history:
-            history, rejected = apply_scd2(self.history(), window, KEYS, ATTRS)
-            write_overwrite(history, _version(f"{self.ws}/customer_history", cutoff))
+            deletes = self._read("customer_deletes", RAW_SCHEMAS["customer_cdc"])
+            batch = window.select(*CDC_COLS) if deletes is None else window.select(*CDC_COLS).unionByName(deletes)
+            history, rejected = apply_scd2(self.history(), batch, KEYS, ATTRS)
+            path = _version(f"{self.ws}/customer_history", cutoff)
+            write_overwrite(history, path)
+            stored = self.spark.read.schema(HISTORY_SCHEMA).parquet(path)
+            write_overwrite(open_deletes(stored, batch, KEYS), _version(f"{self.ws}/customer_deletes", cutoff))
             old = self.rejects()
             if old is not None:
                 rejected = old.unionByName(rejected.join(old.select("cdc_scn"), "cdc_scn", "left_anti"))
             write_overwrite(rejected.select(*CDC_COLS), _version(f"{self.ws}/customer_rejects", cutoff))
-            tables += ["customer_history", "customer_rejects"]
+            tables += ["customer_history", "customer_rejects", "customer_deletes"]
         self.control.advance(tables, cutoff, run_time or datetime.now(tz=cutoff.tzinfo))
 
 
@@ -130,6 +136,11 @@ def scd2_late_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _synced(spark, raw_dir, "scd2_late_rejects").rejects().select(*CDC_COLS)
 
 
+def scd2_windowed_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer history after two windowed runs: the one-pass history without the events that came too late."""
+    return _synced(spark, raw_dir, "scd2_windowed_history").history()
+
+
 def _state_at(spark: SparkSession, raw_dir: str, cutoff: datetime) -> DataFrame:
     window = extract_window(_events(spark, raw_dir), "ingested_at", utc(1900, 1, 1), cutoff)
     return current_rows(apply_scd1(None, window, KEYS, ATTRS), KEYS, ATTRS)

@@ -90,3 +90,10 @@ SELECT customer_id,
        max(cdc_timestamp) AS last_change_at
 FROM v GROUP BY customer_id
 """
+
+SCD2_WINDOWED_HISTORY_SQL = VALID + f""",
+h1 AS ({_history(f"(SELECT * FROM v WHERE ingested_at <= {C1})")}),
+nb AS (SELECT customer_id, max(greatest(valid_from, coalesce(valid_to, valid_from))) AS newest FROM h1 GROUP BY customer_id),
+kept AS (SELECT v.* FROM v LEFT JOIN nb ON v.customer_id = nb.customer_id
+         WHERE v.ingested_at <= {C1} OR (v.ingested_at <= {C2} AND (nb.newest IS NULL OR v.cdc_timestamp > nb.newest)))
+""" + _history("kept")

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_date
 from tidemark.operators.joins import pruned_star_join
-from tidemark.operators.layout import cluster_zorder, partition_profile, table_profile
-from tidemark.plans.gold import fact_revenue, holiday_calendar
+from tidemark.operators.layout import DEFAULT_TARGET_BYTES, cluster_zorder, files_for, partition_profile, table_profile
+from tidemark.plans.gold import CALENDAR_START, fact_revenue, holiday_calendar
 from tidemark.plans.medallion import FACT_REVENUE_SCHEMA
 from tidemark.plans.silver import clean_revenue
 from tidemark.session import new_workspace
@@ -53,14 +54,21 @@ def holiday_pruned_revenue(spark: SparkSession, raw_dir: str, holidays=tuple(HOL
     return holiday_revenue(fact, calendar)
 
 
-def zorder_cluster_shipments(spark: SparkSession, raw_dir: str, n_files: int = 16) -> DataFrame:
+def zorder_cluster_shipments(spark: SparkSession, raw_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """The revenue fact rewritten so files cover narrow ranges of customer and creation date."""
     ws = new_workspace(spark, "zorder_cluster_shipments")
     fact = fact_revenue(clean_revenue(read_table(spark, raw_dir, "shipments")))
+    n_files = files_for(spark, table_path(raw_dir, "shipments"), target_bytes)
     write_overwrite(cluster_zorder(fact, ["customer_id", "created_date"], n_files), f"{ws}/fact_revenue")
     return read_stored(spark, f"{ws}/fact_revenue", FACT_REVENUE_SCHEMA)
 
 
+def dim_date_calendar(spark: SparkSession, raw_dir: str, holidays=tuple(HOLIDAYS)) -> DataFrame:
+    """The days on which shipments were booked, from the first to the last, with their calendar fields and holidays."""
+    first, last = read_table(spark, raw_dir, "shipments").agg(*[f(utc_date("created_at")) for f in (F.min, F.max)]).first()
+    return holiday_calendar(spark, list(holidays), first or CALENDAR_START, last or CALENDAR_START)
+
+
 def partition_skew_profile(spark: SparkSession, raw_dir: str, partitions: int | None = None) -> DataFrame:
     """Rows per engine partition of the revenue rows hash-partitioned by customer."""
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_lit, utc
@@ -189,6 +189,36 @@ def gold_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema("test_name string, failures bigint, status string").parquet(f"{out}/data_tests")
 
 
+def cash_flow(gold: Gold) -> DataFrame:
+    """Revenue booked and delivery fees paid per month, region and service category, each in the month it arises.
+
+    Both facts are summed per office and service before the dimensions are looked up.
+    """
+    keys = ["month", "pos_id", "service_id"]
+
+    def summed(fact: DataFrame, day: str, office: str, amount: str, names: tuple[str, str]) -> DataFrame:
+        rows = fact.select(F.date_format(day, "yyyy-MM").alias("month"), F.col(office).alias("pos_id"), "service_id", amount)
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(names[0]), F.sum(amount).alias(names[1]))
+
+    booked = summed(gold.fact_revenue, "created_date", "dest_pos_id", "revenue_amount", ("shipments", "revenue"))
+    paid = summed(gold.fact_delivery_remuneration, "delivered_date", "delivery_pos_id", "delivery_fee", ("deliveries", "fees"))
+    both = booked.unionByName(paid, allowMissingColumns=True)
+    both = both.join(gold.dim_pos_location.select("pos_id", "region"), "pos_id", "left")
+    both = both.join(gold.dim_service.select("service_id", "service_category"), "service_id", "left")
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    out = both.groupBy("month", "region", "service_category").agg(
+        total("shipments", "bigint"), total("revenue", "decimal(28,2)"), total("deliveries", "bigint"), total("fees", "decimal(28,2)"))
+    return out.withColumn("net_cash", (F.col("revenue") - F.col("fees")).cast("decimal(28,2)"))
+
+
+def gold_cash_flow_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cash-flow report over the gold tables that a refresh has stored."""
+    return cash_flow(run_refresh(spark, raw_dir, new_workspace(spark, "gold_cash_flow_report")))
+
+
 def not_null_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Null rows of each declared not-null column of the gold tables."""
     return not_null_report(lazy_gold(spark, raw_dir))

@@ -83,3 +83,16 @@ UNION ALL SELECT * FROM recent
 
 FACT_REVENUE_LOOKBACK_SQL = _lookback(FACT_REVENUE_FULL_SQL, "shipments", "created_at", "created_date")
 FACT_DELIVERY_LOOKBACK_SQL = _lookback(FACT_DELIVERY_FULL_SQL, "deliveries", "delivered_at", "delivered_date")
+
+GOLD_CASH_FLOW_REPORT_SQL = GOLD + """,
+flows AS (
+  SELECT strftime(created_date, '%Y-%m') AS month, dest_pos_id AS pos_id, service_id, 1 AS s, revenue_amount AS r, 0 AS d, NULL AS f
+  FROM fact_revenue
+  UNION ALL
+  SELECT strftime(delivered_date, '%Y-%m'), delivery_pos_id, service_id, 0, NULL, 1, delivery_fee FROM fact_delivery_remuneration)
+SELECT month, region, service_category, sum(s)::BIGINT AS shipments, coalesce(sum(r), 0)::DECIMAL(28,2) AS revenue,
+       sum(d)::BIGINT AS deliveries, coalesce(sum(f), 0)::DECIMAL(28,2) AS fees,
+       (coalesce(sum(r), 0) - coalesce(sum(f), 0))::DECIMAL(28,2) AS net_cash
+FROM flows LEFT JOIN dim_pos_location USING (pos_id) LEFT JOIN dim_service USING (service_id)
+GROUP BY ALL
+"""
