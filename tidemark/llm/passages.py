@@ -29,6 +29,8 @@ SIDE = MATCH - GRAM
 #: Bytes of text and number of pieces that a task works on at once.
 CHUNK_BYTES = 4 << 20
 CHUNK_PIECES = 200_000
+#: Part of an anchor's hash that groups pieces. Ranks compare the anchors themselves, so grams that share it do no harm.
+GROUP = (1 << 40) - 1
 #: Order of rows whose document has no id: after all others.
 LAST = (1 << 63) - 1
 
@@ -142,8 +144,9 @@ def _alike(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``anchor, row, doc, piece, symbols`` for the pieces that start at the listed places; symbols are 80 bytes around the anchor.
 
-    Pieces of which a smaller document in the chunk has an exact copy are settled:
-    they need no comparison and travel without symbols.
+    Pieces of which a smaller document in the chunk has an exact copy are settled and
+    need no comparison. A run of them travels as one row without symbols, with its
+    number of strings in ``doc``.
     """
     for batch in batches:
         for i, j in _chunks(batch, "bytes"):
@@ -166,11 +169,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole = _mix(whole ^ word)
             inside = start - begins[owner]
             _, settled = _alike(whole, doc)
-            sent = np.flatnonzero(~settled)
-            offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, MATCH + SIDE))]).astype(np.int32)
-            sent_symbols = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols[sent]))])
+            sent, done = np.flatnonzero(~settled), np.flatnonzero(settled)
+            first = np.flatnonzero(np.concatenate([[True], start[done][1:] != (start + n)[done][:-1]])[: len(done)])
+            runs, strings = done[first], np.add.reduceat(n[done], first) if len(done) else first
+            both = np.concatenate([sent, runs])
+            offsets = np.minimum(np.arange(len(both) + 1), len(sent)).astype(np.int32) * np.int32(MATCH + SIDE)
+            sent_symbols = pa.Array.from_buffers(pa.binary(), len(both), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(symbols[sent]))])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_spread(key, row, inside, settled)), pa.array(row), pa.array(doc), pa.array(inside << 16 | n << 8 | at), sent_symbols],
+                [pa.array(_spread(key, row, inside, settled)[both] & GROUP), pa.array(row[both]), pa.array(np.concatenate([doc[sent], strings])),
+                 pa.array(np.concatenate([(inside << 16 | n << 8 | at)[sent], inside[runs] << 16])), sent_symbols],
                 ["anchor", "row", "doc", "piece", "symbols"])
 
 
@@ -208,14 +215,14 @@ def repeated(anchor: np.ndarray, doc: np.ndarray, piece: np.ndarray, symbols: np
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row, piece, repeats`` from pieces ordered by anchor."""
+    """``row, piece, repeats`` from pieces ordered by anchor; a settled run has minus its number of strings in ``repeats``."""
     rest: list[pa.RecordBatch] = []
 
     def work(rows: pa.Table) -> pa.RecordBatch:
         anchor, row, doc, piece = (rows.column(c).to_numpy() for c in ("anchor", "row", "doc", "piece"))
         sent = rows.column("symbols").to_pylist()
         open_ = np.array([len(s) > 0 for s in sent], bool)
-        found = (np.int64(1) << (piece >> 8 & 255)) - 1
+        found = -doc
         if open_.any():
             symbols = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, MATCH + SIDE)
             found[open_] = repeated(anchor[open_], doc[open_], piece[open_], symbols)
@@ -242,10 +249,11 @@ def _remove(texts: list[bytes], found: pa.Array) -> tuple[list[bytes], pa.Array]
         raw, change = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int64)
         if pieces_found.is_valid:
             piece, repeats = (pieces_found.values.field(i).to_numpy() for i in (0, 1))
-            which, bit = np.nonzero(repeats[:, None] >> np.arange(SIDE + 1) & 1)
-            begin = (piece[which] >> 16) + bit
-            np.add.at(change, begin, 1)
-            np.add.at(change, begin + MATCH, -1)
+            run = repeats < 0
+            which, bit = np.nonzero(np.where(run, 0, repeats)[:, None] >> np.arange(SIDE + 1) & 1)
+            single, first = (piece[which] >> 16) + bit, piece[run] >> 16
+            np.add.at(change, np.concatenate([single, first]), 1)
+            np.add.at(change, np.concatenate([single, first - repeats[run] - 1]) + MATCH, -1)
         gone = np.cumsum(change[:-1]) > 0
         edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2)
         kept.append(raw[~gone].tobytes())
