@@ -81,7 +81,7 @@ def test_fingerprints_follow_the_winnowing_rule(spark, docs):
     found = winnowing.fingerprint(docs, "text", "own").select("text", "own_positions").collect()
     for r in found:
         w = word_list(r.text)
-        grams = spark.createDataFrame([(w,)], "w array<string>").select(winnowing.gram_hashes(F.col("w")).alias("g")).first().g if len(w) < 12 else None
+        grams = spark.createDataFrame([(w,)], "w array<string>").select(winnowing.hashes(winnowing.grams(F.col("w"))).alias("g")).first().g if len(w) < 12 else None
         if grams is None:
             assert all(b - a <= winnowing.WINDOW for a, b in zip(r.own_positions, r.own_positions[1:]))
             continue
@@ -98,6 +98,7 @@ def test_edited_texts(spark, rows, empty):
         text, after = r[1] or "", ordered[(i + 1) % len(ordered)][1] or ""
         n = len(text) // 3
         assert got[r[0]].edited_text == text[:len(text) - n] + after[:n]
+        assert got[r[0]].next_id == ordered[(i + 1) % len(ordered)][0]
         assert 0 <= got[r[0]].near_edited <= 1
     assert winnowing.compare_with_edit(empty).count() == 0
 

@@ -27,7 +27,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = winnowing.compare_with_edit(table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                         winnowing.digest("own").alias("fingerprint"), winnowing.digest("edited").alias("edited_fingerprint"),
-                        "near_edited", "near_next", F.size("own_positions").alias("n_kept"))
+                        "near_edited", "near_next", F.size("own_positions").alias("n_kept"), "next_id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,42 +16,56 @@ from tidemark.operators.expand import stable_row_number
 
 GRAM = 3
 WINDOW = 4
+LAST = (1 << 31) - 1
 
 
-def gram_hashes(tokens: Column) -> Column:
-    """A 32-bit hash for each run of three words; a shorter text is one run, no words give no hash."""
-    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - GRAM), lambda i: F.hash(*(tokens[i + k] for k in range(GRAM))))
-    return (F.when(F.size(tokens) >= GRAM, runs).when(F.size(tokens) > 0, F.array(F.hash(tokens)))
-            .otherwise(F.array().cast("array<int>")))
+def grams(tokens: Column) -> Column:
+    """Each run of three words as one number: its 32-bit hash above, and below it a part that falls with the run's position.
 
+    The smallest of several is thus the one with the smallest hash, rightmost on
+    ties. A shorter text is one run; no words give none.
+    """
+    runs = F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - GRAM + 1, F.lit(0))), lambda word, i: _ranked(
+        F.hash(word, *(F.get(tokens, i + k) for k in range(1, GRAM))), i))
+    return (F.when(F.size(tokens) >= GRAM, runs).when(F.size(tokens) > 0, F.array(_ranked(F.hash(tokens), F.lit(0))))
+            .otherwise(F.array().cast("array<long>")))
 
-def kept_positions(hashes: str) -> Column:
-    """Positions of the smallest hash of each window, rightmost on ties, each once and in order.
 
-    Fewer hashes than a window holds are one window.
-    """
-    h, n = F.col(hashes), F.size(hashes)
-    starts = F.sequence(F.lit(0), n - WINDOW)
-    least = F.transform(starts, lambda i: F.least(*(h[i + k] for k in range(WINDOW))))
+def _ranked(hashed: Column, position: Column) -> Column:
+    return F.shiftleft(hashed.cast("long"), 32) + (F.lit(LAST) - position)
+
+
+def hashes(runs: Column) -> Column:
+    return F.transform(runs, lambda r: F.shiftright(r, 32).cast("int"))
+
+
+def positions(runs: Column) -> Column:
+    return F.transform(runs, lambda r: (F.lit(LAST) - r.bitwiseAND(LAST)).cast("int"))
+
+
+def kept(runs: Column) -> Column:
+    """The smallest run of each window, each once and in order. Fewer runs than a window holds are one window."""
+    windows = F.greatest(F.size(runs) - WINDOW + 1, F.least(F.size(runs), F.lit(1)))
+    return F.array_distinct(F.transform(F.slice(runs, 1, windows), lambda run, i: F.least(
+        run, *(F.get(runs, i + k) for k in range(1, WINDOW)))))
+
+
+def keep_runs(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds the kept runs of a text as the column ``name``."""
+    df = df.withColumn("_words", words(F.col(text)))
+    df = df.withColumn("_grams", grams(F.col("_words"))).drop("_words")
+    return df.withColumn(name, kept(F.col("_grams"))).drop("_grams")
 
-    def rightmost(low: Column, start: Column) -> Column:
-        place = start
-        for k in range(1, WINDOW):
-            place = F.when(h[start + k] == low, start + k).otherwise(place)
-        return place
 
-    short = F.array((n - F.array_position(F.reverse(h), F.array_min(h))).cast("int"))
-    return (F.when(n >= WINDOW, F.array_distinct(F.transform(least, rightmost)))
-            .when(n > 0, short).otherwise(F.array().cast("array<int>")))
+def unpack(df: DataFrame, name: str) -> DataFrame:
+    """Replaces the kept runs in ``name`` by ``<name>_positions`` (their word positions) and ``<name>_hashes``."""
+    runs = F.col(name)
+    return df.withColumns({f"{name}_positions": positions(runs), f"{name}_hashes": hashes(runs)}).drop(name)
 
 
 def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``<name>_positions`` (word positions of the kept runs) and ``<name>_hashes`` (their hashes)."""
-    tokens, grams = f"_{name}_words", f"_{name}_grams"
-    df = df.withColumn(tokens, words(F.col(text)))
-    df = df.withColumn(grams, gram_hashes(F.col(tokens))).drop(tokens)
-    df = df.withColumn(f"{name}_positions", kept_positions(grams))
-    return df.withColumn(f"{name}_hashes", F.transform(f"{name}_positions", lambda p: F.col(grams)[p])).drop(grams)
+    """Adds ``<name>_positions`` and ``<name>_hashes``, the fingerprint of a text."""
+    return unpack(keep_runs(df, text, name), name)
 
 
 def likeness(a: str, b: str) -> Column:
@@ -83,26 +97,26 @@ def following(docs: DataFrame) -> DataFrame:
 def compare_with_edit(docs: DataFrame) -> DataFrame:
     """Fingerprints each text, its successor's, and an edited copy that takes its last third from the successor.
 
-    Returns ``doc_id, n_chars, edited_text``, positions and hashes named
+    Returns ``doc_id, next_id, n_chars, edited_text``, positions and hashes named
     ``own_*`` and ``edited_*``, and ``near_edited`` and ``near_next``, one row per
     input row. NULL counts as the empty text. A table of one row follows itself.
 
-    Texts are shuffled once; a successor sends only the characters that are
-    borrowed from it and its kept hashes.
+    Texts are fingerprinted and shuffled once; a successor sends only the
+    characters that are borrowed from it and its kept hashes.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = stored(following(docs))
-    keyed = docs.withColumn("key", row_key()).join(order, "key")
+    # Both uses below take the same columns, so that Spark makes this exchange once.
+    keyed = keep_runs(docs.withColumn("key", row_key()), "text", "own").repartition("key")
     owners = order.select(F.col("next_key").alias("key"), F.col("key").alias("owner"), F.col("borrowed").alias("lent"))
-    lent = docs.withColumn("key", row_key()).join(owners, "key").select("owner", "lent", "text")
-    lent = fingerprint(lent, "text", "next").select(
-        F.col("owner").alias("key"), F.left("text", F.col("lent")).alias("tail"), "next_hashes")
+    lent = keyed.join(owners, "key").select(
+        F.col("owner").alias("key"), F.col("doc_id").alias("next_id"), F.left("text", F.col("lent")).alias("tail"),
+        hashes(F.col("own")).alias("next_hashes"))
     lent = lent.withColumn("_copy", F.row_number().over(Window.partitionBy("key").orderBy("tail"))).where("_copy = 1").drop("_copy")
-    pairs = keyed.join(lent, "key")
+    pairs = keyed.join(order.select("key", "borrowed"), "key").join(lent, "key")
     edited = F.concat(F.left("text", F.char_length("text") - F.col("borrowed")), "tail")
-    pairs = fingerprint(pairs.withColumn("edited_text", edited), "text", "own")
-    pairs = fingerprint(pairs, "edited_text", "edited")
+    pairs = fingerprint(unpack(pairs, "own").withColumn("edited_text", edited), "edited_text", "edited")
     return pairs.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "edited_text",
+        "doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), "edited_text",
         "own_positions", "own_hashes", "edited_positions", "edited_hashes",
         likeness("own_hashes", "edited_hashes").alias("near_edited"), likeness("own_hashes", "next_hashes").alias("near_next"))
