@@ -101,13 +101,14 @@ def compare_with_edit(docs: DataFrame) -> DataFrame:
     ``own_*`` and ``edited_*``, and ``near_edited`` and ``near_next``, one row per
     input row. NULL counts as the empty text. A table of one row follows itself.
 
-    Texts are fingerprinted and shuffled once; a successor sends only the
+    Texts are shuffled once; a successor sends only the
     characters that are borrowed from it and its kept hashes.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = stored(following(docs))
-    # Both uses below take the same columns, so that Spark makes this exchange once.
-    keyed = keep_runs(docs.withColumn("key", row_key()), "text", "own").repartition("key")
+    # Both uses below take the same columns, so that Spark makes this exchange once. Runs are made after it: they take
+    # half the room of a text.
+    keyed = keep_runs(docs.withColumn("key", row_key()).repartition("key"), "text", "own")
     owners = order.select(F.col("next_key").alias("key"), F.col("key").alias("owner"), F.col("borrowed").alias("lent"))
     lent = keyed.join(owners, "key").select(
         F.col("owner").alias("key"), F.col("doc_id").alias("next_id"), F.left("text", F.col("lent")).alias("tail"),
