@@ -103,7 +103,12 @@ def test_edited_texts(spark, rows, empty):
     assert winnowing.compare_with_edit(empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, rows, empty):
+def test_repeated_passages_match_brute_force(spark, docs, rows, empty):
+    rng, twice = random.Random(7), []
+    for i in range(100, 140, 2):  # the later text has the passage a second time, with another end
+        before, passage, end, other = ("".join(rng.choices("abcdefghij", k=n)) for n in (20, 54, 40, 40))
+        twice += [(i, before + passage + end, "s", "k", 1, "z"), (i + 1, f"{before}{passage}{end} and {before[::-1]}{passage}{other}", "s", "k", 1, "z")]
+    docs, rows = docs.union(spark.createDataFrame(twice, SCHEMA).coalesce(1)), rows + twice
     expected = []
     order = sorted(rows, key=lambda r: (r[0] is None, r[0]))
     first = {}

@@ -109,7 +109,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     and whether the anchor is known to be shared.
 
     Equal strings agree on the anchor and at least one of its sides. Of pieces that
-    agree on both in several documents of a chunk, one stands for the rest.
+    agree on both in several documents of a chunk, one each of two documents stand for
+    the rest, so that a further piece of either document still meets the other.
     """
     for batch in batches:
         for i, j in _chunks(batch, "bytes"):
@@ -123,22 +124,25 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.searchsorted(ends, start, "right")
             row = batch.column("row")[i:j].to_numpy()[owner]
             inside = start - (ends - lengths)[owner]
-            shared, doubled = _alike(_mix(key.view(np.uint64) ^ (left << 10 | right).astype(np.uint64)), row)
+            shared, nth, again = _alike(_mix(key.view(np.uint64) ^ (left << 10 | right).astype(np.uint64)), row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_spread(key, row, inside, doubled)), pa.array(row), pa.array(inside << 21 | left << 11 | right << 1 | shared)],
+                [pa.array(_spread(key, row, inside, shared & (again | (nth > 1)))), pa.array(row), pa.array(inside << 21 | left << 11 | right << 1 | shared)],
                 ["anchor", "row", "piece"])
 
 
-def _alike(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries share their key with another owner, and which of these come after the smallest owner's first."""
+def _alike(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which entries share their key with another owner, how many smaller owners the key has, and which repeat one of their own owner's."""
     order = np.lexsort((owner, key))
     k, o = key[order], owner[order]
-    begin = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])[: len(k)])
+    new_key = np.concatenate([[True], k[1:] != k[:-1]])[: len(k)]
+    new_owner = new_key | np.concatenate([[True], o[1:] != o[:-1]])[: len(k)]
+    begin = np.flatnonzero(new_key)
     size = np.diff(np.append(begin, len(k)))
-    several = np.repeat(o[begin] != o[begin + size - 1], size)
-    shared, after = np.empty(len(k), bool), np.empty(len(k), bool)
-    shared[order], after[order] = several, several & (o != np.repeat(o[begin], size))
-    return shared, after
+    owners = np.cumsum(new_owner)
+    shared, nth, again = np.empty(len(k), bool), np.empty(len(k), np.int64), np.empty(len(k), bool)
+    shared[order] = np.repeat(o[begin] != o[begin + size - 1], size)
+    nth[order], again[order] = owners - np.repeat(owners[begin], size), ~new_owner
+    return shared, nth, again
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +172,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for word in symbols.view(np.uint64).T:
                 whole = _mix(whole ^ word)
             inside = start - begins[owner]
-            _, settled = _alike(whole, doc)
+            settled = _alike(whole, doc)[1] > 0
             sent, done = np.flatnonzero(~settled), np.flatnonzero(settled)
             first = np.flatnonzero(np.concatenate([[True], start[done][1:] != (start + n)[done][:-1]])[: len(done)])
             runs, strings = done[first], np.add.reduceat(n[done], first) if len(done) else first
