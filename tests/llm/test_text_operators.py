@@ -200,6 +200,11 @@ def test_license_names_and_notices(docs, rows, spark, empty):
     notice = "x y Permission is hereby granted, free of charge, to all persons obtaining a copy of this software and documentation files"
     found = licenses.scan_licenses(spark.createDataFrame([(1, notice), (2, "permission granted")], "doc_id long, text string"))
     assert {r.doc_id: [p.label for p in r["places"]] for r in found.collect()} == {1: ["mit"], 2: []}
+    intact = licenses.NOTICES[0][1]
+    longer = notice.replace("Permission", "Note: permission").replace("a copy", "one copy")
+    found = licenses.scan_licenses(spark.createDataFrame([(1, notice), (2, intact), (3, longer), (4, intact[:45])], "doc_id long, text string"))
+    assert {r.doc_id: [(p.label, p.start) for p in r["places"]] for r in found.collect()} == {
+        1: [("mit", 2)], 2: [("mit", 0)], 3: [("mit", 3)], 4: []}
     assert licenses.scan_licenses(empty).count() == 0
 
 

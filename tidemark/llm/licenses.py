@@ -1,10 +1,10 @@
 """Finds licence notices in texts by their rarest words.
 
-Templates are posted by word and relative position. Of the words of a template,
-those with the highest inverse frequency over all files are looked up; where two
-of them stand in a file as they stand in the template, the file is read at that
-place. A notice counts if its mandatory key phrase is there word for word and
-enough of the template's weight agrees, so small edits around the phrase do no harm.
+Of the words of each mandatory key phrase, those with the highest inverse
+frequency over all files are looked up by word and position. Where the key phrase
+stands word for word, the template is laid over the file at every place that
+holds the phrase. A notice counts where enough of the template's weight agrees,
+so edits around the phrase do no harm, whatever words other files have.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def license_places(docs: DataFrame, names=NAMES, notices=NOTICES) -> DataFrame:
     """
     t = stored(templates(docs.sparkSession, names, notices))
     counts = stored(word_counts(docs, t.select(F.explode("words").alias("word")).distinct()))
-    candidates = stored(align(docs, t.select("phrase_id", "words"), counts))
+    candidates = stored(align(docs, t.select("phrase_id", F.col("key_words").alias("words")), counts))
     # Weight of each template word: inverse frequency; words that no file has weigh most.
     weighed = t.select("*", F.posexplode("words").alias("place", "word")).join(F.broadcast(counts), "word", "left")
     weight = 1 / F.log(F.coalesce("total", F.lit(0)) + 2.8)
@@ -64,7 +64,13 @@ def license_places(docs: DataFrame, names=NAMES, notices=NOTICES) -> DataFrame:
     placed = candidates.join(F.broadcast(weighed), "phrase_id")
     read = texts_of(docs, candidates).withColumnRenamed("words", "text_words").join(
         placed.groupBy("key").agg(F.collect_list(F.struct(
-            "start", "phrase_id", F.size("words").alias("length"))).alias("places")), "key")
+            "start", "phrase_id", "key_words", F.size("words").alias("length"))).alias("phrases")), "key")
+    whole = F.filter("phrases", lambda p: (p.start >= 0) & (F.slice("text_words", F.greatest(p.start, F.lit(0)) + 1, F.size(p.key_words)) == p.key_words))
+    # Every start from which the template's length takes in the key phrase.
+    around = F.transform(whole, lambda p: F.transform(
+        F.sequence(p.start + F.size(p.key_words) - p.length, p.start),
+        lambda i: F.struct(i.alias("start"), p.phrase_id.alias("phrase_id"), p.length.alias("length"))))
+    read = read.select("key", "text_words", F.array_distinct(F.flatten(around)).alias("places"))
     # What the file has at each place of the template; NULL beyond its ends.
     read = read.select("key", F.inline(F.transform("places", lambda p: F.struct(
         p.start.alias("start"), p.phrase_id.alias("phrase_id"),
@@ -74,10 +80,8 @@ def license_places(docs: DataFrame, names=NAMES, notices=NOTICES) -> DataFrame:
     agree = F.zip_with(F.zip_with("read", "words", lambda a, b: a.eqNullSafe(b)), "weights", lambda same, w: F.when(same, w).otherwise(0.0))
     total = F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)
     share = F.least(F.aggregate(agree, F.lit(0.0), lambda a, b: a + b) / total, F.lit(1.0))
-    has_key = F.contains(F.concat(F.lit(" "), F.array_join("read", " ", "?"), F.lit(" ")),
-                         F.concat(F.lit(" "), F.array_join("key_words", " "), F.lit(" ")))
-    return read.select("key", "label", "name", "start", F.size("words").alias("length"), share.alias("share"), has_key.alias("has_key")).where(
-        F.col("has_key") & (F.col("share") >= LEAST_SHARE)).drop("has_key")
+    return read.select("key", "label", "name", "start", F.size("words").alias("length"), share.alias("share")).where(
+        F.col("share") >= LEAST_SHARE)
 
 
 def scan_licenses(docs: DataFrame, names=NAMES, notices=NOTICES) -> DataFrame:
