@@ -151,6 +151,14 @@ def test_simhash_groups_match_brute_force(spark, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(12)
+    texts = [" ".join(f"t{rng.randint(0, 500)}" for _ in range(60)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts) and {r.doc_id for r in kept} == {None, 7, 9}
+
+
 def test_covering_masks_miss_no_pair():
     masks = simhash.covering_masks(3)
     rng = random.Random(1)

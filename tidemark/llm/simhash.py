@@ -132,21 +132,22 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, key, fingerprint, component_id``, one row per input row.
+    """``doc_id, key, fingerprint, root, component_id``, one row per input row.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
     document itself included. Equal fingerprints are compared once. Texts without
     words share fingerprint 0. Rows with a NULL id take part; a component of only
-    such rows has a NULL ``component_id``.
+    such rows has a NULL ``component_id``, and components that hold the same id share
+    theirs. ``root``, a fingerprint, tells all components apart.
     """
     rows = stored(fingerprints(docs, shingle_words))
     first = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = components(links(first.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     joined = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    lookup = joined.join(named, "root").select("fingerprint", "component_id")
-    return rows.join(lookup, "fingerprint").select("doc_id", "key", "fingerprint", "component_id")
+    lookup = joined.join(named, "root").select("fingerprint", "root", "component_id")
+    return rows.join(lookup, "fingerprint").select("doc_id", "key", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -156,12 +157,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """
     found = stored(near_duplicates(docs, shingle_words, radius))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    copies = found.groupBy("component_id", "key").agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("rank"))
-    copies = stored(copies)
-    kept = copies.groupBy("component_id").agg(F.min("rank").alias("best")).select("component_id", F.col("best.key").alias("key"))
-    kept = kept.withColumn("stays", F.lit(True))
-    same = copies["component_id"].eqNullSafe(kept["component_id"]) & (copies["key"] == kept["key"])
-    fate = stored(copies.join(kept, same, "left").select(copies["key"].alias("_row_key"), "copies", "stays"))
+    copies = stored(found.groupBy("root", "key").agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("rank")))
+    kept = copies.groupBy("root").agg(F.min("rank").alias("best")).select("root", F.col("best.key").alias("key"))
+    fate = stored(copies.join(kept.withColumn("stays", F.lit(True)), ["root", "key"], "left").select(
+        F.col("key").alias("_row_key"), "copies", "stays"))
     keyed = docs.withColumn("_row_key", row_key())
     once = keyed.join(bounded_broadcast(fate.where("stays is null or copies > 1").select("_row_key")), "_row_key", "left_anti")
     repeated = keyed.join(bounded_broadcast(fate.where("stays and copies > 1").select("_row_key")), "_row_key", "left_semi")
