@@ -87,6 +87,14 @@ def test_main_text_without_semantic_elements():
     assert len(found) == 6 and found[-1] == "End."
 
 
+def test_main_text_beside_teasers():
+    story = [f"{'Words of the story go on and on. ' * 3}{i}" for i in range(5)]
+    teasers = "<article><a href=x>Another story</a></article>" * 4
+    page = "".join(f"<div>{line}</div>" for line in story)
+    assert main_text.main_text(page + teasers).split("\n") == story
+    assert main_text.main_text(teasers + page).split("\n") == story
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "plain"), (4, "u", "<p>a <b"), (4, "u", "<nav>never closed")], "page_id long, url string, html string")
     assert [r.text for r in main_text.extract(pages).collect()] == ["", "", "plain", "a <b", ""]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,24 +48,28 @@ SIGNED = re.compile(r"\s*(?:©|\(c\)\s|copyright\b|all rights reserved)", re.I)
 class Line(NamedTuple):
     text: str
     weight: int
-    article: bool
+    article: int
 
 
 def _marked(attributes: str) -> bool:
     return any(MARKS & set(re.split(r"[^a-z]+", "".join(found).lower())) for found in NAMED.findall(attributes))
 
 
-def lines(page: str) -> list[Line]:
-    """The page's blocks without dropped elements; ``weight`` is the text length outside links."""
+def lines(page: str, marks: bool = True) -> list[Line]:
+    """The page's blocks without dropped elements; ``weight`` is the text length outside links.
+
+    ``article`` numbers the outermost article or main elements from 1 and is 0
+    outside them. Without ``marks``, classes, ids and roles drop nothing.
+    """
     out: list[Line] = []
     parts: list[str] = []
-    dropped, depth, article, links, linked, end = "", 0, 0, 0, 0, 0
+    dropped, depth, article, articles, links, linked, end = "", 0, 0, 0, 0, 0, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Line(text, 0 if SIGNED.match(text) else max(0, len(text) - linked), article > 0))
+            out.append(Line(text, 0 if SIGNED.match(text) else max(0, len(text) - linked), articles if article else 0))
         parts.clear()
         linked = 0
 
@@ -75,22 +80,23 @@ def lines(page: str) -> list[Line]:
         if not depth:
             parts.append(between)
             linked += len(between) if links else 0
-        if name in ("article", "main") and (not depth or not _marked(attributes)):
+        if name in ("article", "main") and (not depth or not (marks and _marked(attributes))):
             if not depth or dropped not in ("article", "main"):
                 close()
+                articles += not closing and not article
                 article, depth = max(0, article + (-1 if closing else 1)), 0
                 continue
         if depth:
             depth += (name == dropped) * (-1 if closing else not attributes.endswith("/"))
         elif name in BLOCKS:
             close()
-            if not closing and name not in EMPTY and (name in DROPPED or name not in ("body", "html") and _marked(attributes)):
+            if not closing and name not in EMPTY and (name in DROPPED or marks and name not in ("body", "html") and _marked(attributes)):
                 dropped, depth = name, 1
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":
             parts.append(" ")
-        elif not closing and name not in EMPTY and attributes and _marked(attributes):
+        elif marks and not closing and name not in EMPTY and attributes and _marked(attributes):
             dropped, depth = name, 1
     if not depth:
         parts.append(page[end:])
@@ -98,23 +104,44 @@ def lines(page: str) -> list[Line]:
     return out
 
 
+def surges(found: list[Line]) -> list[bool]:
+    """Which lines lie between a surge of the line sums and the next gap; lines without weight count if text follows them."""
+    weights = [line.weight for line in found]
+    inside, start, last = [False] * len(found), None, 0
+    for i, weight in enumerate(weights):
+        total = sum(weights[i:i + WINDOW_LINES])
+        if start is None and total >= SURGE and weight:
+            start = i
+        elif total == 0:
+            start = None
+        if start is not None and weight:
+            last = max(last, start)
+            inside[last:i + 1] = [True] * (i + 1 - last)
+            last = i
+    return inside
+
+
 def main_text(page: str | None) -> str:
     """The main text: its blocks in page order, one per line, white space within a block as one space.
 
-    Blocks inside an article element are all kept. In a page without one, text is
-    kept from each surge of the line sums to the next gap; a page too short for a surge is kept whole.
+    Text is kept from each surge of the line sums to the next gap. An article
+    element that such text touches is kept whole, and if no text outside articles
+    surges by itself, only articles are kept. Marks that would leave no surge are
+    ignored; a page too short for a surge is kept whole, or its articles if it has any.
     """
     found = lines(page or "")
-    if any(line.article for line in found):
-        return "\n".join(line.text for line in found if line.article)
-    weights = [line.weight for line in found]
-    sums = [sum(weights[i:i + WINDOW_LINES]) for i in range(len(weights))]
-    kept, inside = [], False
-    for line, total in zip(found, sums):
-        inside = total > 0 if inside else total >= SURGE
-        if inside and line.weight:
-            kept.append(line.text)
-    return "\n".join(kept or [line.text for line in found if line.weight])
+    inside = surges(found)
+    if not any(inside):
+        unmarked = lines(page or "", marks=False)
+        if any(surges(unmarked)):
+            found, inside = unmarked, surges(unmarked)
+    articles = {line.article for line, has in zip(found, inside) if has} - {0}
+    if articles:
+        plain = any(any(surges(list(part))) for article, part in groupby(found, lambda line: line.article) if not article)
+        return "\n".join(line.text for line, has in zip(found, inside) if line.article in articles or plain and has)
+    if any(inside):
+        return "\n".join(line.text for line, has in zip(found, inside) if has)
+    return "\n".join([line.text for line in found if line.article] or [line.text for line in found if line.weight])
 
 
 def extract(pages: DataFrame) -> DataFrame:
