@@ -95,6 +95,14 @@ def test_main_text_beside_teasers():
     assert main_text.main_text(teasers + page).split("\n") == story
 
 
+def test_main_text_keeps_marked_headings_wrappers_and_links():
+    story = "Words of the story go on and on. " * 4
+    page = f"<div class='content no-sidebar'><p>{story}</p><h2 id='related'>Work</h2><p><a>See there</a></p><p>Copyright law is old.</p><p>{story}</p></div>"
+    expected = [story.strip(), "Work", "See there", "Copyright law is old.", story.strip()]
+    assert main_text.main_text(page).split("\n") == expected
+    assert main_text.main_text(page.replace("no-sidebar", "social")).split("\n") == expected
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "plain"), (4, "u", "<p>a <b"), (4, "u", "<nav>never closed")], "page_id long, url string, html string")
     assert [r.text for r in main_text.extract(pages).collect()] == ["", "", "plain", "a <b", ""]

@@ -32,7 +32,9 @@ BLOCKS = frozenset(
     "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | DROPPED
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark boilerplate.
+#: Elements that no mark drops.
+UNMARKED = frozenset("html body h1 h2 h3 h4 h5 h6".split())
+#: Classes, ids and roles that mark boilerplate.
 MARKS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pagination pager popup "
@@ -52,7 +54,7 @@ class Line(NamedTuple):
 
 
 def _marked(attributes: str) -> bool:
-    return any(MARKS & set(re.split(r"[^a-z]+", "".join(found).lower())) for found in NAMED.findall(attributes))
+    return any(MARKS & set("".join(found).lower().split()) for found in NAMED.findall(attributes))
 
 
 def lines(page: str, marks: bool = True) -> list[Line]:
@@ -90,7 +92,7 @@ def lines(page: str, marks: bool = True) -> list[Line]:
             depth += (name == dropped) * (-1 if closing else not attributes.endswith("/"))
         elif name in BLOCKS:
             close()
-            if not closing and name not in EMPTY and (name in DROPPED or marks and name not in ("body", "html") and _marked(attributes)):
+            if not closing and name not in EMPTY and (name in DROPPED or marks and name not in UNMARKED and _marked(attributes)):
                 dropped, depth = name, 1
         elif name == "a":
             links = 0 if closing else 1
