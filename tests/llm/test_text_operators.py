@@ -103,6 +103,14 @@ def test_edited_texts(spark, rows, empty):
     assert winnowing.compare_with_edit(empty).count() == 0
 
 
+def test_texts_without_gaps_are_compared_by_character(spark):
+    rng = random.Random(8)
+    for first, last in (("一", "龥"), ("ก", "ฮ"), ("ぁ", "ん")):
+        texts = ["".join(chr(rng.randint(ord(first), ord(last))) for _ in range(300)) for _ in range(2)]
+        got = winnowing.compare_with_edit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        assert all(0.4 < r.near_edited < 0.7 and r.near_next < 0.1 for r in got)
+
+
 def test_repeated_passages_match_brute_force(spark, docs, rows, empty):
     rng, twice = random.Random(7), []
     for i in range(100, 140, 2):  # the later text has the passage a second time, with another end

@@ -3,7 +3,8 @@
 Every run of ``GRAM`` words is hashed; of every ``WINDOW`` consecutive hashes the
 smallest is kept, the rightmost one on ties. Two texts that share a run of
 ``GRAM + WINDOW - 1`` words therefore share a kept hash, and hashes kept by
-chance need at least ``GRAM`` words in common.
+chance need at least ``GRAM`` words in common. In scripts that put no gaps
+between words, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tidemark.operators.expand import stable_row_number
 GRAM = 3
 WINDOW = 4
 LAST = (1 << 31) - 1
+#: A character of a script without gaps between words.
+GAPLESS = "([" + "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "])"
 
 
 def grams(tokens: Column) -> Column:
@@ -52,7 +55,9 @@ def kept(runs: Column) -> Column:
 
 def keep_runs(df: DataFrame, text: str, name: str) -> DataFrame:
     """Adds the kept runs of a text as the column ``name``."""
-    df = df.withColumn("_words", words(F.col(text)))
+    spaced = F.when(F.octet_length(text) == F.char_length(text), F.col(text)).otherwise(F.regexp_replace(text, GAPLESS, " $1 "))
+    df = df.withColumn("_spaced", spaced)
+    df = df.withColumn("_words", words(F.col("_spaced"))).drop("_spaced")
     df = df.withColumn("_grams", grams(F.col("_words"))).drop("_words")
     return df.withColumn(name, kept(F.col("_grams"))).drop("_grams")
 
