@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language, licenses, main_text, mixing, passages, simhash, token_counts, toxicity, winnowing
+from tidemark.llm import decontamination, language, licenses, main_text, mixing, passages, ranking, simhash, token_counts, toxicity, vector_search, winnowing
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens in each document, for the byte-level vocabulary in ``TOKENIZER_DIR``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranking.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
