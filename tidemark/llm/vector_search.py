@@ -47,7 +47,7 @@ def axes(vectors: np.ndarray, table: int) -> np.ndarray:
         turned = turned * turn
         half = 1
         while half < width:
-            pairs = turned.reshape(n, -1, 2, half)
+            pairs = turned.reshape(n, width // (2 * half), 2, half)
             turned = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(n, width)
             half *= 2
     return np.concatenate([turned, -turned], 1)
