@@ -15,6 +15,9 @@ JOBS = {
                "extract_load_window", "order_status_durations"],
     "tier_feed": ["change_feed_range", "update_audit_pairs", "table_as_of_version", "table_as_of_time",
                   "change_history_summary", "feed_to_scd2", "expire_feed_history"],
+    "erasure": ["erase_deleted_customers"],
+    "exposure": ["tier_exposure_history"],
+    "daily": ["daily_gold_build"],
     "extracts": ["snapshot_diff_feed", "customer_snapshot_scd2"],
     "medallion": ["bronze_to_silver", "medallion_refresh", "gold_data_tests", "not_null_check", "unique_key_check",
                   "orphan_key_check", "revenue_weight_check", "fee_above_revenue_check", "fact_revenue_lookback",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from tidemark.plans import customers, extracts, layout, medallion, messages, orders, reporting, star, tier_feed
+from tidemark.plans import customers, daily, erasure, exposure, extracts, layout, medallion, messages, orders, reporting, star, tier_feed
 from tidemark.streaming import cdc, feed_audit, profiles
 
-MODULES = [reporting, medallion, customers, orders, tier_feed, extracts, messages, star, layout, cdc, feed_audit,
-           profiles]
+MODULES = [reporting, medallion, daily, customers, erasure, orders, tier_feed, exposure, extracts, messages, star, layout,
+           cdc, feed_audit, profiles]
 
 
 def catalogue() -> dict:
@@ -18,6 +18,6 @@ def catalogue() -> dict:
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
                 continue
             code = getattr(fn, "__code__", None)
-            if code is not None and code.co_varnames[:2] == ("spark", "raw_dir"):
+            if code is not None and code.co_varnames[:code.co_argcount - len(fn.__defaults__ or ())] == ("spark", "raw_dir"):
                 jobs[name] = fn
     return jobs

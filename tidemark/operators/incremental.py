@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import date_lit, ts_lit, utc
 from tidemark.operators.merge import upsert
 from tidemark.sources.io import path_exists, write_append
+from tidemark.sources.tables import schema_columns
 
 EPOCH = utc(1900, 1, 1)
 CONTROL_SCHEMA = (
@@ -110,32 +111,26 @@ def incremental_lookback(target: DataFrame | None, source: DataFrame, key: str,
     return upsert(target, recent, [key])
 
 
-def upsert_partitions(
-    spark: SparkSession,
-    table_path: str,
-    schema: str,
-    changes: DataFrame,
-    key: str,
-    part_col: str,
-    staging_path: str,
-) -> None:
-    """Upsert ``changes`` by ``key`` into a table partitioned by ``part_col``, rewriting only
-    the partitions that change.
+def stage_upsert(spark: SparkSession, table_path: str, schema: str, changes: DataFrame, key: str, part_col: str, staging_path: str) -> None:
+    """Write the new contents of the partitions that an upsert of ``changes`` touches to ``staging_path``.
 
-    Affected partitions are those receiving a changed row and those holding
-    an older version of a changed key. Their new contents are staged first
-    (the staged copy no longer depends on the table), then written over just
-    those partitions with dynamic partition overwrite.
+    These are the partitions receiving a changed row and those holding an older
+    version of a changed key. The table itself is only read.
     """
     target = spark.read.schema(schema).parquet(table_path)
     keys = changes.select(key)
     replaced = target.join(keys, key, "left_semi")
     affected = changes.select(part_col).union(replaced.select(part_col)).distinct()
     kept = target.join(affected, part_col, "left_semi").join(keys, key, "left_anti")
-    rewritten = kept.unionByName(changes.select(*target.columns))
-    rewritten.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(schema).parquet(staging_path).select(*target.columns)
-    emptied = replaced.join(staged, part_col, "left_anti").select(F.col(part_col).cast("string")).distinct().collect()
+    kept.unionByName(changes.select(*target.columns)).write.mode("overwrite").parquet(f"{staging_path}/rows")
+    staged = spark.read.schema(schema).parquet(f"{staging_path}/rows")
+    emptied = replaced.join(staged, part_col, "left_anti").select(F.col(part_col).cast("string")).distinct()
+    emptied.write.mode("overwrite").parquet(f"{staging_path}/emptied")
+
+
+def apply_staged(spark: SparkSession, table_path: str, schema: str, part_col: str, staging_path: str) -> None:
+    """Put staged partitions in place of the table's own. Stopped halfway, it can be repeated from the staged copy."""
+    staged = spark.read.schema(schema).parquet(f"{staging_path}/rows").select(*schema_columns(schema))
     (
         staged.hint("rebalance", part_col)
         .write.mode("overwrite")
@@ -144,6 +139,21 @@ def upsert_partitions(
         .parquet(table_path)
     )
     # Dynamic overwrite leaves partitions alone that get no rows: those whose last row moved away are emptied here.
-    for row in emptied:
+    for row in spark.read.schema(f"{part_col} string").parquet(f"{staging_path}/emptied").collect():
         folder = f"{table_path}/{part_col}={row[0]}"
         staged.drop(part_col).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    table_path: str,
+    schema: str,
+    changes: DataFrame,
+    key: str,
+    part_col: str,
+    staging_path: str,
+) -> None:
+    """Upsert ``changes`` by ``key`` into a table partitioned by ``part_col``, rewriting only
+    the partitions that change (see :func:`stage_upsert`)."""
+    stage_upsert(spark, table_path, schema, changes, key, part_col, staging_path)
+    apply_staged(spark, table_path, schema, part_col, staging_path)

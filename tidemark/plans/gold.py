@@ -7,6 +7,7 @@ look-back (see :mod:`tidemark.operators.incremental`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,6 +23,11 @@ SLA_DEFAULTS = {"service_category": "Khac", "max_delivery_hours": 48, "penalty_r
 
 CALENDAR_START = date(2024, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
+# Public holidays: New Year, Reunification Day, Labour Day and National Day.
+HOLIDAYS = (
+    date(2025, 1, 1), date(2025, 4, 30), date(2025, 5, 1), date(2025, 9, 2),
+    date(2026, 1, 1), date(2026, 4, 30), date(2026, 5, 1),
+)
 
 
 def dim_service(services: DataFrame, sla: DataFrame) -> DataFrame:
@@ -37,11 +43,8 @@ def dim_service(services: DataFrame, sla: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """Inclusive calendar from ``start`` to ``end``; ``day_of_week`` counts Sunday as 1."""
-    days = (end - start).days
-    d = F.date_add(date_lit(start), F.col("id").cast("int"))
-    return spark.range(0, days + 1).select(d.alias("date_id")).select(
+def _with_fields(days: DataFrame) -> DataFrame:
+    return days.select(
         "date_id",
         F.year("date_id").alias("year"),
         F.month("date_id").alias("month"),
@@ -51,11 +54,18 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
     )
 
 
-def holiday_calendar(spark: SparkSession, holidays, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
-    """The calendar with an ``is_holiday`` flag for the given dates."""
-    cal = dim_date(spark, start, end)
+def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """Inclusive calendar from ``start`` to ``end``; ``day_of_week`` counts Sunday as 1."""
+    d = F.date_add(date_lit(start), F.col("id").cast("int"))
+    return _with_fields(spark.range(0, (end - start).days + 1).select(d.alias("date_id")))
+
+
+def booking_calendar(shipments: DataFrame, holidays: Sequence[date] = HOLIDAYS) -> DataFrame:
+    """Every day of the years in which shipments were booked, with an ``is_holiday`` flag."""
+    first, last = (f(utc_date("created_at")) for f in (F.min, F.max))
+    span = shipments.agg(F.sequence(F.make_date(F.year(first), F.lit(1), F.lit(1)), F.make_date(F.year(last), F.lit(12), F.lit(31))).alias("days"))
     flag = F.col("date_id").isin([date_lit(h) for h in holidays]) if holidays else F.lit(False)
-    return cal.withColumn("is_holiday", flag)
+    return _with_fields(span.select(F.explode("days").alias("date_id"))).withColumn("is_holiday", flag)
 
 
 REVENUE_FACT_COLS = [
@@ -84,13 +94,13 @@ class Gold:
     fact_delivery_remuneration: DataFrame
 
 
-def build_gold(spark: SparkSession, silver, sla: DataFrame) -> Gold:
-    """Full-load gold tables from the silver tables and the service-level lookup."""
+def build_gold(silver, sla: DataFrame, shipments: DataFrame) -> Gold:
+    """Full-load gold tables from the silver tables, the service-level lookup and the raw bookings, whose years the calendar covers."""
     return Gold(
         dim_customer=silver.customers,
         dim_pos_location=silver.pos_locations,
         dim_service=dim_service(silver.services, sla),
-        dim_date=dim_date(spark),
+        dim_date=booking_calendar(shipments),
         fact_revenue=fact_revenue(silver.revenue),
         fact_delivery_remuneration=fact_delivery_remuneration(silver.delivery),
     )

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date
 from tidemark.operators.joins import pruned_star_join
 from tidemark.operators.layout import DEFAULT_TARGET_BYTES, cluster_zorder, files_for, partition_profile, table_profile
-from tidemark.plans.gold import CALENDAR_START, fact_revenue, holiday_calendar
+from tidemark.plans.gold import HOLIDAYS, booking_calendar, fact_revenue
 from tidemark.plans.medallion import FACT_REVENUE_SCHEMA
 from tidemark.plans.silver import clean_revenue
 from tidemark.session import new_workspace
 from tidemark.sources.io import write_overwrite, write_partitioned
 from tidemark.sources.tables import read_stored, read_table, table_path
 
-# Public holidays used by the holiday report: New Year, Reunification Day,
-# Labour Day and National Day.
-HOLIDAYS = [
-    date(2025, 1, 1), date(2025, 4, 30), date(2025, 5, 1), date(2025, 9, 2),
-    date(2026, 1, 1), date(2026, 4, 30), date(2026, 5, 1),
-]
 CALENDAR_SCHEMA = (
     "date_id date, year int, month int, day int, quarter int, day_of_week int, is_holiday boolean"
 )
@@ -43,12 +34,12 @@ def holiday_revenue(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def holiday_pruned_revenue(spark: SparkSession, raw_dir: str, holidays=tuple(HOLIDAYS)) -> DataFrame:
+def holiday_pruned_revenue(spark: SparkSession, raw_dir: str, holidays=HOLIDAYS) -> DataFrame:
     """Revenue on holidays, reading only the fact partitions of holiday dates."""
     ws = new_workspace(spark, "holiday_pruned_revenue")
     fact_path, cal_path = f"{ws}/fact_revenue", f"{ws}/dim_date"
     write_partitioned(fact_revenue(clean_revenue(read_table(spark, raw_dir, "shipments"))), fact_path, ["created_date"])
-    write_overwrite(holiday_calendar(spark, list(holidays)), cal_path)
+    write_overwrite(booking_calendar(read_table(spark, raw_dir, "shipments"), holidays), cal_path)
     fact = spark.read.schema(FACT_REVENUE_SCHEMA).parquet(fact_path)
     calendar = read_stored(spark, cal_path, CALENDAR_SCHEMA)
     return holiday_revenue(fact, calendar)
@@ -63,10 +54,9 @@ def zorder_cluster_shipments(spark: SparkSession, raw_dir: str, target_bytes: in
     return read_stored(spark, f"{ws}/fact_revenue", FACT_REVENUE_SCHEMA)
 
 
-def dim_date_calendar(spark: SparkSession, raw_dir: str, holidays=tuple(HOLIDAYS)) -> DataFrame:
-    """The days on which shipments were booked, from the first to the last, with their calendar fields and holidays."""
-    first, last = read_table(spark, raw_dir, "shipments").agg(*[f(utc_date("created_at")) for f in (F.min, F.max)]).first()
-    return holiday_calendar(spark, list(holidays), first or CALENDAR_START, last or CALENDAR_START)
+def dim_date_calendar(spark: SparkSession, raw_dir: str, holidays=HOLIDAYS) -> DataFrame:
+    """Every day of the years in which shipments were booked, with calendar fields and holidays."""
+    return booking_calendar(read_table(spark, raw_dir, "shipments"), holidays)
 
 
 def partition_skew_profile(spark: SparkSession, raw_dir: str, partitions: int | None = None) -> DataFrame:

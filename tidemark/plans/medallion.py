@@ -26,7 +26,7 @@ from tidemark.plans.gold import GOLD_TABLES, Gold, build_gold, fact_delivery_rem
 from tidemark.plans.silver import Silver, clean_delivery, clean_revenue, run_bronze_to_silver, silver_from_raw
 from tidemark.session import new_workspace
 from tidemark.sources.io import write_overwrite, write_partitioned
-from tidemark.sources.tables import read_stored, read_table
+from tidemark.sources.tables import read_stored, read_table, read_tables
 
 # The declared not-null tests of the gold layer: (table, column).
 NOT_NULL_TESTS = [
@@ -70,7 +70,7 @@ FACT_DELIVERY_SCHEMA = (
 
 def lazy_gold(spark: SparkSession, raw_dir: str) -> Gold:
     """Gold tables as lazy plans over the raw tables (no writes)."""
-    return build_gold(spark, silver_from_raw(spark, raw_dir), read_table(spark, raw_dir, "service_sla"))
+    return build_gold(silver_from_raw(spark, raw_dir), *read_tables(spark, raw_dir, "service_sla", "shipments"))
 
 
 def write_gold(gold: Gold, gold_dir: str) -> None:
@@ -158,7 +158,7 @@ def run_refresh(spark: SparkSession, raw_dir: str, out_dir: str, sla_path: str |
     """Raw to silver (written), silver to gold (written), then the data tests (written, never raising)."""
     silver: Silver = run_bronze_to_silver(spark, raw_dir, f"{out_dir}/silver")
     sla = read_table(spark, raw_dir, "service_sla") if sla_path is None else _read_sla(spark, sla_path)
-    gold = build_gold(spark, silver, sla)
+    gold = build_gold(silver, sla, read_table(spark, raw_dir, "shipments"))
     write_gold(gold, f"{out_dir}/gold")
     stored = read_gold(spark, f"{out_dir}/gold", gold)
     write_overwrite(data_test_results(stored).coalesce(1), f"{out_dir}/data_tests")

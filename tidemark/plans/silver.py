@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.cleanse import clean_dimension, clean_fact
 from tidemark.sources.io import write_overwrite, write_partitioned
-from tidemark.sources.tables import RAW_SCHEMAS, read_stored, read_table
+from tidemark.sources.tables import RAW_SCHEMAS, read_stored, read_tables
 
 REVENUE_TYPES = {"revenue_amount": "decimal(18,2)", "weight_kg": "double"}
 DELIVERY_TYPES = {"delivery_fee": "decimal(18,2)"}
@@ -91,17 +91,22 @@ class Silver:
     pos_locations: DataFrame
 
 
-def silver_from_raw(spark: SparkSession, raw_dir: str) -> Silver:
-    """All five silver tables as lazy plans over the raw tables."""
+def silver_from_tables(shipments: DataFrame, deliveries: DataFrame, accounts: DataFrame, services: DataFrame, offices: DataFrame) -> Silver:
+    """All five silver tables as lazy plans over the given raw tables."""
     return Silver(
-        revenue=clean_revenue(read_table(spark, raw_dir, "shipments")),
-        delivery=clean_delivery(read_table(spark, raw_dir, "deliveries")),
-        customers=clean_customers(read_table(spark, raw_dir, "customer_accounts")),
-        services=clean_services(read_table(spark, raw_dir, "parcel_services")),
-        pos_locations=clean_pos_locations(read_table(spark, raw_dir, "post_offices")),
+        revenue=clean_revenue(shipments),
+        delivery=clean_delivery(deliveries),
+        customers=clean_customers(accounts),
+        services=clean_services(services),
+        pos_locations=clean_pos_locations(offices),
     )
 
 
+def silver_from_raw(spark: SparkSession, raw_dir: str) -> Silver:
+    """All five silver tables as lazy plans over the raw tables."""
+    return silver_from_tables(*read_tables(spark, raw_dir, "shipments", "deliveries", "customer_accounts", "parcel_services", "post_offices"))
+
+
 SILVER_SCHEMAS = {
     "revenue": RAW_SCHEMAS["shipments"],
     "delivery": RAW_SCHEMAS["deliveries"],
