@@ -27,12 +27,13 @@ ACCEPTED_KINDS = {
 def payload(col: str | Column) -> Column:
     """The payload as a VARIANT; NULL when it is not one well-formed JSON document.
 
-    The parser stops at the end of the first document. Wrapped in an object with
-    a field behind it, a payload with anything after its document fails to parse.
+    The parser stops at the end of the first document and ignores what follows. The
+    payload is therefore parsed as the first of two list elements, and counts only if the
+    second is the hash of its text: no payload can close the list itself and hold its own hash.
     """
     text = F.col(col) if isinstance(col, str) else col
-    wrapped = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit(',"end":1}')))
-    return F.when(F.try_variant_get(wrapped, "$.end", "int") == 1, F.try_variant_get(wrapped, "$.d", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def parse_once(df: DataFrame, col: str, name: str = "_v") -> DataFrame:

@@ -45,7 +45,8 @@ def merge(
     Several source rows matching one target row make the job fail at run time
     (through ``raise_error``) instead of silently picking one. Repeated source
     keys are found with a partially aggregated count, so a hot key never
-    lands whole in one task.
+    lands whole in one task. With ``extra_match``, the matches of each target row are
+    counted after the whole condition, for the keys that repeat.
     """
     cols = target.columns
     key_match = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in on]
@@ -54,10 +55,14 @@ def merge(
         cond = cond & c
     if extra_match is not None:
         cond = cond & extra_match
-    t = target.withColumn("_t_present", F.lit(True)).alias("t")
     repeated = (
         source.groupBy(*on).agg(F.count(F.lit(1)).alias("_s_matches")).where(F.col("_s_matches") > 1)
     )
+    if extra_match is not None:
+        rows = target.join(repeated, list(on), "left_semi").distinct().alias("t")
+        found = rows.join(source.join(repeated, list(on), "left_semi").alias("s"), cond).groupBy([F.col(f"t.{c}") for c in cols])
+        repeated = found.agg(F.count(F.lit(1)).alias("_s_matches")).where("_s_matches > 1").select(*on, "_s_matches").dropDuplicates(list(on))
+    t = target.withColumn("_t_present", F.lit(True)).alias("t")
     counted = source.withColumn("_s_present", F.lit(True)).join(repeated, list(on), "left")
     s = counted.alias("s")
     joined = t.join(s, cond, "full_outer")
@@ -115,10 +120,11 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     Rows with a NULL key match nothing and are all inserted.
     """
     known = reduce(and_, [F.col(k).isNotNull() for k in keys])
-    repeated = known & (F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
-    source = source.withColumn("_repeated", repeated).where(
+    again = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    unique = source.where(known).withColumn("_repeated", again).where(
         F.when(F.col("_repeated"), F.raise_error(F.lit("upsert: several source rows have the same key"))).otherwise(F.lit(True))
     ).drop("_repeated")
+    source = unique.unionByName(source.where(~known))  # rows without a key never meet in one task
     if target is None:
         return source
     source = source.select(*target.columns)

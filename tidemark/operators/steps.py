@@ -25,6 +25,10 @@ class StepLog:
         self.spark, self.path, self.run = spark, path, run
         self._done = {r.step for r in self._rows(spark, path) if r.run == run}
 
+    def last(self) -> str | None:
+        """The greatest name among this run's finished steps."""
+        return max(self._done, default=None)
+
     @staticmethod
     def _rows(spark: SparkSession, path: str) -> list[Row]:
         return spark.read.schema(STEPS_SCHEMA).parquet(path).collect() if path_exists(spark, path) else []

@@ -17,6 +17,7 @@ from tidemark.functions.columns import ts_lit
 from tidemark.operators.incremental import apply_staged, lookback_bound, stage_upsert
 from tidemark.operators.snapshots import snapshot_scd2
 from tidemark.operators.steps import StepLog
+from tidemark.plans.extracts import CHECKED, HISTORY_SCHEMA, KEYS
 from tidemark.plans.gold import GOLD_TABLES, Gold, build_gold
 from tidemark.plans.medallion import FACT_DELIVERY_SCHEMA, FACT_REVENUE_SCHEMA, data_test_results
 from tidemark.plans.silver import read_silver, silver_from_tables, write_silver
@@ -30,7 +31,6 @@ LOOKBACK_DAYS = 2
 #: Schema and date column, by which it is partitioned, of each fact.
 FACTS = {"fact_revenue": (FACT_REVENUE_SCHEMA, "created_date"), "fact_delivery_remuneration": (FACT_DELIVERY_SCHEMA, "delivered_date")}
 LOG_SCHEMA = "run_start timestamp, table_name string, rows_affected bigint, total_rows bigint"
-HISTORY_SCHEMA = "customer_id string, customer_name string, customer_type string, valid_from timestamp, valid_to timestamp, is_current boolean"
 
 
 def morning_runs(first: date = FIRST_DAY, days: int = DAYS) -> list[datetime]:
@@ -79,7 +79,7 @@ class DailyBuild:
 
     def _snapshot(self, customers: DataFrame, start: datetime, name: str, earlier: list[str]) -> None:
         before = read_stored(self.spark, f"{self.ws}/customer_history/run={earlier[-1]}", HISTORY_SCHEMA) if earlier else None
-        history = snapshot_scd2(before, customers, ["customer_id"], ["customer_name", "customer_type"], ts_lit(start))
+        history = snapshot_scd2(before, customers, KEYS, CHECKED, ts_lit(start))
         write_overwrite(history, f"{self.ws}/customer_history/run={name}")
 
     def _load_fact(self, steps: StepLog, table: str, source: DataFrame, staging: str, first: bool) -> None:

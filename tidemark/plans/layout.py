@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import pruned_star_join
-from tidemark.operators.layout import DEFAULT_TARGET_BYTES, cluster_zorder, files_for, partition_profile, table_profile
+from tidemark.operators.layout import DEFAULT_TARGET_BYTES, cluster_zorder, files_for, partition_profile, rebalance, table_profile
 from tidemark.plans.gold import HOLIDAYS, booking_calendar, fact_revenue
 from tidemark.plans.medallion import FACT_REVENUE_SCHEMA
 from tidemark.plans.silver import clean_revenue
@@ -63,7 +63,7 @@ def partition_skew_profile(spark: SparkSession, raw_dir: str, partitions: int |
     """Rows per engine partition of the revenue rows hash-partitioned by customer."""
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     revenue = clean_revenue(read_table(spark, raw_dir, "shipments"))
-    return partition_profile(revenue.repartition(n, "customer_id"))
+    return partition_profile(rebalance(revenue, n, ["customer_id"]))
 
 
 def table_file_profile(spark: SparkSession, raw_dir: str, table: str = "shipments") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import offset_number, utc
 from tidemark.operators.cdc import soft_delete
-from tidemark.operators.cleanse import fill_defaults
+from tidemark.operators.cleanse import after_offset, fill_defaults
 from tidemark.operators.drift import field, parse_once, split_valid
 from tidemark.operators.windows import first_per_key, latest_per_key
 from tidemark.sources.io import land_raw
@@ -202,7 +202,7 @@ class ProfileLoad:
         if fields:
             self.fields = dict(fields)
         last, number = self.last_offset(), self.last_run() + 1
-        batch = landed if last is None else landed.where(offset_number("kafka_offset") > F.lit(last))
+        batch = landed if last is None else after_offset(landed, "kafka_offset", last + 1)
         valid, invalid = split_valid(batch, "raw_payload", self.fields, required=["customer_id"],
                                      keep=["kafka_offset", "ingest_timestamp"])
         first_copy = first_per_key(valid, ["kafka_offset"], ["ingest_timestamp"])
@@ -251,7 +251,7 @@ def land_messages(batch: DataFrame, landing: str) -> None:
 
     key = ["topic", "kafka_offset"]
     first = batch.groupBy(*key).agg(F.min(F.struct("ingest_timestamp", "raw_payload")).alias("m")).select(*key, "m.*")
-    if path_exists(batch.sparkSession, f"{landing}/_SUCCESS"):
+    if path_exists(batch.sparkSession, landing):  # a run that was cut short may have left files, but no marker
         landed = batch.sparkSession.read.schema(first.schema).parquet(landing).select(*key)
         first = first.join(landed, key, "left_anti")
     write_append(first, landing)

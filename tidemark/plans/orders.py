@@ -27,7 +27,7 @@ from tidemark.operators.quality import audit_rules, filter_valid
 from tidemark.operators.windows import first_per_key, latest_per_key
 from tidemark.session import new_workspace
 from tidemark.sources.io import write_overwrite
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import RAW_SCHEMAS, read_stored, read_table
 
 SPLIT = utc(2026, 4, 1)
 STALE_BEFORE = utc(2026, 6, 1)
@@ -141,12 +141,17 @@ def valid_orders_and_counters(spark: SparkSession, raw_dir: str):
 
 
 def filter_valid_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Order records that pass every rule; the rule counters come from the same pass.
+    """Order records that pass every rule, stored together with the rule counters of the same pass."""
+    return store_valid_orders(spark, raw_dir, new_workspace(spark, "filter_valid_orders"))
 
-    Use :func:`valid_orders_and_counters` to read the counters after an action.
-    """
-    clean, _ = valid_orders_and_counters(spark, raw_dir)
-    return clean
+
+def store_valid_orders(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """Writes the clean records to ``orders`` and the counters of that write to ``order_audit``; returns the records."""
+    clean, counters = valid_orders_and_counters(spark, raw_dir)
+    write_overwrite(clean, f"{out_dir}/orders")
+    counted = {name: int(n) for name, n in counters.get.items()}
+    write_overwrite(spark.createDataFrame([tuple(counted.values())], ", ".join(f"{name} bigint" for name in counted)).coalesce(1), f"{out_dir}/order_audit")
+    return read_stored(spark, f"{out_dir}/orders", RAW_SCHEMAS["customer_orders"])
 
 
 def extract_load_window(

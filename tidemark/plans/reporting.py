@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import reports
+from tidemark.operators.cleanse import add_month_partition
 from tidemark.operators.enrich import hours_between, rate_delivery_fee, rate_revenue
 from tidemark.operators.joins import salted_join
-from tidemark.functions.columns import utc_date
 from tidemark.plans.gold import SLA_DEFAULTS, dim_service, fact_delivery_remuneration, fact_revenue
 from tidemark.plans.silver import (
     clean_customers,
@@ -173,9 +173,8 @@ def late_delivery_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     levels = _dim_service(spark, raw_dir).select("service_id", "max_delivery_hours")
     joined = rev.join(dlv, "shipment_id", "inner").join(levels, "service_id", "left")
     limit = F.coalesce(F.col("max_delivery_hours"), F.lit(SLA_DEFAULTS["max_delivery_hours"]))
-    flagged = joined.select(
-        "dest_pos_id",
-        F.date_format(utc_date("delivered_at"), "yyyy-MM").alias("month"),
+    flagged = add_month_partition(joined, "delivered_at", "month").select(
+        "dest_pos_id", "month",
         (hours_between("created_at", "delivered_at") > limit).alias("_late"),
     )
     per_office = flagged.groupBy("dest_pos_id", "month").agg(
