@@ -103,6 +103,23 @@ def test_main_text_keeps_marked_headings_wrappers_and_links():
     assert main_text.main_text(page.replace("no-sidebar", "social")).split("\n") == expected
 
 
+def test_main_text_without_compound_names_of_boilerplate():
+    story = "Words of the story go on and on. " * 4
+    chat = "What a reader has to say about it all. " * 9
+    page = f"""<body class="has-comments"><div class="page sidebar-right"><article><h1>Head</h1><p>{story}</p>
+      <div class="comment-list"><p>{chat}</p></div><div class='newsletter-signup'>{chat}</div><p class=ad>Buy<p>5<!-- -->% more<script>x</script>
+      <section id="related-work"><h2>Related work</h2><p>{chat}</p></section><div class="related-links"><a href=x>Another story</a></div></article></div>
+      <section id="comments-section"><article><p>{chat}</p></article></section><div class='site-footer'><p>{chat}</p></div><div><p>{chat[:200]}</p></div></body>"""
+    assert main_text.main_text(page).split("\n") == ["Head", story.strip(), "5% more", "Related work", chat.strip()]
+
+
+def test_main_text_goes_on_after_a_list_of_links():
+    story, links = "Words of the story go on and on. " * 4, [f"Source {i}" for i in range(5)]
+    listed = "".join(f"<li><a href=x>{link}</a>" for link in links)
+    page = f"<div id=menu><ul>{listed}</ul></div><div id=text><p>{story}</p><ul>{listed}</ul><p>So it ends.</p></div><div><ul>{listed}</ul></div><div>Imprint</div>"
+    assert main_text.main_text(page).split("\n") == [story.strip(), *links, "So it ends."]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "plain"), (4, "u", "<p>a <b"), (4, "u", "<nav>never closed")], "page_id long, url string, html string")
     assert [r.text for r in main_text.extract(pages).collect()] == ["", "", "plain", "a <b", ""]

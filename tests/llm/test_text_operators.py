@@ -196,6 +196,17 @@ def test_mix_meets_targets(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_gives_small_sources_their_share(spark):
+    rng = random.Random(6)
+    rows = [(100 * s + i, "w " * rng.choice([0, 1, 3, 20]) + "v " * (s % 9), f"s{s}") for s in range(60) for i in range(1 + s % 4)]
+    rows += [(10_000 + i, "w " * 2000, "large") for i in range(40)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(0 <= r.taken <= 2 * r["size"] for r in got)
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(1, own[0].target / 100), source
+
+
 def test_seats_go_by_highest_quotients(spark):
     rng = random.Random(2)
     for seats in (0, 3, 11, 250):

@@ -13,7 +13,9 @@ from tidemark.operators.joins import bounded_broadcast
 WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
 MOST_REPEATS = 2
+#: Tokens of a block at most, and blocks that a source is cut into at least, as far as it has the tokens.
 BLOCK_TOKENS = 32
+LEAST_BLOCKS = 64
 SHARD_TOKENS = 1 << 22
 SEED = 17
 #: A prime above any number of blocks in a shard: stepping by it visits every block once.
@@ -68,11 +70,12 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGE
     """``doc_id, source, size, source_size, target, taken``, one row per document.
 
     Each source is dealt into shards of about ``shard_tokens``; the documents of a
-    shard stand in seeded order and are cut into equal blocks of about
-    ``block_tokens``. Sources, then their shards, get whole numbers of blocks by
-    highest quotients. A shard takes all its blocks as often as its quota allows,
-    and a seeded choice of them once more. ``taken`` counts the tokens of the
-    document in taken blocks, repeats included.
+    shard stand in seeded order and are cut into equal blocks of ``block_tokens``, or
+    less in a small source. Sources, then their shards, get quotas by highest quotients.
+    Quotas count single tokens, so that the smallest source gets its share too. A shard
+    takes all its blocks as often as its quota allows, and a seeded choice of them once
+    more for the rest. ``taken`` counts the tokens of the document in taken blocks,
+    repeats included.
 
     A NULL text has no tokens; documents without tokens take none. A NULL source
     is a source of its own, repeated rows are separate documents, and an empty
@@ -81,7 +84,7 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGE
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long")
     d = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")))
     sources = stored(targets(d.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget))
-    sources = sources.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy()) / block_tokens))
+    sources = sources.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy())))
     sources = stored(sainte_lague(sources, F.col("target"), F.col("seats"), [], ["source"]).withColumn(
         "shards", F.ceil(F.greatest("source_size", F.lit(1)) / shard_tokens)).withColumnRenamed("quota", "source_quota"))
     dealt = d.join(bounded_broadcast(sources), d["source"].eqNullSafe(sources["source"])).drop(sources["source"])
@@ -90,14 +93,16 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGE
     shards = sainte_lague(shards, F.col("shard_size"), F.col("source_quota"), ["source"], ["shard"])
     line = Window.partitionBy("source", "shard").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("first", F.coalesce(F.sum("size").over(line), F.lit(0)))
-    s = shards.select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota")
+    s = shards.select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size",
+                      F.least("quota", MOST_REPEATS * F.col("shard_size")).alias("quota"))
     placed = placed.join(s, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")), "left")
-    placed = placed.withColumn("blocks", F.greatest(F.round(F.col("shard_size") / block_tokens), F.lit(1)).cast("long"))
+    block = F.least(F.lit(block_tokens), F.greatest(F.col("source_size") / LEAST_BLOCKS, F.lit(1)))
+    placed = placed.withColumn("blocks", F.greatest(F.round(F.col("shard_size") / block), F.lit(1)).cast("long"))
+    placed = placed.withColumn("once_more", F.round(F.col("quota") % F.col("shard_size") * F.col("blocks") / F.col("shard_size")))
     taken = F.expr(f"""
         aggregate(sequence(((first + 1) * blocks - 1) div shard_size, ((first + size) * blocks - 1) div shard_size), 0L,
             (sum, b) -> sum
                 + (least(first + size, (b + 1) * shard_size div blocks) - greatest(first, b * shard_size div blocks))
-                * (least(quota, {MOST_REPEATS} * blocks) div blocks
-                   + if(pmod(b * ({STRIDE} % blocks) + {seed}, blocks) < least(quota, {MOST_REPEATS} * blocks) % blocks, 1, 0)))""")
+                * (quota div shard_size + if(pmod(b * ({STRIDE} % blocks) + {seed}, blocks) < once_more, 1, 0)))""")
     return placed.select("doc_id", "source", "size", "source_size", "target",
                          F.when(F.col("size") > 0, taken).otherwise(F.lit(0).cast("long")).alias("taken"))
