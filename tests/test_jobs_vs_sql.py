@@ -18,6 +18,8 @@ JOBS = {
     "erasure": ["erase_deleted_customers"],
     "exposure": ["tier_exposure_history"],
     "daily": ["daily_gold_build"],
+    "order_history": ["order_history_star"],
+    "known_history": ["bitemporal_customer_history"],
     "extracts": ["snapshot_diff_feed", "customer_snapshot_scd2"],
     "medallion": ["bronze_to_silver", "medallion_refresh", "gold_data_tests", "not_null_check", "unique_key_check",
                   "orphan_key_check", "revenue_weight_check", "fee_above_revenue_check", "fact_revenue_lookback",

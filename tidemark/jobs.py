@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from tidemark.plans import customers, daily, erasure, exposure, extracts, layout, medallion, messages, orders, reporting, star, tier_feed
+from tidemark.plans import customers, daily, erasure, exposure, extracts, known_history, layout, medallion, messages, order_history, orders, reporting, star, tier_feed
 from tidemark.streaming import cdc, feed_audit, profiles
 
-MODULES = [reporting, medallion, daily, customers, erasure, orders, tier_feed, exposure, extracts, messages, star, layout,
+MODULES = [reporting, medallion, daily, customers, erasure, orders, tier_feed, exposure, extracts, messages, star, order_history, known_history, layout,
            cdc, feed_audit, profiles]
 
 
