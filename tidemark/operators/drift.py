@@ -9,11 +9,11 @@ set of fields; unknown fields are dropped and absent fields are NULL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # JSON value kinds accepted for each declared field type, as named by schema_of_variant.
 ACCEPTED_KINDS = {
@@ -98,23 +98,65 @@ def parse_json(df: DataFrame, col: str, schema: StructType | str, keep: Sequence
     return df.select(*keep, F.from_json(F.col(col), schema).alias("_parsed")).select(*keep, "_parsed.*")
 
 
+#: Types that hold every value of those before them. Text keeps a number in plain digits.
+WIDER = ("tinyint", "smallint", "int", "bigint", "decimal(38,18)", "string")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def plain_number(text: Column) -> Column:
+    """A number's text in plain digits, without an exponent or zeros at the end of its fraction: 2.50 as 2.5, 1e3 as 1000."""
+
+    def shifted(n: Column) -> Column:
+        """The digits with the point moved by the exponent, zeros filled in."""
+        digits, point = F.concat(n["whole"], n["fraction"]), F.length(n["whole"]) + n["exponent"]
+        left = F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0)))
+        right = F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0)))
+        filled = F.struct(F.concat(left, digits, right).alias("digits"), F.greatest(point, F.lit(1)).alias("point"))
+        return _once(filled, lambda f: F.concat(F.substring(f["digits"], F.lit(1), f["point"]), F.lit("."), F.substring(f["digits"], f["point"] + 1, F.length(f["digits"]))))
+
+    parts = F.struct(F.regexp_extract(text, r"^-?(\d+)", 1).alias("whole"), F.regexp_extract(text, r"\.(\d+)", 1).alias("fraction"),
+                     F.regexp_extract(text, r"[eE]([+-]?\d+)$", 1).cast("int").alias("exponent"))
+    unsigned = F.when(text.rlike("[eE]"), _once(parts, shifted)).otherwise(F.ltrim(text, F.lit("-")))
+    plain = F.regexp_replace(F.regexp_replace(unsigned, r"^0+(?=\d)", ""), r"\.0*$|(\.\d*?)0+$", "$1")
+    signed = _once(plain, lambda p: F.when(text.startswith("-") & (p != "0"), F.concat(F.lit("-"), p)).otherwise(p))
+    return F.when(text.rlike(r"^-?\d"), signed).otherwise(text)
+
+
+def common_type(name: str, a: DataType, b: DataType) -> str:
+    """The narrower of the types in ``WIDER`` that holds all values of both; other types must be equal."""
+    if a == b:
+        return a.simpleString()
+    if a.simpleString() not in WIDER or b.simpleString() not in WIDER:
+        raise TypeError(f"column {name!r} changes type: {a} vs {b}")
+    return max(a.simpleString(), b.simpleString(), key=WIDER.index)
+
+
+def as_type(df: DataFrame, name: str, kind: str) -> Column:
+    """Column ``name`` in a type that is at least as wide, values unchanged."""
+    text = F.col(name).cast("string")
+    if kind == "string" and df.schema[name].dataType.simpleString().startswith("decimal"):
+        text = plain_number(text)
+    return (text if kind == "string" else F.col(name).cast(kind)).alias(name)
+
+
 def widen(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give both frames the union of their columns; missing ones become NULL.
 
-    A column present on both sides with different types raises instead of
-    silently converting.
+    A column whose type differs gets the common type of both sides (see
+    :func:`common_type`), so old and new values stay readable in one table.
     """
+    kinds = {f.name: f.dataType.simpleString() for f in [*target.schema, *source.schema]}
     for name in set(target.columns) & set(source.columns):
-        if target.schema[name].dataType != source.schema[name].dataType:
-            raise TypeError(f"column {name!r} changes type: {target.schema[name].dataType} vs {source.schema[name].dataType}")
-    cols = list(target.columns) + [c for c in source.columns if c not in target.columns]
+        kinds[name] = common_type(name, target.schema[name].dataType, source.schema[name].dataType)
 
-    def fill(df: DataFrame, other: DataFrame) -> DataFrame:
-        return df.select(*[
-            F.col(c) if c in df.columns else F.lit(None).cast(other.schema[c].dataType).alias(c) for c in cols
-        ])
+    def fill(df: DataFrame) -> DataFrame:
+        return df.select(*[as_type(df, c, kind) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()])
 
-    return fill(target, source), fill(source, target)
+    return fill(target), fill(source)
 
 
 def evolve_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], keep_existing: bool = False) -> DataFrame:

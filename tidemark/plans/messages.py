@@ -257,14 +257,18 @@ def land_messages(batch: DataFrame, landing: str) -> None:
     write_append(first, landing)
 
 
+def landing_batches(spark: SparkSession, raw_dir: str, cutoff: datetime) -> list[DataFrame]:
+    """All messages, as they arrive in two runs: before ``cutoff`` and after."""
+    sent = read_table(spark, raw_dir, "raw_messages").select("topic", "kafka_offset", "ingest_timestamp", "raw_payload")
+    early = F.col("ingest_timestamp") < F.lit(cutoff)
+    return [sent.where(early), sent.where(~F.coalesce(early, F.lit(False)))]
+
+
 def land_raw_messages(spark: SparkSession, raw_dir: str, cutoff: datetime = utc(2026, 3, 1)) -> DataFrame:
     """The landing table of all topics after two runs, the first up to ``cutoff``."""
     from tidemark.session import new_workspace
-    from tidemark.sources.tables import read_table
 
     landing = new_workspace(spark, "land_raw_messages")
-    sent = read_table(spark, raw_dir, "raw_messages").select("topic", "kafka_offset", "ingest_timestamp", "raw_payload")
-    early = F.col("ingest_timestamp") < F.lit(cutoff)
-    for part in (sent.where(early), sent.where(~F.coalesce(early, F.lit(False)))):
-        land_messages(part, landing)
-    return spark.read.schema(sent.schema).parquet(landing)
+    for batch in landing_batches(spark, raw_dir, cutoff):
+        land_messages(batch, landing)
+    return spark.read.schema(batch.schema).parquet(landing)
