@@ -7,9 +7,11 @@ from tidemark.operators.joins import (
     bounded_broadcast,
     broadcast_join,
     filter_by_scalar,
+    heavy_keys,
     join_with_residual,
     left_lookup,
     match_keys,
+    salted_join,
     sort_merge_join,
 )
 
@@ -71,3 +73,14 @@ def test_small_sources_inner_join_and_insert_rows(spark):
     assert [(r.service_id, r.name) for r in inner_join(fact, dim, ["service_id"]).collect()] == [("SRV_EMS", "Express")]
     more = insert_rows(dim, literal_table(spark, [("Cargo", "SRV_CAR")], "name string, service_id string"))
     assert sorted(r.service_id for r in more.collect()) == ["SRV_CAR", "SRV_EMS", "SRV_STD"]
+
+
+def test_salts_follow_the_share_of_a_key(spark):
+    big = spark.range(30000).select("id", F.when(F.col("id") % 10 < 5, 1).when(F.col("id") % 10 < 7, 2).when(F.col("id") % 10 < 8, None).otherwise(F.col("id")).alias("k"))
+    heavy = heavy_keys(big, "k", 0.05)
+    assert heavy.keys() == {1, 2} and abs(heavy[1] - 0.5) < 0.01 and abs(heavy[2] - 0.2) < 0.01
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (19, "d"), (None, "e")], "k long, v string")
+    for how in ("inner", "left"):
+        salted, plain = salted_join(big, small, "k", salts=20, how=how), big.join(small, "k", how)
+        assert salted.exceptAll(plain).count() == 0 == plain.exceptAll(salted).count()
+    assert heavy_keys(big.limit(0), "k", 0.05) == {}

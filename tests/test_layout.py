@@ -93,6 +93,16 @@ def test_zorder_narrows_file_ranges_of_both_columns(spark, tmp_path):
     assert spark.read.parquet(clustered).count() == 20000
 
 
+def test_zorder_cuts_a_frequent_value(spark, tmp_path):
+    hot = F.when(F.col("id") % 4 == 0, "HOT").otherwise(F.format_string("C%05d", F.col("id") % 997))
+    df = spark.range(60000).select(hot.alias("customer"), F.when(F.col("id") % 50 > 0, F.col("id") * 7 % 365).alias("day"), "id")
+    cluster_zorder(df, ["customer", "day"], 16).write.parquet(str(tmp_path / "z"))
+    stored = spark.read.parquet(str(tmp_path / "z"))
+    ranges = file_ranges(stored, ["customer", "day"]).collect()
+    assert max(r["rows"] for r in ranges) <= 2 * 60000 / 16 and stored.exceptAll(df).count() == 0 == df.exceptAll(stored).count()
+    assert sum(r.customer_min <= "C00500" <= r.customer_max for r in ranges) <= 12 and sum(r.day_min <= 100 <= r.day_max for r in ranges) <= 12
+
+
 def test_holiday_report_reads_only_holiday_partitions(spark, raw_small):
     df = layout.holiday_pruned_revenue(spark, raw_small)
     assert "dynamicpruning" in df._jdf.queryExecution().executedPlan().toString().lower()

@@ -409,3 +409,11 @@ def test_landing_does_not_depend_on_the_runs(spark, tmp_path):
     expected = [("a", "1", naive(T(1)), "{"), ("a", "2", naive(T(2)), None), ("b", "1", naive(T(1)), "")]
     for path in (whole, split):
         assert rows(spark.read.parquet(path), *columns) == expected
+
+
+def test_replay_check_finds_moved_and_repeated_values(spark):
+    schema = "a string, b string, n int"
+    before = spark.createDataFrame([("x", None, 1), ("y", "z", 2), ("y", "z", 2), ("k", "k", 3)], schema)
+    after = spark.createDataFrame([(None, "x", 1), ("y", "z", 2), ("k", "k", 3), ("k", "k", 3)], schema)
+    found = sorted((r.side, r.row_text) for r in check_replay(before, after, "t").collect())
+    assert found == [("added", '{"a":"k","b":"k","n":3}'), ("added", '{"b":"x","n":1}'), ("lost", '{"a":"x","n":1}'), ("lost", '{"a":"y","b":"z","n":2}')]

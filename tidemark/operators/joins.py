@@ -2,14 +2,14 @@
 
 Broadcasting is only done behind a size check or for tables with a proven
 bound: ``bounded_broadcast`` counts at most ``max_rows + 1`` rows and falls
-back to a shuffled join beyond that, and the hot-key list of ``salted_join``
-holds at most ``1 / hot_fraction`` keys. Everywhere else the plans leave the
+back to a shuffled join beyond that. Everywhere else the plans leave the
 choice to adaptive execution, which turns a sort-merge join into a broadcast
 join once it has seen the real size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,45 +62,36 @@ def sort_merge_join(a: DataFrame, b: DataFrame, on: Sequence[str], how: str = "i
     return a.hint("merge").join(b, list(on), how)
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str,
-    salts: int = 8,
-    hot_fraction: float = 0.01,
-    how: str = "inner",
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Equi-join that spreads hot keys of ``big`` over ``salts`` tasks. Same rows as a plain join.
-
-    Hot keys are those holding more than ``hot_fraction`` of ``big``'s rows, so
-    there are at most ``1 / hot_fraction`` of them and the hot-key list is safe
-    to broadcast. Rows of a hot key get a salt from a hash of ``spread_by``
-    (default: all columns); the matching rows of ``small`` are replicated once
-    per salt. Cold keys keep salt 0 and are not replicated. NULL keys never match.
+def heavy_keys(df: DataFrame, key: str, fraction: float) -> dict:
+    """Keys with more than ``fraction`` of all rows, and their share; NULL is left out.
+
+    One pass: every task sketches its most frequent keys in bounded memory, and the
+    sketches are merged. Their counts may be too high by a small part of the
+    rows, so a key near the limit may be included.
+    """
+    most = max(1, math.ceil(1 / fraction))
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(`{key}`, {most}, {min(1_000_000, 100 * most)})").alias("top")).first()
+    return {t["item"]: t["count"] / found["rows"] for t in found["top"] or [] if t["item"] is not None and t["count"] > fraction * found["rows"]}
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: str, salts: int = 100, how: str = "inner", spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Equi-join that spreads hot keys of ``big`` over several tasks. Same rows as a plain join.
+
+    All rows together would make ``salts`` pieces. A key with more rows than one piece is cut
+    in proportion to its share, by a hash of ``spread_by`` (default: all columns),
+    and the matching rows of ``small`` are repeated once per piece. Other keys stay
+    whole. NULL keys never match.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    threshold = big.select(F.count(F.lit(1)) * F.lit(hot_fraction)).scalar()
-    hot = (
-        big.where(F.col(on).isNotNull()).groupBy(on).count().where(F.col("count") > threshold)
-        .select(F.col(on), F.lit(True).alias("_hot"))
-    )
-    hot = F.broadcast(hot)
-    spread = [F.col(c) for c in (spread_by or big.columns)]
-    salted_big = (
-        big.join(hot, on, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    salted_small = (
-        small.join(hot, on, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot")
-    )
+    heavy = heavy_keys(big, on, 1 / salts)
+    if not heavy:
+        return big.join(small, on, how)
+    kind = big.schema[on].dataType
+    pieces = F.create_map(*[c for key, share in heavy.items() for c in (F.lit(key).cast(kind), F.lit(math.ceil(share * salts)))])
+    n = F.coalesce(pieces[F.col(on)], F.lit(1))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or big.columns)), n).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
     return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")
 
 

@@ -17,8 +17,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+#: Rows from which the bounds of ranges are taken.
+SAMPLE_ROWS = 50_000
 
 
 def rebalance(df: DataFrame, n: int, keys: Sequence[str] | None = None, shuffle: bool = True) -> DataFrame:
@@ -106,24 +109,42 @@ def zorder_key(cols: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int, name: str) -> DataFrame:
-    """Add the range bucket (0..buckets-1) of ``col`` using Spark's sampled range partitioner."""
-    return df.repartitionByRange(buckets, F.col(col)).withColumn(name, F.spark_partition_id())
+def range_bounds(df: DataFrame, cols: Sequence[str], buckets: int) -> list[list]:
+    """For each column, up to ``buckets - 1`` ascending values that cut its rows into about equal parts.
+
+    Taken from a sample of about ``SAMPLE_ROWS`` rows, chosen by their hash. A frequent value is a bound once.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+    drawn = F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)) < F.lit(int(share * 1_000_000) + 1)
+    sample = df.where(drawn).select(*cols).collect()
+    bounds = []
+    for c in cols:
+        values = sorted(r[c] for r in sample if r[c] is not None)
+        bounds.append(sorted({values[len(values) * i // buckets] for i in range(1, buckets)}) if values else [])
+    return bounds
+
+
+def range_bucket(col: str, bounds: Sequence, kind: DataType) -> Column:
+    """How many ``bounds`` are not above the value, by binary search; 0 for NULL."""
+    steps = [1 << b for b in reversed(range(len(bounds).bit_length()))]
+    if not steps:
+        return F.lit(0)
+    held = F.array(*[F.lit(v).cast(kind) for v in bounds])
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: at + F.when(F.get(held, at + step - 1) <= F.col(col), step).otherwise(0))
 
 
 def cluster_zorder(df: DataFrame, cols: Sequence[str], n_files: int, buckets: int = 256) -> DataFrame:
     """Order rows so that each output partition (file) covers narrow ranges of every column.
 
-    With a single column this is a range sort.
+    Rows are shuffled once, by their Z-value and then by the columns themselves, so
+    the rows of a frequent value are cut by the other columns. With a single column this is a range sort.
     """
     cols = list(cols)
     if len(cols) == 1:
         return df.repartitionByRange(n_files, F.col(cols[0])).sortWithinPartitions(cols[0])
-    staged = df
-    for i, c in enumerate(cols):
-        staged = range_bucket(staged, c, buckets, f"_zb{i}")
-    z = zorder_key([F.col(f"_zb{i}") for i in range(len(cols))], _bits(buckets))
-    keyed = staged.withColumn("_z", z)
+    places = [range_bucket(c, bounds, df.schema[c].dataType) for c, bounds in zip(cols, range_bounds(df, cols, buckets))]
+    keyed = df.withColumns({f"_zb{i}": place for i, place in enumerate(places)})
+    keyed = keyed.withColumn("_z", zorder_key([F.col(f"_zb{i}") for i in range(len(cols))], _bits(buckets)))
     return (
         keyed.repartitionByRange(n_files, "_z", *cols)
         .sortWithinPartitions("_z", *cols)

@@ -100,10 +100,37 @@ def filter_valid(df: DataFrame, rules: Mapping[str, Column], name: str = "audit"
     return observed.where(~broken), obs
 
 
+#: Groups of rows whose sums are compared first.
+REPLAY_GROUPS = 4096
+
+
+def _told(cols: Sequence[str]) -> list[Column]:
+    """What to hash: hashes alone skip NULLs, and so miss a value that moves to another column."""
+    return [c for name in cols for c in (F.col(name), F.col(name).isNull())]
+
+
+def _group(cols: Sequence[str], groups: int) -> Column:
+    return F.pmod(F.xxhash64(*_told(cols)), F.lit(groups))
+
+
+def row_sums(df: DataFrame, groups: int = REPLAY_GROUPS) -> DataFrame:
+    """``group, rows, total``: for each group of rows their number and a sum of their hashes, which no order of rows changes."""
+    hashed = df.select(_group(df.columns, groups).alias("group"), F.xxhash64(F.lit(1), *_told(df.columns)).cast("decimal(38,0)").alias("row"))
+    return hashed.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), F.sum("row").alias("total"))
+
+
 def check_replay(before: DataFrame, after: DataFrame, table: str, ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows that differ between two versions of a table as bags: side 'lost' or 'added'."""
+    """Rows that differ between two versions of a table as bags: side 'lost' or 'added'.
+
+    Rows are grouped by their hash, so equal rows of both versions are in one group.
+    Each version is summed in one pass without moving its rows; only the groups
+    whose sums differ are compared row by row.
+    """
     cols = [c for c in before.columns if c not in ignore]
     b, a = before.select(*cols), after.select(*cols)
+    both = row_sums(b).alias("b").join(row_sums(a).alias("a"), "group", "full_outer")
+    differ = [r.group for r in both.where(~(F.col("b.rows").eqNullSafe(F.col("a.rows")) & F.col("b.total").eqNullSafe(F.col("a.total")))).select("group").collect()]
+    b, a = (df.where(_group(cols, REPLAY_GROUPS).isin(differ)) for df in (b, a))
     text = F.to_json(F.struct(*[F.col(c) for c in cols]))
     lost = b.exceptAll(a).select(F.lit(table).alias("table_name"), F.lit("lost").alias("side"), text.alias("row_text"))
     added = a.exceptAll(b).select(F.lit(table).alias("table_name"), F.lit("added").alias("side"), text.alias("row_text"))

@@ -153,8 +153,8 @@ def sla_breach_penalties(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def skewed_customer_join(spark: SparkSession, raw_dir: str, salts: int = 8) -> DataFrame:
-    """Shipments joined to their customers with the hot customer's rows spread over ``salts`` tasks."""
+def skewed_customer_join(spark: SparkSession, raw_dir: str, salts: int = 64) -> DataFrame:
+    """Shipments joined to their customers with the rows of hot customers spread over several tasks."""
     rev = _revenue(spark, raw_dir).select("shipment_id", "customer_id", "revenue_amount")
     cust = _customers(spark, raw_dir).select("customer_id", "customer_type")
     joined = salted_join(rev, cust, "customer_id", salts=salts, spread_by=["shipment_id"])
