@@ -70,6 +70,25 @@ def test_language_on_held_out_texts(spark):
     assert sum(got[i].lang_pred == lang for i, _, lang in rows[60:]) >= 29
     assert [got[i].lang_pred for i in (100, 101, 102)] == ["und"] * 3 and got[103].lang_pred == "aa"
     assert language.fit([], []).predict(["a"])[0] == ["und"]
+    assert language.fit(["some text", None, ""], ["en", "fr", "de"]).predict(["English text", "½ ²", "٣"])[0] == ["en", "und", "und"]
+    assert language.identify(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0
+
+
+def test_toxic_documents_go_and_others_stay_as_they_are(spark):
+    rng = random.Random(4)
+    words = made_up_words(rng, "aeioulmnrst", 200)
+    rows = [(i, " ".join([*rng.choices(words, k=30), *(["zzkrax"] * (i % 4 == 0))]), i) for i in range(400)] + [(900, None, 1), (901, "", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _toxicity_score int")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, labels)
+    left = {tuple(r) for r in kept.collect()}
+    assert kept.columns == docs.columns and left <= set(rows) and {rows[-1], rows[-2]} <= left
+    assert sum((r[0] % 4 == 0) != (r not in left) for r in rows[:400]) <= 12
+    assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_words_without_gaps_are_read_in_pieces():
+    assert toxicity.split_words("あ" * 20 + " ab") == ["あ".encode() * 8, "あ".encode() * 8, "あ".encode() * 4, b"ab"]
 
 
 def test_main_text_keeps_the_article():

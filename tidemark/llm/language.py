@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -24,7 +23,6 @@ STATE = 8
 #: Pieces whose labels a task remembers; beyond that it starts afresh.
 REMEMBERED = 300_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Capitals in lower case; ASCII characters other than letters are spaces.
 LETTERS = bytes(ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)) + bytes(range(128, 256))
 
@@ -119,7 +117,7 @@ class LanguageModel:
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         shares = self.shares(texts)
-        has = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+        has = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         best = shares.argmax(axis=1) if len(texts) else np.zeros(0, int)
         return ([self.languages[b] if h else UNKNOWN for b, h in zip(best, has)],
                 np.where(has, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0))
@@ -127,21 +125,20 @@ class LanguageModel:
 
 def fit(texts: Sequence[str | None], languages: Sequence[str], steps: int = 300, batch: int = 256, seed: int = 3) -> LanguageModel:
     """Learns from texts and their languages; every byte of a text takes its language."""
-    names = sorted(set(languages))
-    model = LanguageModel(names, seed)
-    bags: list[Counter] = [Counter() for _ in names]
+    found: dict[str, Counter] = {}
     for text, language in zip(texts, languages):
-        bags[names.index(language)].update(pieces(text))
-    rng, optimiser = np.random.default_rng(seed), Adam(model.p, 0.01)
-    taught = [i for i, bag in enumerate(bags) if bag]
-    if len(taught) < 2:
+        found.setdefault(language, Counter()).update(pieces(text))
+    names = sorted(language for language, bag in found.items() if bag)  # nothing can be learnt of the others
+    model = LanguageModel(names, seed)
+    if len(names) < 2:
         return model
-    each = -(-batch // len(taught))
+    rng, optimiser = np.random.default_rng(seed), Adam(model.p, 0.01)
+    each = -(-batch // len(names))
     draws = []
-    for i in taught:
-        words, n = list(bags[i]), np.array(list(bags[i].values()), float)
+    for name in names:
+        words, n = list(found[name]), np.array(list(found[name].values()), float)
         draws.append([words[j] for j in rng.choice(len(words), steps * each, p=n / n.sum())])
-    truth = np.repeat(taught, each)
+    truth = np.repeat(np.arange(len(names)), each)
     for s in range(steps):
         model.learn(as_steps([w for draw in draws for w in draw[s * each:(s + 1) * each]]), truth, optimiser)
     return model

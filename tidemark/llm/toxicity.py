@@ -18,8 +18,11 @@ from tidemark.operators.joins import bounded_broadcast
 SAMPLE_PER_CLASS = 1000
 WINDOW_WORDS = 48
 STEP_WORDS = 36
-#: Steps of a training round at least, also on few labels.
+#: Steps of a training round at least. Few texts are gone through more often: their number divides what is added.
 LEAST_STEPS = 30
+MORE_STEPS = 20_000
+#: Bytes of a word at most. Text in scripts without gaps is read in pieces of this length.
+LONGEST = 24
 STATE = 8
 WORD_SIZE = 4
 GRAM_SIZE = 12
@@ -29,7 +32,10 @@ LETTERS = bytes(ord(chr(i).lower()) if chr(i).isalpha() or i > 127 else 32 for i
 
 
 def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(LETTERS).split()
+    found = (text or "").encode().translate(LETTERS).split()
+    if max(map(len, found), default=0) <= LONGEST:
+        return found
+    return [w[i:i + LONGEST] for w in found for i in range(0, len(w), LONGEST)]
 
 
 def gram_ids(found: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +186,7 @@ def fit(texts: Sequence[str | None], truth: Sequence[int], rounds: int = 6, firs
             top = top[~aside[owner[top]]]
             rare = top[truth[owner[top]] == (truth[owner[top]].mean() < 0.5)]
             chosen = np.concatenate([top, rng.choice(rare, max(0, len(top) - 2 * len(rare))), rng.choice(sides[0], len(top) // 2)])
-        chosen = rng.permutation(np.tile(chosen, -(-LEAST_STEPS * batch // len(chosen))))
+        chosen = rng.permutation(np.tile(chosen, -(-(LEAST_STEPS + MORE_STEPS // len(split)) * batch // len(chosen))))
         for i in range(0, len(chosen), batch):
             group = at[:, chosen[i:i + batch]]
             used = np.unique(group)
@@ -223,5 +229,9 @@ def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> Data
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below one half, unchanged, by a model learnt from those of them that have labels."""
-    return score(docs, train(docs, labels), "_toxicity_score").where("_toxicity_score < 0.5").select(docs.columns)
+    """The documents that score below one half, unchanged, by a model learnt from those of them that have labels.
+
+    Repeated rows share their fate, NULL and empty texts stay, and an empty table stays empty.
+    """
+    name = max(docs.columns, key=len) + "_toxicity"  # no column of the documents
+    return score(docs, train(docs, labels), name).where(F.col(name) < 0.5).drop(name)
