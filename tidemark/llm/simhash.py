@@ -159,9 +159,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     copies = stored(found.groupBy("root", "key").agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("rank")))
     kept = copies.groupBy("root").agg(F.min("rank").alias("best")).select("root", F.col("best.key").alias("key"))
-    fate = stored(copies.join(kept.withColumn("stays", F.lit(True)), ["root", "key"], "left").select(
-        F.col("key").alias("_row_key"), "copies", "stays"))
-    keyed = docs.withColumn("_row_key", row_key())
-    once = keyed.join(bounded_broadcast(fate.where("stays is null or copies > 1").select("_row_key")), "_row_key", "left_anti")
-    repeated = keyed.join(bounded_broadcast(fate.where("stays and copies > 1").select("_row_key")), "_row_key", "left_semi")
-    return once.union(repeated.dropDuplicates(["_row_key"])).drop("_row_key")
+    name = max(docs.columns, key=len) + "_key"  # no column of the documents
+    fate = stored(copies.join(kept.withColumn("stays", F.lit(True)), ["root", "key"], "left").select(F.col("key").alias(name), "copies", "stays"))
+    keyed = docs.withColumn(name, row_key())
+    once = keyed.join(bounded_broadcast(fate.where("stays is null or copies > 1").select(name)), name, "left_anti")
+    repeated = keyed.join(bounded_broadcast(fate.where("stays and copies > 1").select(name)), name, "left_semi")
+    return once.union(repeated.dropDuplicates([name])).select(docs.columns)
