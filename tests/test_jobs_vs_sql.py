@@ -18,6 +18,7 @@ JOBS = {
     "erasure": ["erase_deleted_customers"],
     "exposure": ["tier_exposure_history"],
     "daily": ["daily_gold_build"],
+    "closes": ["monthly_close_restatement"],
     "trends": ["office_backlog_daily", "customer_cohort_profit"],
     "profile_types": ["profile_type_drift_ingest"],
     "order_history": ["order_history_star"],

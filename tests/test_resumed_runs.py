@@ -1,14 +1,14 @@
 """Jobs of several steps: stopped runs that go on, runs cut anywhere, and what they leave unchanged. All rows are made up."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 
 from tidemark.operators.erase import ids_in_text
 from tidemark.operators.steps import StepLog
-from tidemark.plans import daily, erasure, exposure
-from tidemark.sources.tables import RAW_SCHEMAS, schema_columns
+from tidemark.plans import closes, daily, erasure, exposure
+from tidemark.sources.tables import RAW_SCHEMAS, read_table, schema_columns
 
 
 class Stopped(Exception):
@@ -168,3 +168,16 @@ def test_daily_build_goes_on_after_a_stop(spark, parcels, tmp_path, monkeypatch,
         assert log[starts[1].astimezone().day, "fact_revenue"] == (5, 5) and log[starts[0].astimezone().day, "fact_revenue"] == (3, 3)
     with pytest.raises(ValueError):
         build.run(parcels, starts[0])
+
+
+def test_stored_closes_never_change(spark, tmp_path):
+    def record(shipment, amount, month):
+        return {"shipment_id": shipment, "revenue_amount": Decimal(amount), "created_at": at(5, month=month)}
+
+    store(spark, tmp_path, shipments=[record("S1", 10, 1), record("s1 ", 7, 3), record("S2", 5, 1), record("S3", 1, 2), record("S3", 2, 2)])
+    report, shipments = closes.CloseReport(spark, str(tmp_path)), read_table(spark, str(tmp_path), "shipments")
+    for last in (date(2026, 3, 1), date(2026, 2, 1), date(2026, 4, 1), date(2026, 4, 1)):
+        report.run(shipments, last, first=date(2026, 2, 1))
+    feb, mar, apr = (date(2026, m, 1) for m in (2, 3, 4))
+    assert bag(report.table()) == [(feb, "2026-01", 2, 15, None), (mar, "2026-01", 2, 15, 0), (mar, "2026-02", 1, 2, None),
+                                   (apr, "2026-01", 1, 5, -10), (apr, "2026-02", 1, 2, 0), (apr, "2026-03", 1, 7, None)]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from tidemark.plans import customers, daily, erasure, exposure, extracts, known_history, layout, medallion, messages, order_history, orders, profile_types, reporting, star, tier_feed, trends
+from tidemark.plans import closes, customers, daily, erasure, exposure, extracts, known_history, layout, medallion, messages, order_history, orders, profile_types, reporting, star, tier_feed, trends
 from tidemark.streaming import cdc, feed_audit, profiles
 
-MODULES = [reporting, trends, medallion, daily, customers, erasure, orders, tier_feed, exposure, extracts, messages, profile_types, star, order_history, known_history, layout,
+MODULES = [reporting, trends, closes, medallion, daily, customers, erasure, orders, tier_feed, exposure, extracts, messages, profile_types, star, order_history, known_history, layout,
            cdc, feed_audit, profiles]
 
 
