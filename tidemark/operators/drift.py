@@ -143,15 +143,19 @@ def as_type(df: DataFrame, name: str, kind: str) -> Column:
     return (text if kind == "string" else F.col(name).cast(kind)).alias(name)
 
 
-def widen(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+def widen(target: DataFrame, source: DataFrame, types: bool = False) -> tuple[DataFrame, DataFrame]:
     """Give both frames the union of their columns; missing ones become NULL.
 
-    A column whose type differs gets the common type of both sides (see
+    A column present on both sides with different types raises instead of
+    silently converting. With ``types`` it gets the common type of both sides (see
     :func:`common_type`), so old and new values stay readable in one table.
     """
     kinds = {f.name: f.dataType.simpleString() for f in [*target.schema, *source.schema]}
     for name in set(target.columns) & set(source.columns):
-        kinds[name] = common_type(name, target.schema[name].dataType, source.schema[name].dataType)
+        a, b = target.schema[name].dataType, source.schema[name].dataType
+        if a != b and not types:
+            raise TypeError(f"column {name!r} changes type: {a} vs {b}")
+        kinds[name] = common_type(name, a, b)
 
     def fill(df: DataFrame) -> DataFrame:
         return df.select(*[as_type(df, c, kind) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()])
@@ -159,16 +163,16 @@ def widen(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fill(target), fill(source)
 
 
-def evolve_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], keep_existing: bool = False) -> DataFrame:
+def evolve_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], keep_existing: bool = False, types: bool = False) -> DataFrame:
     """Upsert that adds source-only columns (older rows get NULL).
 
     By default a source row replaces every column of its key, so a field the
     source stopped sending becomes NULL; with ``keep_existing`` the stored
-    value is kept where the source has NULL.
+    value is kept where the source has NULL. ``types`` widens changed types too (see :func:`widen`).
     """
     if target is None:
         return source
-    t, s = widen(target, source)
+    t, s = widen(target, source, types)
     if keep_existing:
         old = t.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in t.columns if c not in keys])
         s = s.join(old, list(keys), "left").select(

@@ -97,7 +97,7 @@ class TypedProfiles:
         steps.once("quarantine", lambda: write_overwrite(
             read.where("not valid").select("kafka_offset", "raw_payload", "ingest_timestamp"), f"{self.ws}/quarantine/{end}"))
         steps.once("type_changes", lambda: write_overwrite(self.spark.createDataFrame(changes, CHANGES_SCHEMA).coalesce(1), f"{self.ws}/type_changes/{end}"))
-        steps.once("silver", lambda: write_overwrite(evolve_upsert(before, typed, ["customer_id"]), f"{self.ws}/silver/{end}"))
+        steps.once("silver", lambda: write_overwrite(evolve_upsert(before, typed, ["customer_id"], types=True), f"{self.ws}/silver/{end}"))
 
 
 def profile_type_drift_ingest(spark: SparkSession, raw_dir: str, cutoff: datetime = utc(2026, 3, 1)) -> DataFrame:
