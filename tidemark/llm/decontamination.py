@@ -45,15 +45,8 @@ def find_phrases(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     return texts.join(phrases, ["phrase_id", "words"], "left_semi").select("key", "phrase_id", "start", "length")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Adds ``n_words, n_hit, items, contaminated`` to the documents, one row per input row.
-
-    ``n_hit`` counts the words inside any occurrence of a benchmark window, each
-    once; ``items`` lists the ids of the items that occur, as sorted text. A
-    document is contaminated if at least one word in 20 is hit. NULL and empty
-    texts have no words and are clean; repeated rows get equal results; columns
-    of ``docs`` with one of the added names are replaced.
-    """
+def _found(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """``key, n_hit, items`` of the texts that hold benchmark windows."""
     windows = benchmark_windows(benchmark, window_words)
     phrases = stored(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     matches = stored(find_phrases(docs, phrases))
@@ -63,10 +56,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     owners = windows.join(phrases, "words").select("phrase_id", F.col("item_id").cast("string").alias("item_id")).distinct()
     items = (matches.select("key", "phrase_id").distinct().join(owners, "phrase_id")
              .groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
-    found = hits.join(items, "key", "left")
+    return hits.join(items, "key", "left")
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Adds ``n_words, n_hit, items, contaminated`` to the documents, one row per input row.
+
+    ``n_hit`` counts the words inside any occurrence of a benchmark window, each
+    once; ``items`` lists the ids of the items that occur, as sorted text. A
+    document is contaminated if at least one word in 20 is hit. NULL and empty
+    texts have no words and are clean; repeated rows get equal results; columns
+    of ``docs`` with one of the added names are replaced.
+    """
     added = ("n_words", "n_hit", "items", "contaminated")
     out = docs.drop(*added).withColumns({"_row_key": row_key(), "n_words": count_words(F.col("text"))})
-    out = out.join(found.withColumnRenamed("key", "_row_key"), "_row_key", "left")
+    out = out.join(_found(docs, benchmark, window_words).withColumnRenamed("key", "_row_key"), "_row_key", "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return out.withColumns({
         "n_hit": n_hit,
@@ -77,6 +81,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated (see :func:`contamination`), unchanged."""
-    found = contamination(docs.select("doc_id", "text"), benchmark).where("contaminated")
-    keys = stored(found.select(row_key().alias("_row_key")).distinct())
-    return docs.withColumn("_row_key", row_key()).join(bounded_broadcast(keys), "_row_key", "left_anti").drop("_row_key")
+    found = stored(_found(docs, benchmark, WINDOW_WORDS).select("key", "n_hit"))
+    rows = docs.select(row_key().alias("key"), "text").join(bounded_broadcast(found), "key")  # words are counted only where some are hit
+    bad = rows.where(F.col("n_hit") * ONE_WORD_IN >= count_words(F.col("text")))
+    keys = stored(bad.select(F.col("key").alias("_contaminated")).distinct())
+    return docs.join(bounded_broadcast(keys), row_key() == keys["_contaminated"], "left_anti")
