@@ -1,11 +1,13 @@
 """Point-in-time joins and histories that take in late events, against plain definitions. All rows are made up."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 
 from tests.test_resumed_runs import Stopped, at, bag, stop_before
+from tidemark.operators import bitemporal
 from tidemark.operators.cdc import scd2_from_events
 from tidemark.operators.point_in_time import as_of_join
 from tidemark.plans import known_history, order_history
@@ -63,6 +65,28 @@ def test_history_does_not_depend_on_arrival_or_cuts(spark, late_events, tmp_path
         assert bag(known.select(*plain.columns)) == bag(plain), hours
 
 
+def test_whole_events_are_moved_and_sorted_once(spark, late_events):
+    """Each further sort in the same task would hold all its events again."""
+    plan = bitemporal.known_history(late_events, "customer_id", known_history.ATTRS)._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if re.search(r"\bSort(Aggregate)?\b", line)]
+    assert len(sorts) == plan.count("Exchange hashpartitioning") == 2, plan  # the other one is for keys and times only
+
+
+def test_history_of_joined_events_keeps_keys_together(spark, late_events):
+    """The join is planned with a shuffle by key and becomes a broadcast while it runs, which reads that shuffle in other portions."""
+    whole = bag(bitemporal.known_history(late_events, "customer_id", known_history.ATTRS))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = late_events.join(late_events.select("customer_id").distinct(), "customer_id", "left_semi")
+        assert bag(bitemporal.known_history(joined, "customer_id", known_history.ATTRS)) == whole
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_late_changes_reach_orders_loaded_before(spark, late_events, tmp_path, monkeypatch):
     rng = random.Random(8)
     rows = [(f"O{rng.randrange(80)}", rng.choice([None, *[f"C{c}" for c in range(14)]]), 1.0, str(n), at(1) + timedelta(hours=rng.randrange(100)),

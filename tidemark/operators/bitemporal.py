@@ -19,13 +19,15 @@ from tidemark.operators.cdc import valid_events
 
 
 def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, at, known, until``: from ``known`` on, what began at ``at`` ends at ``until``. Rows come by key and time."""
+    """``key, at, known, until``: from ``known`` on, what began at ``at`` ends at ``until``. Rows come by key, time and arrival."""
     key, stack = None, []
     for batch in batches:
         out = []
         for k, at, known in zip(*(batch.column(c).to_pylist() for c in ("key", "at", "known"))):
             if k != key:
                 key, stack = k, []
+            elif stack[-1][0] == at:  # this time has been known since before
+                continue
             before = None
             while stack and stack[-1][1] >= known:  # known later than this one, which is thus their first end
                 before = stack.pop()
@@ -45,21 +47,20 @@ def known_history(events: DataFrame, key: str, attrs: Sequence[str], ts: str = "
     then, until the key's next change known by then. There is one row per version and
     unbroken span of k in which that history holds it unchanged. Of several events at one time the
     greatest sequence number known counts. Only keys and times pass through Python.
+
+    Whole events are moved and sorted once, by key and time: all that is asked of them
+    follows that order, so a task holds its share of the events a single time.
     """
     rows = valid_events(events, op).select(
-        F.col(key).cast("string").alias("key"), F.unix_micros(ts).alias("at"), F.unix_micros(known).alias("known"), F.col(seq).alias("seq"),
+        F.col(key).cast("string").alias("key"), F.unix_micros(ts).alias("at"), F.unix_micros(known).alias("known"),
+        F.when(F.col(seq).isNotNull(), F.struct(F.col(seq), -F.unix_micros(known))).alias("rank"),  # a repeated event counts from its first arrival
         F.struct(*attrs, (norm_op(op) == "D").alias("deleted")).alias("row"))
-    slot = Window.partitionBy("key", "at")
-    newest = rows.groupBy("key", "at", "known").agg(F.max("seq").alias("seq"), F.max_by("row", "seq").alias("row"))
-    earlier = F.max("seq").over(slot.orderBy("known").rowsBetween(Window.unboundedPreceding, -1))
-    newest = newest.withColumn("earlier", earlier).where("earlier is null or seq > earlier")
-    times = newest.groupBy("key", "at").agg(F.min("known").alias("known"))
-    ends = times.repartition("key").sortWithinPartitions("key", "at").mapInArrow(_ends, "key string, at long, known long, until long")
-    points = newest.select("key", "at", "known", "row").unionByName(ends, allowMissingColumns=True)
-    points = points.groupBy("key", "at", "known").agg(F.max("until").alias("until"), F.first("row", ignorenulls=True).alias("row"))
-    along = slot.orderBy("known")
-    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = points.select("key", "at", "known", F.struct(F.last("row", ignorenulls=True).over(so_far).alias("row"), F.last("until", ignorenulls=True).over(so_far).alias("until")).alias("state"))
+    # Dealt by a hash of the key: after a join by the key itself Spark leaves this shuffle out, and may then still split the join's partitions.
+    times = rows.select("key", "at", "known").repartition(F.xxhash64("key")).sortWithinPartitions("key", "at", "known")
+    points = rows.unionByName(times.mapInArrow(_ends, "key string, at long, known long, until long"), allowMissingColumns=True)
+    along = Window.partitionBy("key", "at").orderBy("known")
+    so_far = along.rangeBetween(Window.unboundedPreceding, Window.currentRow)  # all that became known together
+    state = points.select("key", "at", "known", F.struct(F.max_by("row", "rank").over(so_far).alias("row"), F.min("until").over(so_far).alias("until")).alias("state"))
     state = state.withColumns({"before": F.lag("state").over(along), "nth": F.row_number().over(along)}).where(~F.col("state").eqNullSafe(F.col("before")) | (F.col("nth") == 1))
     state = state.withColumn("known_to", F.lead("known").over(along)).where("not state.row.deleted")
     return state.select(F.col("key").alias(key), *[F.col(f"state.row.{c}").alias(c) for c in attrs], F.timestamp_micros("at").alias("valid_from"),

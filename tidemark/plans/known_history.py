@@ -12,8 +12,8 @@ from tidemark.operators.bitemporal import known_history
 from tidemark.operators.incremental import EPOCH, LoadControl, apply_staged, extract_window, stage_upsert
 from tidemark.operators.steps import StepLog
 from tidemark.session import new_workspace
-from tidemark.sources.io import write_partitioned
-from tidemark.sources.tables import read_table
+from tidemark.sources.io import write_overwrite, write_partitioned
+from tidemark.sources.tables import read_stored, read_table
 
 CUTOFFS = (utc(2026, 4, 1), utc(2027, 1, 1))
 #: Folders of the stored history. A run rewrites only those that hold changed customers.
@@ -41,16 +41,20 @@ class KnownHistory:
             return
         name, path = cutoff.strftime("%Y%m%dT%H%M%S.%f"), f"{self.ws}/history"
         steps, staged = StepLog(self.spark, f"{self.ws}/_steps", name), f"{self.ws}/_staging/{name}"
-        seen = events.where(F.col("ingested_at") <= ts_lit(cutoff))
-        touched = extract_window(events, "ingested_at", start, cutoff).select("customer_id").distinct()
-        rows = known_history(seen.join(touched, "customer_id", "left_semi"), "customer_id", ATTRS)
+        seen = events.where((F.col("ingested_at") <= ts_lit(cutoff)) & F.col("customer_id").isNotNull())
+        if start > EPOCH:
+            touched = extract_window(events, "ingested_at", start, cutoff).select("customer_id").distinct()
+            seen = seen.join(touched, "customer_id", "left_semi")
+        rows = known_history(seen, "customer_id", ATTRS)
         rows = rows.withColumns({"span": F.concat_ws("@", "customer_id", F.unix_micros("valid_from"), F.unix_micros("known_from")),
                                  "bucket": F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int")})
         if start == EPOCH:
             steps.once("history", lambda: write_partitioned(rows, path, ["bucket"]))
         else:
             changed = rows.where((F.col("known_from") > ts_lit(start)) | (F.col("known_to") > ts_lit(start)))
-            steps.once("staged", lambda: stage_upsert(self.spark, path, HISTORY_SCHEMA, changed, "span", "bucket", staged))
+            steps.once("changes", lambda: write_overwrite(changed, f"{staged}/changes"))
+            changes = read_stored(self.spark, f"{staged}/changes", HISTORY_SCHEMA)
+            steps.once("staged", lambda: stage_upsert(self.spark, path, HISTORY_SCHEMA, changes, "span", "bucket", staged))
             steps.once("history", lambda: apply_staged(self.spark, path, HISTORY_SCHEMA, "bucket", staged))
         self.control.advance(["history"], cutoff, datetime.now(timezone.utc))
 
