@@ -4,10 +4,13 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ts_lit
 from tidemark.operators.erase import ids_in_text
 from tidemark.operators.steps import StepLog
 from tidemark.plans import closes, daily, erasure, exposure
+from tidemark.plans.silver import clean_revenue, read_silver
 from tidemark.sources.tables import RAW_SCHEMAS, read_table, schema_columns
 
 
@@ -181,3 +184,40 @@ def test_stored_closes_never_change(spark, tmp_path):
     feb, mar, apr = (date(2026, m, 1) for m in (2, 3, 4))
     assert bag(report.table()) == [(feb, "2026-01", 2, 15, None), (mar, "2026-01", 2, 15, 0), (mar, "2026-02", 1, 2, None),
                                    (apr, "2026-01", 1, 5, -10), (apr, "2026-02", 1, 2, 0), (apr, "2026-03", 1, 7, None)]
+
+
+def test_later_builds_clean_only_what_arrived(spark, tmp_path):
+    """Silver equals a whole cleaning after each run, and months that get nothing new keep their files."""
+    def booked(shipment, amount, when, month):
+        return {"shipment_id": shipment, "revenue_amount": Decimal(amount), "created_at": when, "partition_ym": month}
+
+    def land(name, *rows):
+        cols = schema_columns(RAW_SCHEMAS[name])
+        spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], RAW_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{raw}/{name}.parquet")
+
+    def files(month):
+        return {f.name for f in (tmp_path / f"build/silver/revenue/partition_ym={month}").glob("*.parquet")}
+
+    raw, build, starts = str(tmp_path / "raw"), daily.DailyBuild(spark, str(tmp_path / "build")), daily.morning_runs(days=4)
+    store(spark, tmp_path / "raw", deliveries=[{"shipment_id": "S1", "delivered_at": at(5)}], customer_accounts=[{"customer_id": "C1"}],
+          parcel_services=[{"service_id": "V"}], post_offices=[{"pos_id": "P"}],
+          service_sla=[{"service_id": "V", "service_category": "x", "max_delivery_hours": 1, "penalty_rate": 0.1}])
+    land("shipments", booked("S1", 1, at(5, month=1), "2026-01"), booked("S2", 2, at(5, month=2), "2026/02: a"), booked("S3", 3, at(5), None),
+         booked("S4", 4, at(6), ""), booked(" s2", 5, at(1, 1, 4), "2026-04"), booked("S5", 6, at(2, 1, 4), ""), booked("S6", 7, at(7), "2026-03"))
+
+    def run(start):
+        build.run(raw, start)
+        whole = clean_revenue(read_table(spark, raw, "shipments").where(F.col("created_at") <= ts_lit(start)))
+        stored = read_silver(spark, f"{tmp_path}/build/silver").revenue
+        assert bag(stored) == bag(whole.withColumn("partition_ym", F.nullif("partition_ym", F.lit(""))))
+        return bag(stored.select("shipment_id", "revenue_amount"))
+
+    run(starts[0])
+    january, march = files("2026-01"), files("2026-03")
+    run(starts[1])  # S2 leaves its month, which is then empty
+    assert january and files("2026-01") == january
+    land("shipments", booked("S7", 8, at(8), "2026-03"), booked("S3", 1, at(4), "2026-03"), booked("S4", 9, at(9), "2026-03"))  # lands late, with older times
+    assert run(starts[2]) == [("S1", 1), ("S2", 5), ("S3", 3), ("S4", 9), ("S5", 6), ("S6", 7), ("S7", 8)]
+    assert files("2026-01") == january and files("2026-03") != march
+    spark.createDataFrame([("S8", at(9))], "shipment_id string, created_at timestamp").write.mode("overwrite").parquet(f"{raw}/shipments.parquet")
+    assert run(starts[3]) == [("S8", None)]  # the raw table was replaced

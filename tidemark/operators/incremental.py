@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit, ts_lit, utc
 from tidemark.operators.merge import upsert
-from tidemark.sources.io import path_exists, write_append
+from tidemark.sources.io import partition_folder, path_exists, write_append
 from tidemark.sources.tables import schema_columns
 
 EPOCH = utc(1900, 1, 1)
@@ -31,6 +31,33 @@ def extract_window(df: DataFrame, ts: str, start: datetime, cutoff: datetime) ->
     return df.where((F.col(ts) > ts_lit(start)) & (F.col(ts) <= ts_lit(cutoff)))
 
 
+#: What tells a file from any other, and from itself after a change.
+FILE_SCHEMA = "file struct<path: string, size: bigint, modified: timestamp>"
+
+
+def _file() -> Column:
+    meta = F.col("_metadata")
+    return F.struct(meta["file_path"].alias("path"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("modified"))
+
+
+def source_files(table: DataFrame) -> DataFrame:
+    """The files (``FILE_SCHEMA``) that rows of ``table``, a plain read of files, come from."""
+    return table.select(_file().alias("file")).distinct()
+
+
+def rows_since(table: DataFrame, ts: str, since: datetime, seen: DataFrame) -> DataFrame | None:
+    """Rows that a load of the files ``seen``, up to ``since``, has not read: newer ones and all rows of other files.
+
+    So records that land late with an older time are found. None if a file that was read has changed or is gone:
+    what it gave can't be told from the rest any more.
+    """
+    if not seen.join(source_files(table), "file", "left_anti").isEmpty():
+        return None
+    read = F.broadcast(seen.select(F.col("file").alias("_file"), F.lit(True).alias("_read")))  # one row per file
+    marked = table.select("*", _file().alias("_file")).join(read, "_file", "left")
+    return marked.where(F.col("_read").isNull() | (F.col(ts) > ts_lit(since))).select(*table.columns)
+
+
 class LoadControl:
     """Load watermarks kept as an append-only Parquet log at ``path``.
 
@@ -115,16 +142,19 @@ def stage_upsert(spark: SparkSession, table_path: str, schema: str, changes: Dat
     """Write the new contents of the partitions that an upsert of ``changes`` touches to ``staging_path``.
 
     These are the partitions receiving a changed row and those holding an older
-    version of a changed key. The table itself is only read.
+    version of a changed key. The table itself is only read. Their names, few beside
+    the rows, are broadcast, so rows of other partitions are dropped where they are read.
     """
     target = spark.read.schema(schema).parquet(table_path)
     keys = changes.select(key)
     replaced = target.join(keys, key, "left_semi")
-    affected = changes.select(part_col).union(replaced.select(part_col)).distinct()
-    kept = target.join(affected, part_col, "left_semi").join(keys, key, "left_anti")
+    part = F.col(part_col).alias("_part")
+    affected = changes.select(part).union(replaced.select(part)).distinct()
+    kept = target.join(F.broadcast(affected), F.col(part_col).eqNullSafe(F.col("_part")), "left_semi").join(keys, key, "left_anti")
     kept.unionByName(changes.select(*target.columns)).write.mode("overwrite").parquet(f"{staging_path}/rows")
     staged = spark.read.schema(schema).parquet(f"{staging_path}/rows")
-    emptied = replaced.join(staged, part_col, "left_anti").select(F.col(part_col).cast("string")).distinct()
+    filled = F.broadcast(staged.select(part).distinct())
+    emptied = replaced.join(filled, F.col(part_col).eqNullSafe(F.col("_part")), "left_anti").select(F.col(part_col).cast("string")).distinct()
     emptied.write.mode("overwrite").parquet(f"{staging_path}/emptied")
 
 
@@ -140,7 +170,7 @@ def apply_staged(spark: SparkSession, table_path: str, schema: str, part_col: st
     )
     # Dynamic overwrite leaves partitions alone that get no rows: those whose last row moved away are emptied here.
     for row in spark.read.schema(f"{part_col} string").parquet(f"{staging_path}/emptied").collect():
-        folder = f"{table_path}/{part_col}={row[0]}"
+        folder = f"{table_path}/{partition_folder(spark, part_col, row[0])}"
         staged.drop(part_col).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
 
 

@@ -38,11 +38,21 @@ class StepLog:
         """All runs that have finished ``step``."""
         return {r.run for r in cls._rows(spark, path) if r.step == step}
 
+    def newest(self, *steps: str) -> tuple[str, str] | None:
+        """Run and name of the last entry of any run for one of ``steps``."""
+        rows = [r for r in self._rows(self.spark, self.path) if r.step in steps]
+        last = max(rows, key=lambda r: r.finished_at.timestamp(), default=None)
+        return last and (last.run, last.step)
+
     def once(self, step: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless this run has finished ``step`` before."""
         if step in self._done:
             return
         work()
+        self.note(step)
+
+    def note(self, step: str) -> None:
+        """Record that this run has come past ``step``, also if it did so before."""
         row = self.spark.range(1).select(F.lit(self.run).alias("run"), F.lit(step).alias("step"), ts_lit(datetime.now(timezone.utc)).alias("finished_at"))
         write_append(row.coalesce(1), self.path)
         self._done.add(step)

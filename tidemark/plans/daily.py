@@ -1,7 +1,8 @@
 """The scheduled daily build: what has arrived by each morning, cleaned and loaded into one gold star schema.
 
-Tables are carried from run to run. Dimensions are replaced, facts are loaded in full
-once and then from two days before their newest date on. Every step is recorded
+Tables are carried from run to run. Silver facts are cleaned whole once and then take in
+what has arrived since. Dimensions are replaced, gold facts are loaded in full once and
+then from two days before their newest date on. Every step is recorded
 when it is done, so a stopped run goes on from there when it is started again.
 """
 
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ts_lit
-from tidemark.operators.incremental import apply_staged, lookback_bound, stage_upsert
+from tidemark.operators.incremental import FILE_SCHEMA, apply_staged, lookback_bound, rows_since, source_files, stage_upsert
 from tidemark.operators.snapshots import snapshot_scd2
 from tidemark.operators.steps import StepLog
 from tidemark.plans.extracts import CHECKED, HISTORY_SCHEMA, KEYS
 from tidemark.plans.gold import GOLD_TABLES, Gold, build_gold
 from tidemark.plans.medallion import FACT_DELIVERY_SCHEMA, FACT_REVENUE_SCHEMA, data_test_results
-from tidemark.plans.silver import read_silver, silver_from_tables, write_silver
+from tidemark.plans.silver import PARTITIONED, SILVER_SCHEMAS, Silver, clean_delivery, clean_revenue, read_silver, silver_from_tables, stage_arrived, write_silver
 from tidemark.session import new_workspace
 from tidemark.sources.io import path_exists, write_overwrite, write_partitioned
 from tidemark.sources.tables import read_stored, read_tables
@@ -30,6 +31,9 @@ FIRST_DAY, DAYS = date(2026, 4, 1), 3
 LOOKBACK_DAYS = 2
 #: Schema and date column, by which it is partitioned, of each fact.
 FACTS = {"fact_revenue": (FACT_REVENUE_SCHEMA, "created_date"), "fact_delivery_remuneration": (FACT_DELIVERY_SCHEMA, "delivered_date")}
+#: Time column and cleaning of each silver fact.
+CLEANED = {"revenue": ("created_at", clean_revenue), "delivery": ("delivered_at", clean_delivery)}
+RUN_NAME = "%Y%m%dT%H%M%S"
 LOG_SCHEMA = "run_start timestamp, table_name string, rows_affected bigint, total_rows bigint"
 
 
@@ -39,7 +43,7 @@ def morning_runs(first: date = FIRST_DAY, days: int = DAYS) -> list[datetime]:
 
 
 class DailyBuild:
-    """The tables under ``workspace``: ``silver``, ``gold``, ``customer_history``, ``data_tests`` and ``run_log``."""
+    """The tables under ``workspace``: ``silver``, ``silver_files``, ``gold``, ``customer_history``, ``data_tests`` and ``run_log``."""
 
     def __init__(self, spark: SparkSession, workspace: str):
         self.spark, self.ws, self.steps_path = spark, workspace, f"{workspace}/_steps"
@@ -57,14 +61,15 @@ class DailyBuild:
         Silver is stored before gold and dimensions before facts; then come the
         data tests, whose failures are only recorded, and the log.
         """
-        name, earlier = start.strftime("%Y%m%dT%H%M%S"), self.finished()
+        name, earlier = start.strftime(RUN_NAME), self.finished()
         if earlier and name < earlier[-1]:
             raise ValueError(f"run {name} is older than the last finished run {earlier[-1]}")
         steps, staging = StepLog(self.spark, self.steps_path, name), f"{self.ws}/_staging/{name}"
         names = ("shipments", "deliveries", "customer_accounts", "parcel_services", "post_offices", "service_sla")
         shipments, deliveries, accounts, services, offices, sla = read_tables(self.spark, raw_dir, *names)
         shipments, deliveries = shipments.where(F.col("created_at") <= ts_lit(start)), deliveries.where(F.col("delivered_at") <= ts_lit(start))
-        steps.once("silver", lambda: write_silver(silver_from_tables(shipments, deliveries, accounts, services, offices), f"{self.ws}/silver"))
+        cleaned = silver_from_tables(shipments, deliveries, accounts, services, offices)
+        steps.once("silver", lambda: self._clean(steps, cleaned, {"revenue": shipments, "delivery": deliveries}, name, f"{staging}/silver"))
         silver = read_silver(self.spark, f"{self.ws}/silver")
         new = build_gold(silver, sla, shipments)
         for table in GOLD_TABLES:
@@ -77,6 +82,33 @@ class DailyBuild:
         steps.once("data_tests", lambda: write_overwrite(data_test_results(gold).coalesce(1), f"{self.ws}/data_tests/run={name}"))
         steps.once("run_log", lambda: self._log(gold, start, f"{self.ws}/run_log/run={name}", staging))
 
+    def _clean(self, steps: StepLog, cleaned: Silver, raw: dict[str, DataFrame], name: str, staging: str) -> None:
+        """Store silver as ``cleaned`` gives it, moving only the fact rows that the last cleaning has not seen.
+
+        Facts are written whole in the first run, and if the last cleaning was stopped halfway, was for a
+        later time or read a file that has changed since.
+        """
+        path, last = f"{self.ws}/silver", steps.newest("silver", "silver begun", "silver staged")
+        if last != (name, "silver staged"):
+            arrived = self._arrived(raw, last[0]) if last and last[1] == "silver" and last[0] < name else {}
+            for fact, rows in raw.items():
+                write_overwrite(source_files(rows).coalesce(1), f"{self.ws}/silver_files/run={name}/{fact}")
+            if None in arrived.values() or not arrived:
+                steps.note("silver begun")
+                write_silver(cleaned, path)
+                return
+            for fact, rows in arrived.items():
+                stage_arrived(self.spark, path, fact, CLEANED[fact][1], rows, f"{staging}/{fact}")
+            steps.note("silver staged")
+        for fact in raw:
+            apply_staged(self.spark, f"{path}/{fact}", SILVER_SCHEMAS[fact], *PARTITIONED[fact], f"{staging}/{fact}")
+        write_silver(cleaned, path, [table for table in SILVER_SCHEMAS if table not in raw])
+
+    def _arrived(self, raw: dict[str, DataFrame], last: str) -> dict[str, DataFrame | None]:
+        """Per fact the raw rows that run ``last`` has not seen, or None if that can't be told."""
+        since, files = datetime.strptime(last, RUN_NAME).replace(tzinfo=timezone.utc), f"{self.ws}/silver_files/run={last}"
+        return {fact: rows_since(rows, CLEANED[fact][0], since, read_stored(self.spark, f"{files}/{fact}", FILE_SCHEMA)) for fact, rows in raw.items()}
+
     def _snapshot(self, customers: DataFrame, start: datetime, name: str, earlier: list[str]) -> None:
         before = read_stored(self.spark, f"{self.ws}/customer_history/run={earlier[-1]}", HISTORY_SCHEMA) if earlier else None
         history = snapshot_scd2(before, customers, KEYS, CHECKED, ts_lit(start))

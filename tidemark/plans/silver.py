@@ -8,11 +8,14 @@ greatest row, which makes the survivor independent of file order.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.cleanse import clean_dimension, clean_fact
+from tidemark.operators.incremental import stage_upsert
 from tidemark.sources.io import write_overwrite, write_partitioned
 from tidemark.sources.tables import RAW_SCHEMAS, read_stored, read_tables
 
@@ -117,9 +120,9 @@ SILVER_SCHEMAS = {
 PARTITIONED = {"revenue": ["partition_ym"], "delivery": ["partition_ym"]}
 
 
-def write_silver(silver: Silver, silver_dir: str) -> None:
-    """Write the five silver tables, replacing table and schema; facts by month."""
-    for name in SILVER_SCHEMAS:
+def write_silver(silver: Silver, silver_dir: str, names: Iterable[str] = tuple(SILVER_SCHEMAS)) -> None:
+    """Write the silver tables (all five, if not told which), replacing table and schema; facts by month."""
+    for name in names:
         df = getattr(silver, name)
         dest = f"{silver_dir}/{name}"
         if name in PARTITIONED:
@@ -128,6 +131,22 @@ def write_silver(silver: Silver, silver_dir: str) -> None:
             write_overwrite(df, dest)
 
 
+def stage_arrived(spark: SparkSession, silver_dir: str, name: str, clean: Callable[[DataFrame], DataFrame], arrived: DataFrame, staging: str) -> None:
+    """Stage the months of a stored silver fact that change when raw rows ``arrived`` are taken in.
+
+    The newest record of a key is the newest of its stored one and those that arrived, so
+    only rows with these keys are cleaned again. Each part is stored before it is joined:
+    Spark then knows that it is small and leaves the stored fact in place.
+    """
+    path, ddl = f"{silver_dir}/{name}", SILVER_SCHEMAS[name]
+    write_overwrite(clean(arrived), f"{staging}/arrived")
+    new = read_stored(spark, f"{staging}/arrived", ddl)
+    known = read_stored(spark, path, ddl).join(new.select("shipment_id"), "shipment_id", "left_semi")
+    # An empty month is stored as no month at all.
+    write_overwrite(clean(known.unionByName(new)).withColumn("partition_ym", F.nullif("partition_ym", F.lit(""))), f"{staging}/changes")
+    stage_upsert(spark, path, ddl, read_stored(spark, f"{staging}/changes", ddl), "shipment_id", "partition_ym", staging)
+
+
 def read_silver(spark: SparkSession, silver_dir: str) -> Silver:
     """Read written silver tables back with their declared schemas and column order."""
     return Silver(**{name: read_stored(spark, f"{silver_dir}/{name}", ddl) for name, ddl in SILVER_SCHEMAS.items()})

@@ -77,6 +77,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def partition_folder(spark: SparkSession, col: str, value: str | None) -> str:
+    """Name of the folder in which Spark keeps the rows with ``value`` in partition column ``col``."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(col, value)
+
+
 def land_raw(df: DataFrame, offset: str, ts: str, payload: str) -> DataFrame:
     """Keep messages unparsed (offset, ingest time, payload) so drift cannot break ingest."""
     return df.select(
